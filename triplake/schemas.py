@@ -190,3 +190,24 @@ FACT_SCHEMA = T.StructType(
         T.StructField("trip_duration", T.IntegerType()),
     ]
 )
+
+GOLD_SCHEMA = T.StructType(
+    [
+        T.StructField("VendorID", T.IntegerType()),
+        T.StructField("pickup_datetime", T.TimestampNTZType()),
+        T.StructField("dropoff_datetime", T.TimestampNTZType()),
+        T.StructField("pickup_location_id", T.IntegerType()),
+        T.StructField("dropoff_location_id", T.IntegerType()),
+        T.StructField("passenger_count", T.IntegerType()),
+        T.StructField("trip_distance", T.DoubleType()),
+        T.StructField("fare_amount", T.DoubleType()),
+        T.StructField("total_amount", T.DoubleType()),
+        T.StructField("payment_type", T.IntegerType()),
+        T.StructField("RatecodeID", T.IntegerType()),
+        T.StructField("store_and_fwd_flag", T.StringType()),
+        T.StructField("pickup_hour", T.IntegerType()),
+        T.StructField("pickup_day", T.IntegerType()),
+        T.StructField("pickup_month", T.IntegerType()),
+        T.StructField("trip_duration", T.IntegerType()),
+    ]
+)
