@@ -312,3 +312,48 @@ def borough_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_rollup_borough_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and trips per borough and zone with subtotals and a grand total."""
     return analytics.revenue_rollup_borough_zone(wide_rows(spark, data_dir))
+
+
+# ---- approximate statistics, graph and models ------------------------------------
+
+from triplake.operators import approx, graph, models  # noqa: E402
+
+
+def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of distance, fare, total and duration over gold."""
+    return approx.approx_trip_quantiles(gold_rows(spark, data_dir))
+
+
+def approx_distinct_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct zone pairs per pickup month."""
+    return approx.approx_distinct_zone_pairs(gold_rows(spark, data_dir))
+
+
+def approx_median_duration_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median duration per pickup zone ID."""
+    return approx.approx_median_duration_by_zone(gold_rows(spark, data_dir))
+
+
+def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stationary score of a damped random walk along trips, per zone."""
+    return graph.zone_flow_rank(gold_rows(spark, data_dir))
+
+
+def fare_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of a fare model against a constant baseline."""
+    return models.fare_amount_model(gold_rows(spark, data_dir))
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of a trip-duration model against a constant baseline."""
+    return models.trip_duration_model(gold_rows(spark, data_dir))
+
+
+def zone_hour_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pickups per zone forecast for the next two weeks."""
+    return models.zone_hour_demand_forecast(gold_rows(spark, data_dir))
+
+
+def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones clustered by their hourly demand profile."""
+    return models.zone_demand_clusters(gold_rows(spark, data_dir))
