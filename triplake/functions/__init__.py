@@ -4,6 +4,7 @@ functions, so they stay inside whole-stage code generation."""
 from triplake.functions.expressions import (
     calendar_parts,
     cast_numeric,
+    cents,
     date_key,
     decode_flag,
     decode_labels,
@@ -11,6 +12,7 @@ from triplake.functions.expressions import (
     exact_decimal,
     format_amount,
     half_up_mean,
+    money_sum,
     rounded_ratio,
     surrogate_key,
     time_parts,
@@ -20,6 +22,7 @@ from triplake.functions.expressions import (
 __all__ = [
     "calendar_parts",
     "cast_numeric",
+    "cents",
     "date_key",
     "decode_flag",
     "decode_labels",
@@ -27,6 +30,7 @@ __all__ = [
     "exact_decimal",
     "format_amount",
     "half_up_mean",
+    "money_sum",
     "rounded_ratio",
     "surrogate_key",
     "time_parts",

@@ -74,6 +74,18 @@ def exact_decimal(amount: Column | str) -> Column:
     return _col(amount).try_cast("decimal(18,2)")
 
 
+def cents(amount: Column | str) -> Column:
+    """A money amount with at most two decimals as whole cents (a long); NULL for
+    NaN, infinities and NULL. Summing cents is exact and stays on fast long
+    arithmetic."""
+    return F.round(_col(amount) * F.lit(100)).try_cast("long")
+
+
+def money_sum(amount: Column | str) -> Column:
+    """Exact sum of money amounts with at most two decimals, as decimal(18,2)."""
+    return (F.sum(cents(amount)).cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")
+
+
 def format_amount(amount: Column | str) -> Column:
     """Text with comma thousands separators and two decimals, such as '1,234,567.50'."""
     return F.format_number(_col(amount), 2)

@@ -4,6 +4,8 @@ All are grouped aggregations with partial aggregation before the shuffle, so a h
 pickup zone is reduced on each partition first. Revenue is an exact decimal(18,2)
 sum. Shares divide by a total computed as a scalar subquery (a separate small
 aggregation), which avoids both a cross join and a single-partition window.
+Joins with the zone lookup carry no hint: it is a small file, so Spark broadcasts
+it on its size statistics, and AQE re-checks sizes at run time.
 """
 
 from __future__ import annotations
@@ -11,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.functions.expressions import exact_decimal
+from triplake.functions.expressions import money_sum
 
 MONEY = "decimal(18,2)"
 
 
 def _revenue() -> F.Column:
-    return F.sum(exact_decimal("total_amount")).cast(MONEY)
+    return money_sum("total_amount")
 
 
 def _trips() -> F.Column:
@@ -116,10 +118,8 @@ def zone_pair_flows(gold: DataFrame) -> DataFrame:
 def airport_trip_share(gold: DataFrame, zones: DataFrame) -> DataFrame:
     """Per (year, month) of pickup: trips, trips starting or ending in an airport
     service zone (exactly 'Airports'), and their share."""
-    from triplake.operators.dimensional import broadcast_checked
-
-    airports = zones.filter(F.col("service_zone") == F.lit("Airports")).select(F.col("LocationID").alias("_aid")).distinct()
-    a = broadcast_checked(airports)
+    # The lookup is a small file, so Spark broadcasts it on its size statistics.
+    a = zones.filter(F.col("service_zone") == F.lit("Airports")).select(F.col("LocationID").alias("_aid")).distinct()
     pu = a.select(F.col("_aid").alias("_pu_air"))
     do = a.select(F.col("_aid").alias("_do_air"))
     flagged = (
@@ -151,7 +151,7 @@ def weekday_hour_demand(gold: DataFrame) -> DataFrame:
 
 def borough_revenue_share(wide: DataFrame) -> DataFrame:
     """Revenue per pickup borough (NULL borough included) and its share of all revenue."""
-    total = wide.agg(F.sum(exact_decimal("total_amount"))).scalar()
+    total = wide.agg(money_sum("total_amount")).scalar()
     return wide.groupBy("pickup_borough").agg(_revenue().alias("revenue")).withColumn(
         "share", F.col("revenue").cast("double") / total.cast("double")
     )
@@ -205,14 +205,12 @@ def revenue_rollup_borough_zone(wide: DataFrame) -> DataFrame:
 def orphan_location_trips(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Per trip end and zone ID missing from the lookup: the number of silver trips.
     Trips are counted per (end, ID) first, then the small result is anti-joined."""
-    from triplake.operators.dimensional import broadcast_checked
-
     ends = F.array(
         F.struct(F.lit("pickup").alias("trip_end"), F.col("pickup_location_id").alias("location_id")),
         F.struct(F.lit("dropoff").alias("trip_end"), F.col("dropoff_location_id").alias("location_id")),
     )
     counts = silver.select(F.inline(ends)).groupBy("trip_end", "location_id").agg(_trips().alias("trips"))
-    known = broadcast_checked(zones.select(F.col("LocationID").alias("location_id")))
+    known = zones.select(F.col("LocationID").alias("location_id"))
     return counts.join(known, "location_id", "left_anti").select("trip_end", "location_id", "trips")
 
 

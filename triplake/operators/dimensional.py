@@ -1,9 +1,11 @@
 """Dimensional modelling: dimensions, the trip fact and the labelled wide table.
 
-Dimensions are small by construction (codes, calendar dates, zones), so joins of
-the fact against them broadcast the dimension after checking its size; a dimension
-larger than the limit falls back to a shuffle join chosen by Spark. The fact is
-never shuffled by these joins.
+Dimensions are small by construction (codes, calendar dates, zones). Joins of the
+fact against a stored or materialised dimension broadcast it after counting its
+rows (cheap on a stored table); a dimension over the limit falls back to a shuffle
+join chosen by Spark. Joins against a small lookup file (``checked=False``) carry
+no hint: Spark broadcasts on the file's size statistics and AQE re-checks sizes
+at run time. Either way the fact is not shuffled while dimensions stay small.
 """
 
 from __future__ import annotations
@@ -51,10 +53,17 @@ def lookup_join(lookup: DataFrame, lookup_key: str, keys: DataFrame, key: str) -
 
 
 def dimension_left_join(
-    fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, max_rows: int = BROADCAST_ROW_LIMIT
+    fact: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    max_rows: int = BROADCAST_ROW_LIMIT,
+    checked: bool = True,
 ) -> DataFrame:
-    """Attach dimension attributes; facts without a dimension row keep NULLs."""
-    d = broadcast_checked(dim, max_rows)
+    """Attach dimension attributes; facts without a dimension row keep NULLs.
+    With ``checked`` the dimension is counted and broadcast when small (pass a stored
+    or materialised dimension); otherwise Spark chooses the join on size statistics."""
+    d = broadcast_checked(dim, max_rows) if checked else dim
     return fact.join(d, fact[fact_key] == d[dim_key], "left").drop(d[dim_key])
 
 
@@ -65,6 +74,7 @@ def role_playing_join(
     roles: Mapping[str, str],
     attributes: Mapping[str, str],
     max_rows: int = BROADCAST_ROW_LIMIT,
+    checked: bool = True,
 ) -> DataFrame:
     """Join one dimension once per role. ``roles`` maps a fact key column to a column
     prefix; ``attributes`` maps dimension columns to suffixes. For example location
@@ -75,7 +85,7 @@ def role_playing_join(
             F.col(dim_key).alias(f"__{prefix}_key"),
             *[F.col(a).alias(f"{prefix}_{suffix}") for a, suffix in attributes.items()],
         )
-        out = dimension_left_join(out, projected, fact_key, f"__{prefix}_key", max_rows)
+        out = dimension_left_join(out, projected, fact_key, f"__{prefix}_key", max_rows, checked)
     return out
 
 
@@ -183,14 +193,14 @@ def trip_analytics(
     return out.select(*WIDE_COLUMNS)
 
 
-def label_gold(gold: DataFrame, zones: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def label_gold(gold: DataFrame, zones: DataFrame) -> DataFrame:
     """The wide rows in a single pass over gold.
 
     Gives the same rows as building the dimensions from gold and joining them to the
     fact: every code and date of the fact is in its dimension by construction, so the
     code labels and date parts are computed in place, and only the zone lookup is
-    joined (broadcast after a size check). Reports use this plan because it reads
-    the trip lines once instead of once per dimension.
+    joined (a small file that Spark broadcasts on its size statistics). Reports use
+    this plan because it reads the trip lines once instead of once per dimension.
     """
     fact = fact_trips(gold).withColumns(
         {
@@ -211,6 +221,6 @@ def label_gold(gold: DataFrame, zones: DataFrame, max_rows: int = BROADCAST_ROW_
         "location_id",
         {"pickup_location_id": "pickup", "dropoff_location_id": "dropoff"},
         {"borough": "borough", "zone": "zone"},
-        max_rows,
+        checked=False,
     )
     return out.select(*WIDE_COLUMNS)

@@ -1,154 +1,227 @@
 """The ten business reports over the wide trip table, and the stacked report suite.
 
-Each report is a grouped or global aggregation; Spark runs it as a partial
-aggregation on every partition, one shuffle of the (small) partial results and a
-final aggregation, with a top-k sort where asked. Revenue is summed as exact
-decimals, then formatted; ordering always uses the number, not the text.
+Every report is defined once, as grouping keys plus a finishing step over a shared
+set of additive measures (sums and counts). A single report aggregates the wide
+rows by its own keys; the suite computes the measures for all report groupings in
+one pass with GROUPING SETS (one scan, partial aggregation on every partition and
+one shuffle of small partial results) and finishes each report from its slice.
+Revenue is summed as exact decimals and formatted last; ordering uses the number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.expressions import exact_decimal, format_amount, half_up_mean, unit_suffix
+from triplake.functions.expressions import cents, format_amount, half_up_mean, unit_suffix
+from triplake.session import cut_lineage
 
+def measures() -> dict[str, Column]:
+    """Additive measures every report is finished from, by name."""
+    positive_distance = F.col("trip_distance") > 0
+    with_passengers = F.col("passenger_count") > 0
+    return {
+        "rows": F.count(F.lit(1)),
+        "revenue_cents": F.sum(cents("total_amount")),
+        "zone_trips": F.count("pickup_zone"),
+        "distance_sum": F.sum("trip_distance"),
+        "distance_n": F.count("trip_distance"),
+        "duration_sum": F.sum("trip_duration"),
+        "duration_n": F.count("trip_duration"),
+        "passenger_sum": F.sum(F.when(with_passengers, F.col("passenger_count"))),
+        "passenger_n": F.count_if(with_passengers),
+        "fare_on_distance": F.sum(F.when(positive_distance, F.col("fare_amount"))),
+        "distance_on_distance": F.sum(F.when(positive_distance, F.col("trip_distance"))),
+        "ratio_sum": F.sum(F.when(positive_distance, F.col("fare_amount") / F.col("trip_distance"))),
+        "ratio_n": F.count_if(positive_distance),
+    }
 
-def _revenue_sum() -> F.Column:
-    return F.sum(exact_decimal("total_amount"))
 
+def _measures() -> list[Column]:
+    return [expr.alias(name) for name, expr in measures().items()]
 
-def revenue_by_month(wide: DataFrame, group: tuple[str, ...] = ("month",)) -> DataFrame:
-    """Formatted revenue per calendar month number (years merged), in month order."""
-    return (
-        wide.groupBy(*group)
-        .agg(_revenue_sum().alias("_rev"))
-        .orderBy(*[F.col(c).asc_nulls_first() for c in group])
-        .select(*group, format_amount("_rev").alias("revenue"))
-    )
 
+def _with_revenue(m: DataFrame) -> DataFrame:
+    """Exact revenue as a decimal from the summed cents."""
+    return m.withColumn("revenue", (F.col("revenue_cents").cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)"))
+
+
+@dataclass(frozen=True)
+class Report:
+    """A report: grouping keys (empty for one-row reports), a finishing step from the
+    measures to the report's columns, and the value column used by the suite."""
+
+    keys: tuple[str, ...]
+    finish: Callable[[DataFrame], DataFrame]
+    value: str
+
+    def run(self, wide: DataFrame) -> DataFrame:
+        grouped = wide.groupBy(*self.keys).agg(*_measures()) if self.keys else wide.agg(*_measures())
+        return self.finish(grouped)
+
+
+def _revenue_rows(keys: tuple[str, ...], order: Callable[[], list[Column]]) -> Callable[[DataFrame], DataFrame]:
+    def finish(m: DataFrame) -> DataFrame:
+        m = _with_revenue(m)
+        ordered = m.orderBy(*order())
+        return ordered.select(*keys, format_amount("revenue").alias("revenue"))
+
+    return finish
+
+
+def _top_zones(k: int) -> Callable[[DataFrame], DataFrame]:
+    def finish(m: DataFrame) -> DataFrame:
+        return (
+            m.select("pickup_zone", F.col("zone_trips").alias("count"))
+            .orderBy(F.desc("count"), F.col("pickup_zone").asc_nulls_last())
+            .limit(k)
+        )
+
+    return finish
+
+
+def _fare_per_distance_top(k: int) -> Callable[[DataFrame], DataFrame]:
+    def finish(m: DataFrame) -> DataFrame:
+        return (
+            m.filter(F.col("ratio_n") > 0)
+            .select("pickup_zone", F.round(F.col("fare_on_distance") / F.col("distance_on_distance"), 2).alias("fare_per_distance"))
+            .orderBy(F.desc("fare_per_distance"), F.col("pickup_zone").asc_nulls_last())
+            .limit(k)
+        )
+
+    return finish
+
+
+def _global(value: Callable[[], Column], name: str) -> Callable[[DataFrame], DataFrame]:
+    # A global aggregate over the (at most one) measure row always yields one row,
+    # NULL when there were no input rows.
+    def finish(m: DataFrame) -> DataFrame:
+        return m.agg(F.first(value(), ignorenulls=True).alias(name))
+
+    return finish
+
+
+REPORTS: dict[str, Report] = {
+    # Formatted revenue per calendar month number (years merged), in month order.
+    "revenue_by_month": Report(("month",), _revenue_rows(("month",), lambda: [F.col("month").asc_nulls_first()]), "revenue"),
+    # Five pickup zone names with the most trips; the NULL zone counts 0.
+    "top_pickup_zones": Report(("pickup_zone",), _top_zones(5), "count"),
+    # Formatted revenue per payment label, highest numeric sum first.
+    "revenue_by_payment": Report(
+        ("payment_type",),
+        _revenue_rows(("payment_type",), lambda: [F.desc("revenue"), F.col("payment_type").asc_nulls_last()]),
+        "revenue",
+    ),
+    # Mean distance, rounded half up to two decimals.
+    "avg_trip_distance": Report(
+        (), _global(lambda: F.round(F.col("distance_sum") / F.col("distance_n"), 2), "avg_trip_distance"), "avg_trip_distance"
+    ),
+    # Exact mean duration, two decimals, as text ending in ' MINS'.
+    "avg_trip_duration": Report(
+        (),
+        _global(lambda: unit_suffix(half_up_mean("duration_sum", "duration_n"), " MINS"), "avg_trip_duration"),
+        "avg_trip_duration",
+    ),
+    # Formatted revenue per directed borough pair, highest first, NULLs last on ties.
+    "revenue_by_borough_pair": Report(
+        ("pickup_borough", "dropoff_borough"),
+        _revenue_rows(
+            ("pickup_borough", "dropoff_borough"),
+            lambda: [F.desc("revenue"), F.col("pickup_borough").asc_nulls_last(), F.col("dropoff_borough").asc_nulls_last()],
+        ),
+        "revenue",
+    ),
+    # Exact mean passengers over trips with at least one passenger, two decimals.
+    "avg_passenger_count": Report(
+        (), _global(lambda: half_up_mean("passenger_sum", "passenger_n"), "avg_passenger_count"), "avg_passenger_count"
+    ),
+    # Same as top_pickup_zones: demand counted as trips, not passengers.
+    "high_demand_zones": Report(("pickup_zone",), _top_zones(5), "count"),
+    # Top five zones by rounded sum(fare) / sum(distance) over positive distances.
+    "fare_per_distance_by_zone": Report(("pickup_zone",), _fare_per_distance_top(5), "fare_per_distance"),
+    # Mean of per-trip fare / distance over positive distances, two decimals, per
+    # input distance unit (no unit conversion despite the column name).
+    "avg_fare_per_distance": Report(
+        (), _global(lambda: F.round(F.col("ratio_sum") / F.col("ratio_n"), 2), "avg_fare_per_kilometer"), "avg_fare_per_kilometer"
+    ),
+}
 
-def top_zones_by_trips(wide: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` pickup zone names with the most trips. The count skips NULL zones, so
-    the unmatched-zone group counts 0; ties go to the smaller name, NULL last."""
-    return (
-        wide.groupBy("pickup_zone")
-        .agg(F.count("pickup_zone").alias("count"))
-        .orderBy(F.desc("count"), F.col("pickup_zone").asc_nulls_last())
-        .limit(k)
-    )
 
+def revenue_by_month(wide: DataFrame) -> DataFrame:
+    return REPORTS["revenue_by_month"].run(wide)
 
-def top_pickup_zones(wide: DataFrame, k: int = 5) -> DataFrame:
-    """Five pickup zone names with the most trips."""
-    return top_zones_by_trips(wide, k)
 
+def top_pickup_zones(wide: DataFrame) -> DataFrame:
+    return REPORTS["top_pickup_zones"].run(wide)
 
-def high_demand_zones(wide: DataFrame, k: int = 5) -> DataFrame:
-    """Zones with the highest demand, counted as trips (not passengers)."""
-    return top_zones_by_trips(wide, k)
+
+def high_demand_zones(wide: DataFrame) -> DataFrame:
+    return REPORTS["high_demand_zones"].run(wide)
 
 
 def revenue_by_payment(wide: DataFrame) -> DataFrame:
-    """Formatted revenue per payment label, highest numeric sum first, all labels."""
-    return (
-        wide.groupBy("payment_type")
-        .agg(_revenue_sum().alias("_rev"))
-        .orderBy(F.desc("_rev"), F.col("payment_type").asc_nulls_last())
-        .select("payment_type", format_amount("_rev").alias("revenue"))
-    )
+    return REPORTS["revenue_by_payment"].run(wide)
 
 
 def avg_trip_distance(wide: DataFrame) -> DataFrame:
-    """Mean distance over all rows, rounded half up to two decimals."""
-    return wide.agg(F.round(F.avg("trip_distance"), 2).alias("avg_trip_distance"))
+    return REPORTS["avg_trip_distance"].run(wide)
 
 
 def avg_trip_duration(wide: DataFrame) -> DataFrame:
-    """Exact mean of the integer minutes, rounded half up to two decimals, as text
-    ending in ' MINS' ('13.8 MINS')."""
-    return wide.agg(F.sum("trip_duration").alias("_s"), F.count("trip_duration").alias("_n")).select(
-        unit_suffix(half_up_mean("_s", "_n"), " MINS").alias("avg_trip_duration")
-    )
+    return REPORTS["avg_trip_duration"].run(wide)
 
 
 def revenue_by_borough_pair(wide: DataFrame) -> DataFrame:
-    """Formatted revenue per directed (pickup, drop-off) borough pair, highest first."""
-    return (
-        wide.groupBy("pickup_borough", "dropoff_borough")
-        .agg(_revenue_sum().alias("_rev"))
-        .orderBy(
-            F.desc("_rev"),
-            F.col("pickup_borough").asc_nulls_last(),
-            F.col("dropoff_borough").asc_nulls_last(),
-        )
-        .select("pickup_borough", "dropoff_borough", format_amount("_rev").alias("revenue"))
-    )
+    return REPORTS["revenue_by_borough_pair"].run(wide)
 
 
 def avg_passenger_count(wide: DataFrame) -> DataFrame:
-    """Exact mean passenger count over trips with at least one passenger, two decimals."""
-    return (
-        wide.filter(F.col("passenger_count") > 0)
-        .agg(F.sum("passenger_count").alias("_s"), F.count("passenger_count").alias("_n"))
-        .select(half_up_mean("_s", "_n").alias("avg_passenger_count"))
-    )
+    return REPORTS["avg_passenger_count"].run(wide)
 
 
-def fare_per_distance_by_zone(wide: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` pickup zones by sum(fare) / sum(distance) over positive distances,
-    rounded to two decimals (ranked on the rounded value, ties by name, NULL last)."""
-    return (
-        wide.filter(F.col("trip_distance") > 0)
-        .groupBy("pickup_zone")
-        .agg(F.round(F.sum("fare_amount") / F.sum("trip_distance"), 2).alias("fare_per_distance"))
-        .orderBy(F.desc("fare_per_distance"), F.col("pickup_zone").asc_nulls_last())
-        .limit(k)
-    )
+def fare_per_distance_by_zone(wide: DataFrame) -> DataFrame:
+    return REPORTS["fare_per_distance_by_zone"].run(wide)
 
 
 def avg_fare_per_distance(wide: DataFrame) -> DataFrame:
-    """Mean of per-trip fare / distance over positive distances, two decimals. The
-    value is per input distance unit (no unit conversion), whatever the column says."""
-    return wide.filter(F.col("trip_distance") > 0).agg(
-        F.round(F.avg(F.col("fare_amount") / F.col("trip_distance")), 2).alias("avg_fare_per_kilometer")
-    )
-
-
-# Report name -> (function, label columns, value column).
-REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str], str]] = {
-    "revenue_by_month": (revenue_by_month, ["month"], "revenue"),
-    "top_pickup_zones": (top_pickup_zones, ["pickup_zone"], "count"),
-    "revenue_by_payment": (revenue_by_payment, ["payment_type"], "revenue"),
-    "avg_trip_distance": (avg_trip_distance, [], "avg_trip_distance"),
-    "avg_trip_duration": (avg_trip_duration, [], "avg_trip_duration"),
-    "revenue_by_borough_pair": (revenue_by_borough_pair, ["pickup_borough", "dropoff_borough"], "revenue"),
-    "avg_passenger_count": (avg_passenger_count, [], "avg_passenger_count"),
-    "high_demand_zones": (high_demand_zones, ["pickup_zone"], "count"),
-    "fare_per_distance_by_zone": (fare_per_distance_by_zone, ["pickup_zone"], "fare_per_distance"),
-    "avg_fare_per_distance": (avg_fare_per_distance, [], "avg_fare_per_kilometer"),
-}
+    return REPORTS["avg_fare_per_distance"].run(wide)
 
 
-def _text(c: str) -> F.Column:
+def _text(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit("NULL"))
 
 
 def report_suite(wide: DataFrame) -> DataFrame:
-    """All ten reports stacked as (report, label, value) text rows.
+    """All ten reports stacked as (report, label, value) text rows, from one pass.
 
     ``label`` is the group value(s) as text, joined by ' -> ' for the borough pair,
     'NULL' for a NULL group and '' for one-row reports; ``value`` is the report's
-    measure as that report gives it. Pass a stored (or checkpointed) wide table so the
-    ten aggregations do not recompute it.
+    measure exactly as that report gives it.
     """
+    groupings: list[tuple[str, ...]] = []
+    for report in REPORTS.values():
+        if report.keys not in groupings:
+            groupings.append(report.keys)
+    all_keys = sorted({k for g in groupings for k in g})
+    # The grouped measures hold one row per group (months, zones, labels, borough
+    # pairs), so they are stored once; otherwise each report's grouping filter is
+    # pushed into the aggregation and the pass would run once per report.
+    grouped = cut_lineage(
+        wide.groupingSets([list(g) for g in groupings], *all_keys).agg(
+            *_measures(), F.grouping_id(*all_keys).alias("_gid")
+        )
+    )
     parts = []
-    for name, (fn, labels, value) in REPORTS.items():
-        out = fn(wide)
-        label = F.concat_ws(" -> ", *[_text(c) for c in labels]) if labels else F.lit("")
-        parts.append(out.select(F.lit(name).alias("report"), label.alias("label"), F.col(value).cast("string").alias("value")))
+    for name, report in REPORTS.items():
+        gid = sum(1 << (len(all_keys) - 1 - i) for i, k in enumerate(all_keys) if k not in report.keys)
+        out = report.finish(grouped.filter(F.col("_gid") == gid).drop("_gid"))
+        label = F.concat_ws(" -> ", *[_text(c) for c in report.keys]) if report.keys else F.lit("")
+        parts.append(
+            out.select(F.lit(name).alias("report"), label.alias("label"), F.col(report.value).cast("string").alias("value"))
+        )
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

@@ -251,7 +251,7 @@ def refresh_month(spark: SparkSession, trips: DataFrame, files: DataFrame, month
     month's pickup partition. Returns the stored rows of ``month``.
     """
     month_files = files.filter(F.col("trip_month") == F.lit(month)).select("file_id")
-    lines = trips.join(dimensional.broadcast_checked(month_files), "file_id", "left_semi")
+    lines = trips.join(month_files, "file_id", "left_semi")
     gold = to_gold(to_silver(lines)).withColumn("pickup_year", F.year("pickup_datetime"))
     target = f"{gold_by_source_path(lake)}/source_month={month}"
     storage.parquet_sink(gold, target, partition_by=MONTH_PARTITIONS)

@@ -202,16 +202,18 @@ def trip_analytics_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide table: the fact joined with the five dimensions.
 
     Gold is materialised once in the shared checkpoint folder, so the fact and the
-    five dimensions read it instead of re-cleaning the raw lines six times."""
+    five dimensions read it instead of re-cleaning the raw lines six times; each
+    dimension is materialised too, so its size check before broadcasting is a
+    count of a small stored table."""
     gold = cut_lineage(gold_rows(spark, data_dir))
     zones = read_taxi_zones(spark, data_dir)
     return dimensional.trip_analytics(
         dimensional.fact_trips(gold),
-        dimensional.dim_date(gold),
-        dimensional.dim_location(gold, zones),
-        dimensional.dim_vendor(gold),
-        dimensional.dim_ratecode(gold),
-        dimensional.dim_payment(gold),
+        cut_lineage(dimensional.dim_date(gold)),
+        cut_lineage(dimensional.dim_location(gold, zones)),
+        cut_lineage(dimensional.dim_vendor(gold)),
+        cut_lineage(dimensional.dim_ratecode(gold)),
+        cut_lineage(dimensional.dim_payment(gold)),
     )
 
 
@@ -285,8 +287,8 @@ def avg_fare_per_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ten reports stacked; the wide rows are materialised once and shared."""
-    return reports.report_suite(cut_lineage(wide_rows(spark, data_dir)))
+    """All ten reports stacked, computed from one aggregation pass."""
+    return reports.report_suite(wide_rows(spark, data_dir))
 
 
 def revenue_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:

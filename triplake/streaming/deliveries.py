@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from triplake.functions.expressions import exact_decimal
-from triplake.operators import dimensional
+from triplake.functions.expressions import money_sum
 from triplake.operators.cleaning import rejection_reasons, silver_keep_condition
 from triplake.operators.enrich import to_gold
 from triplake.schemas import BRONZE_COLUMNS, RAW_TRIP_SCHEMA, SILVER_RENAMES, SILVER_SOURCE_COLUMNS
@@ -45,9 +44,9 @@ def delivery_stream(spark: SparkSession, landing_dir: str, deliveries_per_batch:
 
 def with_delivery(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Attach landed_at and trip_month of each line's delivery (NULL when the log has
-    no row for it). The log is broadcast after a size check."""
-    log = dimensional.broadcast_checked(files.select("file_id", "landed_at", "trip_month"))
-    return lines.join(log, "file_id", "left")
+    no row for it). Spark broadcasts the log when its files are small and otherwise
+    uses a shuffle join."""
+    return lines.join(files.select("file_id", "landed_at", "trip_month"), "file_id", "left")
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint_dir: str) -> None:
@@ -147,7 +146,7 @@ def daily_revenue(
         silver_with_file(delivery_stream(spark, landing_dir, deliveries_per_batch)).drop("file_id")
     )
     agg = gold.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
-        F.count(F.lit(1)).alias("trips"), F.sum(exact_decimal("total_amount")).cast("decimal(18,2)").alias("revenue")
+        F.count(F.lit(1)).alias("trips"), money_sum("total_amount").alias("revenue")
     )
     run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir)), checkpoint_dir)
 
