@@ -78,14 +78,21 @@ def role_playing_join(
 ) -> DataFrame:
     """Join one dimension once per role. ``roles`` maps a fact key column to a column
     prefix; ``attributes`` maps dimension columns to suffixes. For example location
-    joined as pickup and drop-off gives pickup_borough and dropoff_borough."""
+    joined as pickup and drop-off gives pickup_borough and dropoff_borough.
+
+    Every role joins the same projection of the dimension and renames afterwards,
+    so Spark broadcasts the dimension once and reuses it for the other roles."""
+    projected = dim.select(dim_key, *attributes)
+    if checked:
+        projected = broadcast_checked(projected, max_rows)
     out = fact
     for fact_key, prefix in roles.items():
-        projected = dim.select(
-            F.col(dim_key).alias(f"__{prefix}_key"),
-            *[F.col(a).alias(f"{prefix}_{suffix}") for a, suffix in attributes.items()],
+        left, right = out.alias("__fact"), projected.alias(f"__{prefix}")
+        joined = left.join(right, F.col(f"__fact.{fact_key}") == F.col(f"__{prefix}.{dim_key}"), "left")
+        out = joined.select(
+            *[F.col(f"__fact.{c}") for c in out.columns],
+            *[F.col(f"__{prefix}.{a}").alias(f"{prefix}_{suffix}") for a, suffix in attributes.items()],
         )
-        out = dimension_left_join(out, projected, fact_key, f"__{prefix}_key", max_rows, checked)
     return out
 
 
@@ -175,10 +182,14 @@ def trip_analytics(
     ratecodes: DataFrame,
     payments: DataFrame,
     max_rows: int = BROADCAST_ROW_LIMIT,
+    checked: bool = True,
 ) -> DataFrame:
     """Wide table: each fact row labelled from the five dimensions (six left joins,
-    location twice). Keys without a dimension row give NULL labels."""
-    out = dimension_left_join(fact, dates.select("date_id", "day", "month", "year"), "date_id", "date_id", max_rows)
+    location twice). Keys without a dimension row give NULL labels. Pass
+    ``checked=False`` when the dimensions already carry broadcast decisions."""
+    out = dimension_left_join(
+        fact, dates.select("date_id", "day", "month", "year"), "date_id", "date_id", max_rows, checked
+    )
     out = role_playing_join(
         out,
         locations,
@@ -186,10 +197,11 @@ def trip_analytics(
         {"pickup_location_id": "pickup", "dropoff_location_id": "dropoff"},
         {"borough": "borough", "zone": "zone"},
         max_rows,
+        checked,
     )
-    out = dimension_left_join(out, vendors, "vendor_id", "vendor_id", max_rows)
-    out = dimension_left_join(out, ratecodes, "ratecode_id", "ratecode_id", max_rows)
-    out = dimension_left_join(out, payments, "payment_type_id", "payment_type_id", max_rows)
+    out = dimension_left_join(out, vendors, "vendor_id", "vendor_id", max_rows, checked)
+    out = dimension_left_join(out, ratecodes, "ratecode_id", "ratecode_id", max_rows, checked)
+    out = dimension_left_join(out, payments, "payment_type_id", "payment_type_id", max_rows, checked)
     return out.select(*WIDE_COLUMNS)
 
 

@@ -10,6 +10,7 @@ Errors propagate: a failed stage stops the run.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -113,8 +114,9 @@ def bronze_layer(spark: SparkSession, raw: DataFrame, lake: Lake, counts: StageC
 
 def silver_layer(spark: SparkSession, bronze: DataFrame, lake: Lake, counts: StageCounts | None = None) -> DataFrame:
     """Clean bronze into silver, log the row counts before and after cleaning, store
-    silver and return the stored layer."""
-    before = bronze.count()
+    silver and return the stored layer. The count before cleaning is taken from the
+    bronze write when this run recorded it."""
+    before = counts.counts["raw"] if counts is not None and "raw" in counts.counts else bronze.count()
     after = _write_observed(to_silver(bronze), "silver", lambda d: storage.parquet_sink(d, lake.silver))
     log.info("silver: %d rows before cleaning, %d after", before, after)
     if counts is not None:
@@ -153,10 +155,19 @@ def gold_layer(
     return spark.read.parquet(lake.gold)
 
 
-def _check_unique(df: DataFrame, key: str, table: str) -> None:
-    duplicates = df.groupBy(key).count().filter(F.col("count") > 1).limit(1).collect()
-    if duplicates:
-        raise ValueError(f"duplicate key {key}={duplicates[0][key]!r} in {table}")
+def _check_unique(df: DataFrame, key: str, table: str) -> int:
+    """Fail when a key value occurs on more than one row; return the row count.
+    One aggregation gives both, so the count used for the broadcast decision of a
+    dimension costs no extra job."""
+    rows, worst, example = (
+        df.groupBy(key)
+        .count()
+        .agg(F.sum("count"), F.max("count"), F.max_by(key, "count"))
+        .first()
+    )
+    if worst is not None and worst > 1:
+        raise ValueError(f"duplicate key {key}={example!r} in {table} ({worst} rows)")
+    return int(rows or 0)
 
 
 def star_schema(
@@ -183,12 +194,21 @@ def star_schema(
         "dim_vendor": dimensional.dim_vendor(gold),
         "dim_ratecode": dimensional.dim_ratecode(gold),
     }
-    stored = {}
-    for name, df in built.items():
+
+    def store(name: str) -> int:
         schema, key = DIMENSIONS[name]
-        storage.csv_sink(df, lake.star(name), num_files=DIMENSION_FILES)
-        stored[name] = storage.external_csv_table(spark, database, name, lake.star(name), schema)
-        _check_unique(stored[name], key, name)
+        storage.csv_sink(built[name], lake.star(name), num_files=DIMENSION_FILES)
+        return _check_unique(storage.csv_scan(spark, lake.star(name), schema), key, name)
+
+    # The five dimensions are independent small jobs; submitting them together
+    # keeps the cluster busy instead of running them one after another.
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        row_counts = dict(zip(built, pool.map(store, built)))
+    stored = {}
+    for name in built:
+        schema, _ = DIMENSIONS[name]
+        table = storage.external_csv_table(spark, database, name, lake.star(name), schema)
+        stored[name] = F.broadcast(table) if row_counts[name] <= dimensional.BROADCAST_ROW_LIMIT else table
 
     fact_rows = _write_observed(dimensional.fact_trips(gold), "fact", lambda d: storage.csv_sink(d, lake.star("facts_trip")))
     fact = storage.external_csv_table(spark, database, "facts_trip", lake.star("facts_trip"), FACT_SCHEMA)
@@ -202,6 +222,7 @@ def star_schema(
         stored["dim_vendor"],
         stored["dim_ratecode"],
         stored["dim_payment"],
+        checked=False,
     )
     wide_rows = _write_observed(wide, "wide", lambda d: storage.parquet_sink(d, lake.star("trip_analytics")))
     if counts is not None:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from triplake.operators import analytics, deliveries, dimensional, profiling, quality, reports
 from triplake.operators.cleaning import filter_anomalies, rename_columns
 from triplake.plans.frames import bronze_rows, gold_rows, raw_lines, silver_rows, wide_rows
-from triplake.session import cut_lineage
 from triplake.sources.tables import read_taxi_zones, read_trip_files, read_trip_records
 
 # ---- raw-line profiles -------------------------------------------------------
@@ -199,22 +198,13 @@ def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_analytics_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide table: the fact joined with the five dimensions.
+    """Wide table: each fact row labelled with date parts, zones and code names.
 
-    Gold is materialised once in the shared checkpoint folder, so the fact and the
-    five dimensions read it instead of re-cleaning the raw lines six times; each
-    dimension is materialised too, so its size check before broadcasting is a
-    count of a small stored table."""
-    gold = cut_lineage(gold_rows(spark, data_dir))
-    zones = read_taxi_zones(spark, data_dir)
-    return dimensional.trip_analytics(
-        dimensional.fact_trips(gold),
-        cut_lineage(dimensional.dim_date(gold)),
-        cut_lineage(dimensional.dim_location(gold, zones)),
-        cut_lineage(dimensional.dim_vendor(gold)),
-        cut_lineage(dimensional.dim_ratecode(gold)),
-        cut_lineage(dimensional.dim_payment(gold)),
-    )
+    Computed in one pass over gold: every key of the fact is in its dimension by
+    construction, so labelling in place equals joining the five dimensions built
+    from the same gold (the stored star build does those joins, and the tests check
+    that both give the same rows)."""
+    return wide_rows(spark, data_dir)
 
 
 def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
