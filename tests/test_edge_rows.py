@@ -176,3 +176,19 @@ def test_empty_input_gives_null_one_row_reports(wide):
         "avg_trip_distance", "avg_trip_duration", "avg_passenger_count", "avg_fare_per_distance"
     }
     assert all(r["value"] is None for r in suite)
+
+
+def test_duplicate_lines_with_signed_zero_and_nan(spark):
+    from triplake.operators.analytics import duplicate_line_report
+
+    # Made-up lines: -0.0 equals 0.0 and NaN equals NaN when grouping.
+    df = spark.createDataFrame(
+        [(1, 0.0, NAN, "N"), (1, -0.0, NAN, "N"), (1, 0.0, NAN, "N"), (2, 1.0, None, None), (2, 1.0, None, None), (3, 1.0, 1.0, "Y")],
+        "file_id bigint, a double, b double, flag string",
+    )
+    got = sorted((r["file_id"], r["copies"]) for r in duplicate_line_report(df).collect())
+    want = sorted(
+        (r["file_id"], r["copies"])
+        for r in df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).filter("copies >= 2").collect()
+    )
+    assert got == want == [(1, 3), (2, 2)]
