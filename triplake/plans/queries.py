@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.operators import analytics, deliveries, dimensional, profiling, quality, reports
+from triplake.operators import analytics, approx, deliveries, dimensional, graph, models, profiling, quality, reports
 from triplake.operators.cleaning import filter_anomalies, rename_columns
 from triplake.plans.frames import bronze_rows, gold_rows, raw_lines, silver_rows, wide_rows
 from triplake.sources.tables import read_taxi_zones, read_trip_files, read_trip_records
@@ -308,8 +308,6 @@ def revenue_rollup_borough_zone(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ---- approximate statistics, graph and models ------------------------------------
 
-from triplake.operators import approx, graph, models  # noqa: E402
-
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of distance, fare, total and duration over gold."""

@@ -510,6 +510,235 @@ FROM wide GROUP BY ROLLUP (pickup_borough, pickup_zone)
 """
 )
 
+
+_KEEP = """
+trip_distance > 0 AND fare_amount > 0 AND total_amount > 0 AND passenger_count > 0
+AND VendorID IS NOT NULL AND tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND payment_type IS NOT NULL
+AND store_and_fwd_flag IS NOT NULL AND RatecodeID IS NOT NULL
+AND CAST(passenger_count AS VARCHAR) NOT IN ('nan', '-nan') AND CAST(trip_distance AS VARCHAR) NOT IN ('nan', '-nan')
+AND CAST(fare_amount AS VARCHAR) NOT IN ('nan', '-nan') AND CAST(total_amount AS VARCHAR) NOT IN ('nan', '-nan')
+AND CAST(RatecodeID AS VARCHAR) NOT IN ('nan', '-nan')
+"""
+
+BRONZE_INGEST = """
+SELECT * EXCLUDE (_c0) FROM trip_records
+"""
+
+SILVER_CLEAN = WITH_CLEAN + " SELECT * FROM silver"
+
+GOLD_ENRICH = WITH_CLEAN + " SELECT * FROM gold"
+
+SILVER_QUALITY_GATE = (
+    WITH_CLEAN
+    + """
+, c AS (
+  SELECT count(*) FILTER (WHERE VendorID IS NULL) AS a,
+         count(*) FILTER (WHERE pickup_datetime IS NULL) AS b,
+         count(*) FILTER (WHERE trip_distance < 0) AS c,
+         count(*) FILTER (WHERE fare_amount < 0) AS d,
+         count(*) FILTER (WHERE passenger_count <= 0) AS e
+  FROM silver
+)
+SELECT rule, violations, violations = 0 AS passed FROM (
+  SELECT 'not_null_VendorID' AS rule, a AS violations FROM c
+  UNION ALL SELECT 'not_null_pickup_datetime', b FROM c
+  UNION ALL SELECT 'non_negative_trip_distance', c FROM c
+  UNION ALL SELECT 'non_negative_fare_amount', d FROM c
+  UNION ALL SELECT 'positive_passenger_count', e FROM c
+)
+"""
+)
+
+STAGE_ROW_COUNTS = (
+    WITH_CLEAN
+    + """
+SELECT * FROM (
+  SELECT 'raw' AS stage, (SELECT count(*) FROM trip_records) AS rows
+  UNION ALL SELECT 'silver', (SELECT count(*) FROM silver)
+  UNION ALL SELECT 'gold', (SELECT count(*) FROM gold)
+  UNION ALL SELECT 'fact', (SELECT count(*) FROM gold)
+  UNION ALL SELECT 'wide', (SELECT count(*) FROM wide)
+)
+"""
+)
+
+REJECTED_ROWS_QUARANTINE = f"""
+SELECT * EXCLUDE (_c0, reasons_all), list_filter(reasons_all, lambda x: x IS NOT NULL) AS reasons FROM (
+  SELECT *, [
+    CASE WHEN VendorID IS NULL THEN 'missing_VendorID' END,
+    CASE WHEN tpep_pickup_datetime IS NULL THEN 'missing_pickup_datetime' END,
+    CASE WHEN tpep_dropoff_datetime IS NULL THEN 'missing_dropoff_datetime' END,
+    CASE WHEN PULocationID IS NULL THEN 'missing_pickup_location_id' END,
+    CASE WHEN DOLocationID IS NULL THEN 'missing_dropoff_location_id' END,
+    CASE WHEN passenger_count IS NULL OR CAST(passenger_count AS VARCHAR) IN ('nan', '-nan')
+         THEN 'missing_passenger_count' END,
+    CASE WHEN trip_distance IS NULL OR CAST(trip_distance AS VARCHAR) IN ('nan', '-nan')
+         THEN 'missing_trip_distance' END,
+    CASE WHEN fare_amount IS NULL OR CAST(fare_amount AS VARCHAR) IN ('nan', '-nan') THEN 'missing_fare_amount' END,
+    CASE WHEN total_amount IS NULL OR CAST(total_amount AS VARCHAR) IN ('nan', '-nan') THEN 'missing_total_amount' END,
+    CASE WHEN payment_type IS NULL THEN 'missing_payment_type' END,
+    CASE WHEN RatecodeID IS NULL OR CAST(RatecodeID AS VARCHAR) IN ('nan', '-nan') THEN 'missing_RatecodeID' END,
+    CASE WHEN store_and_fwd_flag IS NULL THEN 'missing_store_and_fwd_flag' END,
+    CASE WHEN trip_distance <= 0 THEN 'not_positive_trip_distance' END,
+    CASE WHEN fare_amount <= 0 THEN 'not_positive_fare_amount' END,
+    CASE WHEN total_amount <= 0 THEN 'not_positive_total_amount' END,
+    CASE WHEN passenger_count <= 0 THEN 'not_positive_passenger_count' END
+  ] AS reasons_all
+  FROM trip_records
+  WHERE NOT coalesce(({_KEEP}), false)
+)
+"""
+
+DEDUP_REDELIVERED_TRIPS = """
+WITH landed AS (SELECT file_id, count(*) AS n FROM trip_records GROUP BY 1),
+ranked AS (
+  SELECT f.file_id, row_number() OVER (PARTITION BY f.file_name, f.checksum
+                                       ORDER BY coalesce(l.n, 0) DESC, f.landed_at, f.file_id) AS rn
+  FROM trip_files f LEFT JOIN landed l USING (file_id)
+)
+SELECT * EXCLUDE (_c0) FROM trip_records
+WHERE file_id NOT IN (SELECT file_id FROM ranked WHERE rn > 1)
+"""
+
+DIMENSION_KEY_CHECK = (
+    WITH_CLEAN
+    + """
+, dp AS (SELECT DISTINCT payment_type AS k FROM gold),
+dd AS (SELECT DISTINCT CAST(strftime(pickup_datetime, '%Y%m%d') AS INTEGER) AS k FROM gold),
+dl AS (SELECT LocationID AS k FROM taxi_zones
+       WHERE LocationID IN (SELECT pickup_location_id FROM gold UNION SELECT dropoff_location_id FROM gold)),
+dv AS (SELECT DISTINCT VendorID AS k FROM gold),
+dr AS (SELECT DISTINCT RatecodeID AS k FROM gold),
+tz AS (SELECT LocationID AS k FROM taxi_zones),
+stats AS (
+  SELECT 'taxi_zones' AS table_name, k FROM tz UNION ALL SELECT 'dim_payment', k FROM dp
+  UNION ALL SELECT 'dim_date', k FROM dd UNION ALL SELECT 'dim_location', k FROM dl
+  UNION ALL SELECT 'dim_vendor', k FROM dv UNION ALL SELECT 'dim_ratecode', k FROM dr
+),
+per_key AS (SELECT table_name, k, count(*) AS n FROM stats GROUP BY ALL)
+SELECT table_name, CAST(sum(n) AS BIGINT) AS rows, count(k) AS distinct_keys,
+       count(*) FILTER (WHERE k IS NOT NULL AND n > 1) AS duplicate_keys,
+       CAST(coalesce(sum(n) FILTER (WHERE k IS NULL), 0) AS BIGINT) AS null_keys,
+       count(*) FILTER (WHERE k IS NOT NULL AND n > 1) = 0 AND coalesce(sum(n) FILTER (WHERE k IS NULL), 0) = 0
+         AS passed
+FROM per_key GROUP BY 1
+"""
+)
+
+CATALOG_LISTING = """
+SELECT table_name, column_name, data_type, CAST(position AS INTEGER) AS position FROM (VALUES
+  ('dim_payment', 'payment_type_id', 'int', 1), ('dim_payment', 'payment_type', 'string', 2),
+  ('dim_date', 'date_id', 'int', 1), ('dim_date', 'year', 'int', 2), ('dim_date', 'month', 'int', 3),
+  ('dim_date', 'day', 'int', 4), ('dim_date', 'week', 'int', 5),
+  ('dim_location', 'location_id', 'int', 1), ('dim_location', 'borough', 'string', 2),
+  ('dim_location', 'zone', 'string', 3), ('dim_location', 'service_zone', 'string', 4),
+  ('dim_vendor', 'vendor_id', 'int', 1), ('dim_vendor', 'vendor_name', 'string', 2),
+  ('dim_ratecode', 'ratecode_id', 'int', 1), ('dim_ratecode', 'ratecode_name', 'string', 2),
+  ('facts_trip', 'trip_id', 'bigint', 1), ('facts_trip', 'vendor_id', 'int', 2), ('facts_trip', 'date_id', 'int', 3),
+  ('facts_trip', 'pickup_location_id', 'int', 4), ('facts_trip', 'dropoff_location_id', 'int', 5),
+  ('facts_trip', 'payment_type_id', 'int', 6), ('facts_trip', 'ratecode_id', 'int', 7),
+  ('facts_trip', 'passenger_count', 'int', 8), ('facts_trip', 'trip_distance', 'double', 9),
+  ('facts_trip', 'fare_amount', 'double', 10), ('facts_trip', 'total_amount', 'double', 11),
+  ('facts_trip', 'store_and_fwd_flag', 'string', 12), ('facts_trip', 'trip_duration', 'int', 13),
+  ('trip_analytics', 'trip_id', 'bigint', 1), ('trip_analytics', 'day', 'int', 2), ('trip_analytics', 'month', 'int', 3),
+  ('trip_analytics', 'year', 'int', 4), ('trip_analytics', 'pickup_borough', 'string', 5),
+  ('trip_analytics', 'pickup_zone', 'string', 6), ('trip_analytics', 'dropoff_borough', 'string', 7),
+  ('trip_analytics', 'dropoff_zone', 'string', 8), ('trip_analytics', 'vendor_name', 'string', 9),
+  ('trip_analytics', 'passenger_count', 'int', 10), ('trip_analytics', 'trip_distance', 'double', 11),
+  ('trip_analytics', 'fare_amount', 'double', 12), ('trip_analytics', 'total_amount', 'double', 13),
+  ('trip_analytics', 'trip_duration', 'int', 14), ('trip_analytics', 'ratecode_name', 'string', 15),
+  ('trip_analytics', 'payment_type', 'string', 16)
+) AS t(table_name, column_name, data_type, position)
+"""
+
+MONTH_PARTITION_REFRESH = (
+    "WITH "
+    + _CLEAN.replace(
+        "FROM trip_records\n  WHERE",
+        "FROM trip_records\n  WHERE file_id IN (SELECT file_id FROM trip_files WHERE trip_month = '2024-03') AND",
+        1,
+    )
+    + " SELECT *, '2024-03' AS source_month FROM gold"
+)
+
+REPORT_SUITE = (
+    WITH_CLEAN
+    + f"""
+SELECT * FROM (
+  SELECT 'revenue_by_month' AS report, CAST(month AS VARCHAR) AS label, {_money(_REV)} AS value
+  FROM wide GROUP BY month
+  UNION ALL
+  SELECT * FROM (SELECT 'top_pickup_zones', coalesce(pickup_zone, 'NULL'), CAST(count(pickup_zone) AS VARCHAR)
+                 FROM wide GROUP BY pickup_zone ORDER BY count(pickup_zone) DESC, pickup_zone ASC NULLS LAST LIMIT 5)
+  UNION ALL
+  SELECT 'revenue_by_payment', coalesce(payment_type, 'NULL'), {_money(_REV)} FROM wide GROUP BY payment_type
+  UNION ALL
+  SELECT 'avg_trip_distance', '', CAST({_round2("avg(trip_distance)")} AS VARCHAR) FROM wide
+  UNION ALL
+  SELECT 'avg_trip_duration', '',
+         CAST({_half_up_mean("sum(trip_duration)", "count(trip_duration)")} AS VARCHAR) || ' MINS' FROM wide
+  UNION ALL
+  SELECT 'revenue_by_borough_pair', coalesce(pickup_borough, 'NULL') || ' -> ' || coalesce(dropoff_borough, 'NULL'),
+         {_money(_REV)} FROM wide GROUP BY pickup_borough, dropoff_borough
+  UNION ALL
+  SELECT 'avg_passenger_count', '',
+         CAST({_half_up_mean("sum(passenger_count)", "count(passenger_count)")} AS VARCHAR)
+  FROM wide WHERE passenger_count > 0
+  UNION ALL
+  SELECT * FROM (SELECT 'high_demand_zones', coalesce(pickup_zone, 'NULL'), CAST(count(pickup_zone) AS VARCHAR)
+                 FROM wide GROUP BY pickup_zone ORDER BY count(pickup_zone) DESC, pickup_zone ASC NULLS LAST LIMIT 5)
+  UNION ALL
+  SELECT * FROM (SELECT 'fare_per_distance_by_zone', coalesce(pickup_zone, 'NULL'),
+                        CAST({_round2("sum(fare_amount) / sum(trip_distance)")} AS VARCHAR)
+                 FROM wide WHERE trip_distance > 0 GROUP BY pickup_zone
+                 ORDER BY {_round2("sum(fare_amount) / sum(trip_distance)")} DESC, pickup_zone ASC NULLS LAST LIMIT 5)
+  UNION ALL
+  SELECT 'avg_fare_per_distance', '', CAST({_round2("avg(fare_amount / trip_distance)")} AS VARCHAR)
+  FROM wide WHERE trip_distance > 0
+)
+"""
+)
+
+INCREMENTAL_FILE_INGEST = """
+SELECT r.* EXCLUDE (_c0), f.landed_at FROM trip_records r LEFT JOIN trip_files f USING (file_id)
+"""
+
+STREAM_SILVER_CLEAN = f"""
+SELECT file_id, VendorID, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+       PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id, passenger_count, trip_distance,
+       fare_amount, total_amount, payment_type, RatecodeID, store_and_fwd_flag
+FROM trip_records WHERE {_KEEP}
+"""
+
+STREAM_DAILY_REVENUE = (
+    WITH_CLEAN
+    + f"""
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips, CAST({_REV} AS DECIMAL(18,2)) AS revenue
+FROM gold GROUP BY 1
+"""
+)
+
+STREAM_HOURLY_ZONE_DEMAND = f"""
+SELECT date_trunc('hour', r.tpep_pickup_datetime) AS window_start, r.PULocationID AS pickup_location_id,
+       count(*) AS trips
+FROM trip_records r LEFT JOIN trip_files f USING (file_id)
+WHERE {_KEEP}
+  AND (f.landed_at IS NULL
+       OR date_trunc('hour', r.tpep_pickup_datetime) + INTERVAL 1 HOUR + INTERVAL 35 DAY >= f.landed_at)
+GROUP BY 1, 2
+"""
+
+STREAM_DELIVERY_MONITOR = f"""
+SELECT r.file_id, f.landed_at, count(*) AS lines,
+       count(*) FILTER (WHERE NOT coalesce(({_KEEP}), false)) AS rejected,
+       CASE WHEN max(f.trip_month) IS NOT NULL THEN count(*) FILTER (
+         WHERE r.tpep_pickup_datetime IS NULL OR strftime(r.tpep_pickup_datetime, '%Y-%m') <> f.trip_month) END
+         AS off_month
+FROM trip_records r LEFT JOIN trip_files f USING (file_id)
+GROUP BY r.file_id, f.landed_at
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "raw_anomaly_rows": RAW_ANOMALY_ROWS,
@@ -558,4 +787,29 @@ REFERENCE_SQL = {
     "payment_mix_by_borough": PAYMENT_MIX_BY_BOROUGH,
     "borough_revenue_share": BOROUGH_REVENUE_SHARE,
     "revenue_rollup_borough_zone": REVENUE_ROLLUP_BOROUGH_ZONE,
+    "dimension_key_check": DIMENSION_KEY_CHECK,
+    "report_suite": REPORT_SUITE,
+}
+
+# Reference SQL for jobs that write layers or tables; their results are the stored
+# rows read back.
+STORED_REFERENCE_SQL = {
+    "bronze_ingest": BRONZE_INGEST,
+    "silver_clean": SILVER_CLEAN,
+    "silver_quality_gate": SILVER_QUALITY_GATE,
+    "gold_enrich": GOLD_ENRICH,
+    "stage_row_counts": STAGE_ROW_COUNTS,
+    "rejected_rows_quarantine": REJECTED_ROWS_QUARANTINE,
+    "dedup_redelivered_trips": DEDUP_REDELIVERED_TRIPS,
+    "catalog_listing": CATALOG_LISTING,
+    "month_partition_refresh": MONTH_PARTITION_REFRESH,
+}
+
+# Reference SQL for the final results of the streaming jobs (equal to one batch run).
+STREAMING_REFERENCE_SQL = {
+    "incremental_file_ingest": INCREMENTAL_FILE_INGEST,
+    "stream_silver_clean": STREAM_SILVER_CLEAN,
+    "stream_daily_revenue": STREAM_DAILY_REVENUE,
+    "stream_hourly_zone_demand": STREAM_HOURLY_ZONE_DEMAND,
+    "stream_delivery_monitor": STREAM_DELIVERY_MONITOR,
 }
