@@ -107,3 +107,17 @@ def test_forecast_is_weekly_mean_of_history(spark, sf0001):
     hours = {r["forecast_hour"] for r in rows}
     assert len(hours) <= 7 * 24
     assert all(r["expected_trips"] > 0 for r in rows)
+
+
+def test_forecast_backtest_scores_every_held_out_hour(spark, sf001):
+    gold = gold_rows(spark, sf001)
+    row = models.forecast_backtest(gold).first()
+    assert row["zones"] > 0 and row["zone_hours"] > 0
+    assert row["mean_abs_error"] >= 0 and row["naive_mean_abs_error"] >= 0
+    # Every held-out pickup hour with trips is scored, so actual trips are all counted.
+    epoch = F.unix_timestamp("pickup_datetime")
+    origin = gold.agg(
+        ((F.floor(F.percentile_approx(epoch, 0.999, 10_000) / 3600) + 1) * 3600).cast("long")
+    ).first()[0]
+    held_out = gold.filter((epoch >= origin - 14 * 24 * 3600) & (epoch < origin)).count()
+    assert row["actual_trips"] == held_out

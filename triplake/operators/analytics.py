@@ -260,3 +260,28 @@ def dimension_key_check(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
         {"rows": F.coalesce("rows", F.lit(0)).cast("long"),
          "passed": (F.col("duplicate_keys") == 0) & (F.col("null_keys") == 0)}
     )
+
+
+def tip_rate_by_payment(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """Tips as a share of fares per payment label and pickup borough, over the raw
+    lines that cleaning keeps (silver drops the tip column, so this reads the raw
+    lines with the silver condition). Tips are recorded for card payments only,
+    which this report makes visible. Amounts are exact sums of cents."""
+    from triplake.functions.expressions import decode_labels
+    from triplake.operators.cleaning import silver_keep_condition
+    from triplake.schemas import PAYMENT_DEFAULT, PAYMENT_LABELS
+
+    kept = raw.filter(silver_keep_condition(raw))
+    boroughs = zones.select(F.col("LocationID").alias("PULocationID"), F.col("Borough").alias("pickup_borough"))
+    labelled = kept.join(boroughs, "PULocationID", "left").withColumn(
+        "payment_label", decode_labels("payment_type", PAYMENT_LABELS, PAYMENT_DEFAULT)
+    )
+    out = labelled.groupBy("payment_label", "pickup_borough").agg(
+        _trips().alias("trips"),
+        money_sum("fare_amount").alias("fares"),
+        money_sum("tip_amount").alias("tips"),
+        F.count_if(F.col("tip_amount") > 0).alias("tipped_trips"),
+    )
+    return out.withColumn(
+        "tip_rate", F.when(F.col("fares") != 0, F.col("tips").cast("double") / F.col("fares").cast("double"))
+    )

@@ -181,3 +181,52 @@ def zone_demand_clusters(gold: DataFrame, k: int = 4, seed: int = 11) -> DataFra
         peak_hour.alias("peak_hour"),
         peak.alias("peak_share"),
     )
+
+
+def forecast_backtest(gold: DataFrame, history_weeks: int = 8, horizon_days: int = 14) -> DataFrame:
+    """Held-out accuracy of :func:`zone_hour_demand_forecast`.
+
+    The last ``horizon_days`` before the forecast origin are held out; the forecast
+    is made from the ``history_weeks`` before them and compared, per zone and clock
+    hour, with the pickups that happened (hours without pickups count as zero). A
+    naive forecast, the same hour one week earlier, is scored on the same hours. One
+    row: zones, hours, actual trips, mean absolute error of both forecasts.
+    """
+    epoch = F.unix_timestamp("pickup_datetime")
+    origin_s = gold.agg(
+        ((F.floor(F.percentile_approx(epoch, 0.999, QUANTILE_ACCURACY) / 3600) + 1) * 3600).cast("long")
+    ).scalar()
+    cut = origin_s - F.lit(horizon_days * 24 * 3600)
+    history = gold.filter(epoch < cut)
+    forecast = zone_hour_demand_forecast(
+        history.filter(epoch >= cut - F.lit(history_weeks * 7 * 24 * 3600)),
+        history_weeks=history_weeks,
+        horizon_days=horizon_days,
+        origin_quantile=1.0,
+    )
+    hour_of = (F.floor(epoch / 3600) * 3600).cast("long")
+    actual = (
+        gold.filter((epoch >= cut) & (epoch < origin_s))
+        .groupBy("pickup_location_id", hour_of.alias("h"))
+        .agg(F.count(F.lit(1)).cast("double").alias("actual"))
+    )
+    week_before = (
+        gold.filter((epoch >= cut - F.lit(7 * 24 * 3600)) & (epoch < origin_s - F.lit(7 * 24 * 3600)))
+        .groupBy("pickup_location_id", (hour_of + F.lit(7 * 24 * 3600)).alias("h"))
+        .agg(F.count(F.lit(1)).cast("double").alias("naive"))
+    )
+    predicted = forecast.select(
+        "pickup_location_id", F.unix_timestamp("forecast_hour").alias("h"), F.col("expected_trips").alias("predicted")
+    ).filter((F.col("h") >= cut) & (F.col("h") < origin_s))
+    scored = (
+        predicted.join(actual, ["pickup_location_id", "h"], "full")
+        .join(week_before, ["pickup_location_id", "h"], "full")
+        .fillna(0.0, ["predicted", "actual", "naive"])
+    )
+    return scored.agg(
+        F.count_distinct("pickup_location_id").alias("zones"),
+        F.count(F.lit(1)).alias("zone_hours"),
+        F.sum("actual").cast("long").alias("actual_trips"),
+        F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("mean_abs_error"),
+        F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mean_abs_error"),
+    )

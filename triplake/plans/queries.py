@@ -347,3 +347,13 @@ def zone_hour_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones clustered by their hourly demand profile."""
     return models.zone_demand_clusters(gold_rows(spark, data_dir))
+
+
+def tip_rate_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips as a share of fares per payment label and pickup borough."""
+    return analytics.tip_rate_by_payment(read_trip_records(spark, data_dir), read_taxi_zones(spark, data_dir))
+
+
+def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the hourly zone demand forecast against a naive forecast."""
+    return models.forecast_backtest(gold_rows(spark, data_dir))

@@ -739,6 +739,25 @@ FROM trip_records r LEFT JOIN trip_files f USING (file_id)
 GROUP BY r.file_id, f.landed_at
 """
 
+
+TIP_RATE_BY_PAYMENT = f"""
+WITH kept AS (
+  SELECT r.*, z.Borough AS pickup_borough,
+         CASE r.payment_type WHEN 1 THEN 'Cash' WHEN 2 THEN 'Credit Card' WHEN 3 THEN 'Dispute'
+              WHEN 4 THEN 'No Charges' ELSE 'Other' END AS payment_label
+  FROM trip_records r LEFT JOIN taxi_zones z ON r.PULocationID = z.LocationID
+  WHERE {_KEEP}
+)
+SELECT payment_label, pickup_borough, count(*) AS trips,
+       CAST(sum(CAST(fare_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS fares,
+       CAST(sum(CAST(tip_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS tips,
+       count(*) FILTER (WHERE tip_amount > 0) AS tipped_trips,
+       CASE WHEN sum(CAST(fare_amount AS DECIMAL(18,2))) <> 0
+            THEN CAST(sum(CAST(tip_amount AS DECIMAL(18,2))) AS DOUBLE)
+                 / CAST(sum(CAST(fare_amount AS DECIMAL(18,2))) AS DOUBLE) END AS tip_rate
+FROM kept GROUP BY 1, 2
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "raw_anomaly_rows": RAW_ANOMALY_ROWS,
@@ -789,6 +808,7 @@ REFERENCE_SQL = {
     "revenue_rollup_borough_zone": REVENUE_ROLLUP_BOROUGH_ZONE,
     "dimension_key_check": DIMENSION_KEY_CHECK,
     "report_suite": REPORT_SUITE,
+    "tip_rate_by_payment": TIP_RATE_BY_PAYMENT,
 }
 
 # Reference SQL for jobs that write layers or tables; their results are the stored
