@@ -14,6 +14,8 @@ into a changelog; :func:`latest_per_key` reads the current value of each key.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -112,11 +114,20 @@ def clean_deliveries(
     lines = delivery_stream(spark, landing_dir, deliveries_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        silver_with_file(batch).write.mode("overwrite").parquet(batch_path(f"{out_dir}/silver", batch_id))
+        batch.persist()
         rejected = batch.filter(~silver_keep_condition(batch)).select(
             *BRONZE_COLUMNS, rejection_reasons(batch).alias("reasons")
         )
-        rejected.write.mode("overwrite").parquet(batch_path(f"{out_dir}/quarantine", batch_id))
+        # Both outputs come from the cached batch and are written concurrently; the
+        # batch commits only after both writes succeed.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            futures = [
+                pool.submit(lambda: silver_with_file(batch).write.mode("overwrite").parquet(batch_path(f"{out_dir}/silver", batch_id))),
+                pool.submit(lambda: rejected.write.mode("overwrite").parquet(batch_path(f"{out_dir}/quarantine", batch_id))),
+            ]
+            for f in futures:
+                f.result()
+        batch.unpersist()
 
     run_until_caught_up(lines.writeStream.foreachBatch(write), checkpoint_dir)
 

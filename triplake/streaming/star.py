@@ -9,6 +9,8 @@ exactly its own output and never duplicates keys or facts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,16 +70,27 @@ def update_star(
             "dim_vendor": dimensional.dim_vendor(gold),
             "dim_ratecode": dimensional.dim_ratecode(gold),
         }
-        for name, members in new_members.items():
+
+        def upsert(name: str) -> None:
             key = DIMENSION_KEYS[name]
+            members = new_members[name]
             seen = _existing(spark, star_dir, name, batch_id)
             if seen is not None:
                 members = members.join(seen.select(key), key, "left_anti")
             members.write.mode("overwrite").parquet(batch_path(f"{star_dir}/{name}", batch_id))
-        fact = dimensional.fact_trips(gold).withColumn(
-            "trip_id", F.shiftleft(F.lit(batch_id).cast("long"), BATCH_ID_SHIFT) + F.col("trip_id")
-        )
-        fact.write.mode("overwrite").parquet(batch_path(f"{star_dir}/facts_trip", batch_id))
+
+        def append_facts() -> None:
+            fact = dimensional.fact_trips(gold).withColumn(
+                "trip_id", F.shiftleft(F.lit(batch_id).cast("long"), BATCH_ID_SHIFT) + F.col("trip_id")
+            )
+            fact.write.mode("overwrite").parquet(batch_path(f"{star_dir}/facts_trip", batch_id))
+
+        # The five upserts and the fact append are independent jobs over the cached
+        # batch; they run concurrently and all must succeed before the batch commits.
+        with ThreadPoolExecutor(max_workers=len(new_members) + 1) as pool:
+            futures = [pool.submit(upsert, name) for name in new_members] + [pool.submit(append_facts)]
+            for f in futures:
+                f.result()
         gold.unpersist()
 
     run_until_caught_up(lines.writeStream.foreachBatch(write), checkpoint_dir)
