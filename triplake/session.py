@@ -15,17 +15,31 @@ from pyspark.sql import DataFrame, SparkSession
 LAKE_DIR_CONF = "triplake.lake.dir"
 
 # Settings the library is designed for. AQE re-plans joins and shuffle sizes at
-# runtime and splits skewed join partitions (a single pickup zone or delivery can
-# hold a large share of all lines).
+# run time and splits skewed join partitions (a single pickup zone or delivery can
+# hold a large share of all lines). Shuffle partitions are sized by AQE from an
+# advisory size, starting from a count high enough for the largest stage; scan
+# splits of 256 MB keep a task's input well inside executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
 
+def apply_cluster_conf(spark: SparkSession, input_bytes: int, partition_bytes: int = 256 << 20) -> None:
+    """Recommended settings plus an initial shuffle-partition count for an input of
+    ``input_bytes``: one partition per ``partition_bytes`` of input (at least 200),
+    which AQE then coalesces to the advisory size."""
+    apply_recommended_conf(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", str(max(200, input_bytes // partition_bytes)))
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the session options the jobs rely on (runtime SQL options only)."""
     for key, value in RECOMMENDED_CONF.items():
