@@ -32,7 +32,7 @@ RECOMMENDED_CONF = {
 }
 
 
-def apply_cluster_conf(spark: SparkSession, input_bytes: int, partition_bytes: int = 256 << 20) -> None:
+def apply_cluster_conf(spark: SparkSession, input_bytes: int, partition_bytes: int = 1 << 30) -> None:
     """Recommended settings plus an initial shuffle-partition count for an input of
     ``input_bytes``: one partition per ``partition_bytes`` of input (at least 200),
     which AQE then coalesces to the advisory size."""
