@@ -18,7 +18,7 @@ FAST = settings(max_examples=5, deadline=None)
 
 
 @FAST
-@given(st.lists(st.tuples(st.integers(-10**12, 10**12), st.integers(1, 10**6)), min_size=1, max_size=200))
+@given(st.lists(st.tuples(st.integers(-10**17, 10**17), st.integers(1, 10**12)), min_size=1, max_size=200))
 def test_half_up_mean_is_exact(spark, cases):
     df = spark.createDataFrame(cases, "s long, n long")
     got = [r[0] for r in df.select(X.half_up_mean("s", "n")).collect()]

@@ -77,7 +77,7 @@ def exact_decimal(amount: Column | str) -> Column:
 def cents(amount: Column | str) -> Column:
     """A money amount with at most two decimals as whole cents (a long); NULL for
     NaN, infinities and NULL. Summing cents is exact and stays on fast long
-    arithmetic."""
+    arithmetic (a long holds sums up to about 9e16 dollars)."""
     return F.round(_col(amount) * F.lit(100)).try_cast("long")
 
 
@@ -100,16 +100,18 @@ def half_up_mean(total: Column | str, count: Column | str) -> Column:
     """Exact mean of integers (``total`` over ``count``) rounded half up (away from
     zero) to two decimals, as a double. NULL when ``count`` is 0.
 
-    Uses integer arithmetic, so no intermediate rounding can move the result.
+    Uses exact integer arithmetic (as decimals), so no intermediate rounding can move
+    the result and large sums cannot overflow.
     """
-    total = _col(total).cast("long")
-    count = _col(count).cast("long")
+    total = _col(total).cast("decimal(38,0)")
+    count = _col(count).cast("decimal(38,0)")
     numerator = F.abs(total) * F.lit(200) + count
     denominator = count * F.lit(2)
-    # Floor division on longs: numerator - pmod is an exact multiple of the denominator.
-    magnitude = ((numerator - F.pmod(numerator, denominator)) / denominator).cast("long")
+    # Floor division on integers held as decimals (no overflow, no binary rounding):
+    # numerator - pmod is an exact multiple of the denominator.
+    magnitude = ((numerator - F.pmod(numerator, denominator)) / denominator).cast("decimal(38,0)")
     signed = F.when(total < 0, -magnitude).otherwise(magnitude)
-    return F.when(count > 0, (signed.cast("decimal(38,0)") / F.lit(100)).cast("double"))
+    return F.when(count > 0, (signed / F.lit(100)).cast("double"))
 
 
 def unit_suffix(value: Column | str, unit: str) -> Column:

@@ -85,9 +85,7 @@ def to_silver(raw: DataFrame) -> DataFrame:
 
 def silver_keep_condition(raw: DataFrame) -> Column:
     """Condition on raw column names that is true exactly for lines silver keeps."""
-    keep = positive_condition(
-        [c for c in POSITIVE_MEASURES]
-    ) & complete_condition(raw, SILVER_SOURCE_COLUMNS)
+    keep = positive_condition(POSITIVE_MEASURES) & complete_condition(raw, SILVER_SOURCE_COLUMNS)
     return F.coalesce(keep, F.lit(False))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from triplake.functions.expressions import cast_numeric, decode_flag, duration_minutes, time_parts
 from triplake.schemas import GOLD_COLUMNS

@@ -6,7 +6,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Numeric raw columns summarised by describe_columns (all but file_id and _c0).
 RAW_NUMERIC_COLUMNS = [
@@ -28,10 +27,6 @@ RAW_NUMERIC_COLUMNS = [
 ]
 
 
-def row_count(df: DataFrame) -> int:
-    """Number of rows (an action)."""
-    return df.count()
-
 
 def count_where(df: DataFrame, predicate: Column, name: str = "count") -> DataFrame:
     """One row: the number of rows where ``predicate`` is true (NULL counts as false)."""
@@ -115,9 +110,3 @@ def top_k(df: DataFrame, metric: str, key: str, k: int = 5) -> DataFrame:
 def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
     """Any ``n`` rows for inspection (fewer if the table is smaller)."""
     return df.limit(n)
-
-
-def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
-    """Names of numeric columns of ``df`` other than ``exclude``."""
-    skip = set(exclude)
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in skip]

@@ -21,11 +21,6 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.option("inferSchema", "true").csv(path)
 
 
-def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read Parquet; filters and column pruning reach the scan."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
-
 
 def compact_output(df: DataFrame, num_files: int | None) -> DataFrame:
     """Bound the number of output files without a shuffle (opt-in; ``None`` keeps the
