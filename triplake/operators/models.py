@@ -190,7 +190,9 @@ def forecast_backtest(gold: DataFrame, history_weeks: int = 8, horizon_days: int
     is made from the ``history_weeks`` before them and compared, per zone and clock
     hour, with the pickups that happened (hours without pickups count as zero). A
     naive forecast, the same hour one week earlier, is scored on the same hours. One
-    row: zones, hours, actual trips, mean absolute error of both forecasts.
+    row: zones, hours, actual trips, and the mean absolute error and root mean
+    squared error of both forecasts. The forecast is a mean, so it is judged mainly
+    by the squared error; on sparse zone-hours the absolute error favours zeros.
     """
     epoch = F.unix_timestamp("pickup_datetime")
     origin_s = gold.agg(
@@ -229,4 +231,6 @@ def forecast_backtest(gold: DataFrame, history_weeks: int = 8, horizon_days: int
         F.sum("actual").cast("long").alias("actual_trips"),
         F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("mean_abs_error"),
         F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mean_abs_error"),
+        F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("actual"), 2))).alias("rmse"),
+        F.sqrt(F.avg(F.pow(F.col("naive") - F.col("actual"), 2))).alias("naive_rmse"),
     )
