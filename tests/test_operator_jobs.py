@@ -63,3 +63,53 @@ def test_top_k_and_sort(spark, sf0001):
     assert [r["trips"] for r in top] == sorted((r["trips"] for r in top), reverse=True)
     first = operator_jobs.sort_rows(spark, sf0001).select("pickup_datetime").first()[0]
     assert first == operator_jobs.sort_rows(spark, sf0001).agg(F.min("pickup_datetime")).first()[0]
+
+
+def test_landed_csv_round_trip_with_and_without_index(spark, odd, scratch):
+    from triplake.sources.tables import read_trip_csv, read_trip_files
+
+    files = read_trip_files(spark, odd).collect()
+    indexed = next(f for f in files if f["has_index"])
+    plain = next(f for f in files if not f["has_index"])
+    for f in (indexed, plain):
+        lines = read_trip_records(spark, odd).filter(F.col("file_id") == f["file_id"])
+        cols = [c for c in lines.columns if c != "file_id" and (c != "_c0" or f["has_index"])]
+        target = f"{scratch}/{f['file_id']}"
+        (
+            lines.select(*cols)
+            .write.mode("overwrite")
+            .option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .csv(target)
+        )
+        back = read_trip_csv(spark, target, file_id=f["file_id"])
+        expected = lines if f["has_index"] else lines.withColumn("_c0", F.lit(None).cast("long"))
+        expected = expected.select(*back.columns)
+        # NaN equals NaN in Spark's set operations, so the round trip can be exact.
+        assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_stored_star_joins_all_broadcast(spark, sf0001):
+    import contextlib
+    import io
+
+    from triplake.plans import stored_jobs
+
+    stored_jobs.star_schema_build(spark, sf0001)
+    from triplake.operators import dimensional
+    from triplake.plans import pipeline
+
+    tables = {name: spark.table(f"{stored_jobs.job_database('star_schema_build', sf0001)}.{name}") for name in pipeline.STAR_TABLES}
+    rebuilt = dimensional.trip_analytics(
+        tables["facts_trip"], tables["dim_date"], tables["dim_location"], tables["dim_vendor"],
+        tables["dim_ratecode"], tables["dim_payment"],
+    )
+    rebuilt.write.format("noop").mode("overwrite").save()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        rebuilt.explain()
+    text = buf.getvalue()
+    final = text.split("== Initial Plan ==")[0]
+    assert final.count("BroadcastHashJoin") == 6
+    assert "SortMergeJoin" not in final

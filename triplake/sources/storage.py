@@ -51,7 +51,8 @@ def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 def csv_sink(df: DataFrame, path: str, num_files: int | None = None) -> None:
     """Replace the headed CSV dataset at ``path``; values with commas or quotes are
-    quoted, so labels such as 'Creative Mobile Technologies, LLC' survive."""
+    quoted, so labels such as 'Creative Mobile Technologies, LLC' survive, and
+    leading or trailing spaces are kept (Spark's writer trims them by default)."""
     (
         compact_output(df, num_files)
         .write.mode("overwrite")
@@ -59,6 +60,8 @@ def csv_sink(df: DataFrame, path: str, num_files: int | None = None) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

@@ -25,3 +25,27 @@ def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_taxi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup (a fixed-size table of about 265 zones)."""
     return spark.read.schema(ZONES_SCHEMA).parquet(table_path(data_dir, "taxi_zones"))
+
+
+def read_trip_csv(spark: SparkSession, path: str, file_id: int | None = None) -> DataFrame:
+    """Raw trip lines from landed headed CSV files, typed by the declared raw schema.
+
+    Columns are bound by header name, not position, so files with and without the
+    exporter's blank index column (read as ``_c0``) load alike; a raw column missing
+    from a file is NULL. Text is cast with ``try_cast`` (unparsable values become
+    NULL instead of failing the job). ``file_id`` fills the delivery column when the
+    files do not carry one.
+    """
+    from pyspark.sql import functions as F
+
+    text = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    present = set(text.columns)
+    cols = []
+    for field in RAW_TRIP_SCHEMA.fields:
+        if field.name in present:
+            cols.append(F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name))
+        elif field.name == "file_id" and file_id is not None:
+            cols.append(F.lit(file_id).cast("long").alias("file_id"))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return text.select(*cols)
