@@ -2,8 +2,9 @@
 
 Every job takes the landing folder, the delivery log (``trip_files``) as a static
 DataFrame joined to each micro-batch, an output folder and a checkpoint folder
-(both on shared storage). ``run_until_caught_up`` processes everything landed so
-far and stops; calling a job again later resumes from its checkpoint.
+(both on shared storage). By default a job processes everything landed so far and
+stops, and calling it again later resumes from its checkpoint; with ``interval``
+it keeps running and returns the running query.
 
 Sinks: the file sink (exactly once through its commit log) for plain appends, and
 ``foreachBatch`` writing one folder per batch id with overwrite for everything
@@ -18,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from triplake.functions.expressions import money_sum
 from triplake.operators.cleaning import rejection_reasons, silver_keep_condition
@@ -51,10 +52,18 @@ def with_delivery(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(files.select("file_id", "landed_at", "trip_month"), "file_id", "left")
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint_dir: str) -> None:
-    """Process every landed delivery not yet committed, then stop; errors propagate."""
-    query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    query.awaitTermination()
+def run_until_caught_up(writer: DataStreamWriter, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery | None:
+    """Start the query with its checkpoint folder.
+
+    Without ``interval``: process every landed delivery not yet committed, then stop
+    (errors propagate). With ``interval`` (such as ``"1 minute"``): keep running,
+    checking the landing folder at that interval, and return the running query.
+    """
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    if interval is not None:
+        return writer.trigger(processingTime=interval).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -89,13 +98,14 @@ def ingest_deliveries(
     bronze_dir: str,
     checkpoint_dir: str,
     deliveries_per_batch: int = 1,
-) -> None:
+    interval: str | None = None,
+) -> StreamingQuery | None:
     """Append each landed delivery to bronze exactly once (all columns but the
     index, plus landed_at of the delivery), in landing order."""
     lines = with_delivery(delivery_stream(spark, landing_dir, deliveries_per_batch), files)
     out = lines.select(*BRONZE_COLUMNS, "landed_at")
-    run_until_caught_up(
-        out.writeStream.format("parquet").option("path", bronze_dir).outputMode("append"), checkpoint_dir
+    return run_until_caught_up(
+        out.writeStream.format("parquet").option("path", bronze_dir).outputMode("append"), checkpoint_dir, interval
     )
 
 
@@ -108,7 +118,8 @@ def clean_deliveries(
     out_dir: str,
     checkpoint_dir: str,
     deliveries_per_batch: int = 1,
-) -> None:
+    interval: str | None = None,
+) -> StreamingQuery | None:
     """Clean each delivery into ``out_dir/silver`` (silver rows with file_id) and
     put its rejected lines into ``out_dir/quarantine`` with every failing check."""
     lines = delivery_stream(spark, landing_dir, deliveries_per_batch)
@@ -129,7 +140,7 @@ def clean_deliveries(
                 f.result()
         batch.unpersist()
 
-    run_until_caught_up(lines.writeStream.foreachBatch(write), checkpoint_dir)
+    return run_until_caught_up(lines.writeStream.foreachBatch(write), checkpoint_dir, interval)
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -148,8 +159,9 @@ def _write_changes(out_dir: str):
 
 
 def daily_revenue(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, deliveries_per_batch: int = 1
-) -> None:
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, deliveries_per_batch: int = 1,
+    interval: str | None = None,
+) -> StreamingQuery | None:
     """Keep trips and exact revenue per pickup date up to date as deliveries land.
     Late lines update earlier dates; nothing is dropped for lateness. Changed dates
     are written per batch to the changelog at ``out_dir``."""
@@ -159,7 +171,7 @@ def daily_revenue(
     agg = gold.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips"), money_sum("total_amount").alias("revenue")
     )
-    run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir)), checkpoint_dir)
+    return run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir)), checkpoint_dir, interval)
 
 
 def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -174,7 +186,8 @@ def hourly_zone_demand(
     checkpoint_dir: str,
     deliveries_per_batch: int = 1,
     lateness_days: int = LATENESS_LIMIT_DAYS,
-) -> None:
+    interval: str | None = None,
+) -> StreamingQuery | None:
     """Trips per (pickup clock hour, pickup zone) from the delivery stream.
 
     A line counts only if its hour ends no more than ``lateness_days`` before its
@@ -198,7 +211,7 @@ def hourly_zone_demand(
         .groupBy("window_start", "pickup_location_id", "event_time")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
-    run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir)), checkpoint_dir)
+    return run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir)), checkpoint_dir, interval)
 
 
 def read_hourly_zone_demand(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -213,7 +226,8 @@ def delivery_monitor(
     out_dir: str,
     checkpoint_dir: str,
     deliveries_per_batch: int = 1,
-) -> None:
+    interval: str | None = None,
+) -> StreamingQuery | None:
     """Per landed delivery: lines, lines cleaning rejects, and lines whose pickup is
     NULL or in another month than the delivery claims. Lines without a delivery row
     form one row under their file_id with landed_at and off_month NULL."""
@@ -230,7 +244,7 @@ def delivery_monitor(
     out = agg.select(
         "file_id", "landed_at", "lines", "rejected", F.when(F.col("_known"), F.col("_off")).alias("off_month")
     )
-    run_until_caught_up(out.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir)), checkpoint_dir)
+    return run_until_caught_up(out.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir)), checkpoint_dir, interval)
 
 
 def read_delivery_monitor(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from triplake.operators import dimensional
 from triplake.operators.enrich import to_gold
@@ -56,7 +57,8 @@ def update_star(
     star_dir: str,
     checkpoint_dir: str,
     deliveries_per_batch: int = 1,
-) -> None:
+    interval: str | None = None,
+) -> StreamingQuery | None:
     """Clean and enrich each delivery, merge its new dimension members and append
     its facts with new unique trip ids."""
     lines = delivery_stream(spark, landing_dir, deliveries_per_batch)
@@ -93,7 +95,7 @@ def update_star(
                 f.result()
         gold.unpersist()
 
-    run_until_caught_up(lines.writeStream.foreachBatch(write), checkpoint_dir)
+    return run_until_caught_up(lines.writeStream.foreachBatch(write), checkpoint_dir, interval)
 
 
 def read_star_table(spark: SparkSession, star_dir: str, name: str) -> DataFrame:
