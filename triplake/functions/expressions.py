@@ -55,8 +55,17 @@ def calendar_parts(d: Column | str) -> dict[str, Column]:
     return {"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d), "week": F.dayofweek(d)}
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def decode_labels(code: Column | str, mapping: Mapping[int, str], default: str) -> Column:
-    """Map integer codes to labels with a CASE chain; unmapped codes and NULL get ``default``."""
+    """Map integer codes to labels with a CASE chain; unmapped codes and NULL get ``default``.
+
+    For a column name the chain is one SQL expression, built in a single call."""
+    if isinstance(code, str):
+        branches = " ".join(f"WHEN {int(k)} THEN {_sql_text(v)}" for k, v in mapping.items())
+        return F.expr(f"CASE `{code}` {branches} ELSE {_sql_text(default)} END")
     code = _col(code)
     out = None
     for key, label in mapping.items():

@@ -211,28 +211,33 @@ def label_gold(gold: DataFrame, zones: DataFrame) -> DataFrame:
     Gives the same rows as building the dimensions from gold and joining them to the
     fact: every code and date of the fact is in its dimension by construction, so the
     code labels and date parts are computed in place, and only the zone lookup is
-    joined (a small file that Spark broadcasts on its size statistics). Reports use
-    this plan because it reads the trip lines once instead of once per dimension.
+    joined, once per trip end (a small file that Spark broadcasts on its size
+    statistics, one broadcast reused for both ends). Reports use this plan because
+    it reads the trip lines once instead of once per dimension.
     """
-    fact = fact_trips(gold).withColumns(
-        {
-            "vendor_name": decode_labels("vendor_id", VENDOR_LABELS, VENDOR_DEFAULT),
-            "ratecode_name": decode_labels("ratecode_id", RATECODE_LABELS, RATECODE_DEFAULT),
-            "payment_type": decode_labels("payment_type_id", PAYMENT_LABELS, PAYMENT_DEFAULT),
-            "year": (F.col("date_id") / 10000).cast("int"),
-            "month": ((F.col("date_id") / 100).cast("int") % 100).cast("int"),
-            "day": (F.col("date_id") % 100).cast("int"),
-        }
-    )
-    locations = zones.select(
+    lookup = zones.select(
         F.col("LocationID").alias("location_id"), F.col("Borough").alias("borough"), F.col("Zone").alias("zone")
     )
-    out = role_playing_join(
-        fact,
-        locations,
-        "location_id",
-        {"pickup_location_id": "pickup", "dropoff_location_id": "dropoff"},
-        {"borough": "borough", "zone": "zone"},
-        checked=False,
+    g, pu, do = gold.alias("g"), lookup.alias("pu"), lookup.alias("do")
+    joined = g.join(pu, F.col("g.pickup_location_id") == F.col("pu.location_id"), "left").join(
+        do, F.col("g.dropoff_location_id") == F.col("do.location_id"), "left"
+    )
+    pickup = F.col("g.pickup_datetime")
+    return joined.select(
+        surrogate_key().alias("trip_id"),
+        F.dayofmonth(pickup).alias("day"),
+        F.month(pickup).alias("month"),
+        F.year(pickup).alias("year"),
+        F.col("pu.borough").alias("pickup_borough"),
+        F.col("pu.zone").alias("pickup_zone"),
+        F.col("do.borough").alias("dropoff_borough"),
+        F.col("do.zone").alias("dropoff_zone"),
+        decode_labels("VendorID", VENDOR_LABELS, VENDOR_DEFAULT).alias("vendor_name"),
+        F.col("g.passenger_count"),
+        F.col("g.trip_distance"),
+        F.col("g.fare_amount"),
+        F.col("g.total_amount"),
+        F.col("g.trip_duration"),
+        decode_labels("RatecodeID", RATECODE_LABELS, RATECODE_DEFAULT).alias("ratecode_name"),
+        decode_labels("payment_type", PAYMENT_LABELS, PAYMENT_DEFAULT).alias("payment_type"),
     )
-    return out.select(*WIDE_COLUMNS)
