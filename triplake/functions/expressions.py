@@ -14,14 +14,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_text(value: str) -> str:
+    """A SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def time_parts(ts: Column | str) -> dict[str, Column]:
     """Hour (0-23), day of month and month (1-12) of a timestamp."""
-    ts = _col(ts)
+    if isinstance(ts, str):
+        return {"hour": F.expr(f"hour(`{ts}`)"), "day": F.expr(f"dayofmonth(`{ts}`)"), "month": F.expr(f"month(`{ts}`)")}
     return {"hour": F.hour(ts), "day": F.dayofmonth(ts), "month": F.month(ts)}
 
 
 def decode_flag(flag: Column | str) -> Column:
     """Store-and-forward flag: exactly 'N' -> 'NO', exactly 'Y' -> 'YES', else 'Unknown'."""
+    if isinstance(flag, str):
+        branches = " ".join(f"WHEN `{flag}` = {sql_text(k)} THEN {sql_text(v)}" for k, v in FLAG_LABELS.items())
+        return F.expr(f"CASE {branches} ELSE {sql_text(FLAG_DEFAULT)} END")
     flag = _col(flag)
     out = None
     for code, label in FLAG_LABELS.items():
@@ -32,6 +41,8 @@ def decode_flag(flag: Column | str) -> Column:
 def cast_numeric(c: Column | str, type_name: str) -> Column:
     """Cast that truncates toward zero for integers and gives NULL when the value does
     not fit (instead of failing under ANSI mode)."""
+    if isinstance(c, str):
+        return F.expr(f"try_cast(`{c}` AS {type_name})")
     return _col(c).try_cast(type_name)
 
 
@@ -39,12 +50,16 @@ def duration_minutes(start: Column | str, end: Column | str) -> Column:
     """Whole minutes from start to end: floor of the difference of whole epoch seconds
     over 60, wall clock without time zone. Negative when end is before start
     (-30 s gives -1)."""
+    if isinstance(start, str) and isinstance(end, str):
+        return F.expr(f"try_cast(floor((unix_timestamp(`{end}`) - unix_timestamp(`{start}`)) / 60) AS INT)")
     seconds = F.unix_timestamp(_col(end)) - F.unix_timestamp(_col(start))
     return F.floor(seconds / F.lit(60)).try_cast("int")
 
 
 def date_key(ts: Column | str) -> Column:
     """Calendar date of a timestamp as the integer yyyymmdd (2024-03-05 -> 20240305)."""
+    if isinstance(ts, str):
+        return F.expr(f"CAST(year(`{ts}`) * 10000 + month(`{ts}`) * 100 + dayofmonth(`{ts}`) AS INT)")
     ts = _col(ts)
     return (F.year(ts) * 10000 + F.month(ts) * 100 + F.dayofmonth(ts)).cast("int")
 
@@ -55,17 +70,13 @@ def calendar_parts(d: Column | str) -> dict[str, Column]:
     return {"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d), "week": F.dayofweek(d)}
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def decode_labels(code: Column | str, mapping: Mapping[int, str], default: str) -> Column:
     """Map integer codes to labels with a CASE chain; unmapped codes and NULL get ``default``.
 
     For a column name the chain is one SQL expression, built in a single call."""
     if isinstance(code, str):
-        branches = " ".join(f"WHEN {int(k)} THEN {_sql_text(v)}" for k, v in mapping.items())
-        return F.expr(f"CASE `{code}` {branches} ELSE {_sql_text(default)} END")
+        branches = " ".join(f"WHEN {int(k)} THEN {sql_text(v)}" for k, v in mapping.items())
+        return F.expr(f"CASE `{code}` {branches} ELSE {sql_text(default)} END")
     code = _col(code)
     out = None
     for key, label in mapping.items():
@@ -87,6 +98,8 @@ def cents(amount: Column | str) -> Column:
     """A money amount with at most two decimals as whole cents (a long); NULL for
     NaN, infinities and NULL. Summing cents is exact and stays on fast long
     arithmetic (a long holds sums up to about 9e16 dollars)."""
+    if isinstance(amount, str):
+        return F.expr(f"try_cast(round(`{amount}` * 100) AS BIGINT)")
     return F.round(_col(amount) * F.lit(100)).try_cast("long")
 
 

@@ -32,13 +32,23 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str] = SILVER_RENAMES) -
     return df.withColumnsRenamed(dict(mapping))
 
 
-def positive_condition(columns: Iterable[str] = POSITIVE_MEASURES) -> Column:
-    """All ``columns`` strictly greater than 0 (NaN compares above every number)."""
-    cond = None
+def _positive_sql(columns: Iterable[str]) -> str:
+    return " AND ".join(f"`{c}` > 0" for c in columns)
+
+
+def _complete_sql(types: dict, columns: Iterable[str]) -> str:
+    terms = []
     for c in columns:
-        term = F.col(c) > F.lit(0)
-        cond = term if cond is None else cond & term
-    return cond
+        terms.append(f"`{c}` IS NOT NULL")
+        if isinstance(types[c], (T.DoubleType, T.FloatType)):
+            terms.append(f"NOT isnan(`{c}`)")
+    return " AND ".join(terms)
+
+
+def positive_condition(columns: Iterable[str] = POSITIVE_MEASURES) -> Column:
+    """All ``columns`` strictly greater than 0 (NaN compares above every number).
+    Built as one SQL expression (one call instead of one per comparison)."""
+    return F.expr(_positive_sql(columns))
 
 
 def filter_positive(df: DataFrame, columns: Iterable[str] = POSITIVE_MEASURES) -> DataFrame:
@@ -55,13 +65,7 @@ def drop_incomplete(df: DataFrame, columns: Iterable[str] | None = None) -> Data
 def complete_condition(df: DataFrame, columns: Iterable[str]) -> Column:
     """True when none of ``columns`` is NULL or (for floating columns) NaN."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
-    cond = None
-    for c in columns:
-        term = F.col(c).isNotNull()
-        if isinstance(types[c], (T.DoubleType, T.FloatType)):
-            term = term & ~F.isnan(F.col(c))
-        cond = term if cond is None else cond & term
-    return cond
+    return F.expr(_complete_sql(types, columns))
 
 
 def filter_anomalies(df: DataFrame) -> DataFrame:
@@ -79,14 +83,20 @@ def to_silver(raw: DataFrame) -> DataFrame:
     only when distance, fare, total and passengers are all > 0 and none of the twelve
     values is NULL or NaN. Values are not changed; repeated lines stay.
     """
-    projected = rename_columns(project_columns(raw))
-    return drop_incomplete(filter_positive(projected), SILVER_COLUMNS)
+    # One projection and one filter: the comparisons still reach the Parquet scan as
+    # pushed filters, and the NULL/NaN checks equal dropping incomplete rows.
+    projected = raw.selectExpr(*[f"`{c}` AS `{SILVER_RENAMES.get(c, c)}`" for c in SILVER_SOURCE_COLUMNS])
+    types = dict((f.name, f.dataType) for f in projected.schema.fields)
+    return projected.filter(
+        F.expr(_positive_sql(POSITIVE_MEASURES) + " AND " + _complete_sql(types, SILVER_COLUMNS))
+    )
 
 
 def silver_keep_condition(raw: DataFrame) -> Column:
     """Condition on raw column names that is true exactly for lines silver keeps."""
-    keep = positive_condition(POSITIVE_MEASURES) & complete_condition(raw, SILVER_SOURCE_COLUMNS)
-    return F.coalesce(keep, F.lit(False))
+    types = dict((f.name, f.dataType) for f in raw.schema.fields)
+    keep = _positive_sql(POSITIVE_MEASURES) + " AND " + _complete_sql(types, SILVER_SOURCE_COLUMNS)
+    return F.expr(f"coalesce({keep}, false)")
 
 
 def rejection_reasons(raw: DataFrame) -> Column:

@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.expressions import calendar_parts, date_key, decode_labels, surrogate_key
+from triplake.functions.expressions import calendar_parts, date_key, decode_labels, sql_text, surrogate_key
 from triplake.schemas import (
     FACT_COLUMNS,
     PAYMENT_DEFAULT,
@@ -222,22 +222,26 @@ def label_gold(gold: DataFrame, zones: DataFrame) -> DataFrame:
     joined = g.join(pu, F.col("g.pickup_location_id") == F.col("pu.location_id"), "left").join(
         do, F.col("g.dropoff_location_id") == F.col("do.location_id"), "left"
     )
-    pickup = F.col("g.pickup_datetime")
-    return joined.select(
-        surrogate_key().alias("trip_id"),
-        F.dayofmonth(pickup).alias("day"),
-        F.month(pickup).alias("month"),
-        F.year(pickup).alias("year"),
-        F.col("pu.borough").alias("pickup_borough"),
-        F.col("pu.zone").alias("pickup_zone"),
-        F.col("do.borough").alias("dropoff_borough"),
-        F.col("do.zone").alias("dropoff_zone"),
-        decode_labels("VendorID", VENDOR_LABELS, VENDOR_DEFAULT).alias("vendor_name"),
-        F.col("g.passenger_count"),
-        F.col("g.trip_distance"),
-        F.col("g.fare_amount"),
-        F.col("g.total_amount"),
-        F.col("g.trip_duration"),
-        decode_labels("RatecodeID", RATECODE_LABELS, RATECODE_DEFAULT).alias("ratecode_name"),
-        decode_labels("payment_type", PAYMENT_LABELS, PAYMENT_DEFAULT).alias("payment_type"),
+    def label(code: str, labels: Mapping[int, str], default: str) -> str:
+        branches = " ".join(f"WHEN {int(k)} THEN {sql_text(v)}" for k, v in labels.items())
+        return f"CASE g.{code} {branches} ELSE {sql_text(default)} END"
+
+    # One projection from SQL text: a single call builds all sixteen columns.
+    return joined.selectExpr(
+        "monotonically_increasing_id() AS trip_id",
+        "dayofmonth(g.pickup_datetime) AS day",
+        "month(g.pickup_datetime) AS month",
+        "year(g.pickup_datetime) AS year",
+        "pu.borough AS pickup_borough",
+        "pu.zone AS pickup_zone",
+        "do.borough AS dropoff_borough",
+        "do.zone AS dropoff_zone",
+        f"{label('VendorID', VENDOR_LABELS, VENDOR_DEFAULT)} AS vendor_name",
+        "g.passenger_count",
+        "g.trip_distance",
+        "g.fare_amount",
+        "g.total_amount",
+        "g.trip_duration",
+        f"{label('RatecodeID', RATECODE_LABELS, RATECODE_DEFAULT)} AS ratecode_name",
+        f"{label('payment_type', PAYMENT_LABELS, PAYMENT_DEFAULT)} AS payment_type",
     )

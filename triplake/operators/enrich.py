@@ -17,14 +17,13 @@ def to_gold(silver: DataFrame) -> DataFrame:
     All expressions are built-in, so the projection is one code-generated stage.
     """
     parts = time_parts("pickup_datetime")
-    return silver.withColumns(
-        {
-            "passenger_count": cast_numeric("passenger_count", "int"),
-            "RatecodeID": cast_numeric("RatecodeID", "int"),
-            "store_and_fwd_flag": decode_flag("store_and_fwd_flag"),
-            "pickup_hour": parts["hour"],
-            "pickup_day": parts["day"],
-            "pickup_month": parts["month"],
-            "trip_duration": duration_minutes("pickup_datetime", "dropoff_datetime"),
-        }
-    ).select(*GOLD_COLUMNS)
+    derived = {
+        "passenger_count": cast_numeric("passenger_count", "int"),
+        "RatecodeID": cast_numeric("RatecodeID", "int"),
+        "store_and_fwd_flag": decode_flag("store_and_fwd_flag"),
+        "pickup_hour": parts["hour"],
+        "pickup_day": parts["day"],
+        "pickup_month": parts["month"],
+        "trip_duration": duration_minutes("pickup_datetime", "dropoff_datetime"),
+    }
+    return silver.select(*[derived[c].alias(c) if c in derived else c for c in GOLD_COLUMNS])

@@ -16,28 +16,30 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.expressions import cents, format_amount, half_up_mean, unit_suffix
+from triplake.functions.expressions import format_amount, half_up_mean, unit_suffix
 from triplake.session import cut_lineage
 
+# Additive measures every report is finished from, as SQL aggregate expressions.
+MEASURE_SQL = {
+    "rows": "count(1)",
+    "revenue_cents": "sum(try_cast(round(total_amount * 100) AS BIGINT))",
+    "zone_trips": "count(pickup_zone)",
+    "distance_sum": "sum(trip_distance)",
+    "distance_n": "count(trip_distance)",
+    "duration_sum": "sum(trip_duration)",
+    "duration_n": "count(trip_duration)",
+    "passenger_sum": "sum(CASE WHEN passenger_count > 0 THEN passenger_count END)",
+    "passenger_n": "count_if(passenger_count > 0)",
+    "fare_on_distance": "sum(CASE WHEN trip_distance > 0 THEN fare_amount END)",
+    "distance_on_distance": "sum(CASE WHEN trip_distance > 0 THEN trip_distance END)",
+    "ratio_sum": "sum(CASE WHEN trip_distance > 0 THEN fare_amount / trip_distance END)",
+    "ratio_n": "count_if(trip_distance > 0)",
+}
+
+
 def measures() -> dict[str, Column]:
     """Additive measures every report is finished from, by name."""
-    positive_distance = F.col("trip_distance") > 0
-    with_passengers = F.col("passenger_count") > 0
-    return {
-        "rows": F.count(F.lit(1)),
-        "revenue_cents": F.sum(cents("total_amount")),
-        "zone_trips": F.count("pickup_zone"),
-        "distance_sum": F.sum("trip_distance"),
-        "distance_n": F.count("trip_distance"),
-        "duration_sum": F.sum("trip_duration"),
-        "duration_n": F.count("trip_duration"),
-        "passenger_sum": F.sum(F.when(with_passengers, F.col("passenger_count"))),
-        "passenger_n": F.count_if(with_passengers),
-        "fare_on_distance": F.sum(F.when(positive_distance, F.col("fare_amount"))),
-        "distance_on_distance": F.sum(F.when(positive_distance, F.col("trip_distance"))),
-        "ratio_sum": F.sum(F.when(positive_distance, F.col("fare_amount") / F.col("trip_distance"))),
-        "ratio_n": F.count_if(positive_distance),
-    }
+    return {name: F.expr(sql) for name, sql in MEASURE_SQL.items()}
 
 
 def _measures() -> list[Column]:
