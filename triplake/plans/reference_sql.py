@@ -758,6 +758,160 @@ SELECT payment_label, pickup_borough, count(*) AS trips,
 FROM kept GROUP BY 1, 2
 """
 
+
+_RENAMED = """
+SELECT VendorID, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+       PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id, passenger_count, trip_distance,
+       fare_amount, total_amount, payment_type, RatecodeID, store_and_fwd_flag
+FROM trip_records
+"""
+
+_RENAMED_COMPLETE = """
+VendorID IS NOT NULL AND pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+AND pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL AND payment_type IS NOT NULL
+AND store_and_fwd_flag IS NOT NULL AND passenger_count IS NOT NULL AND trip_distance IS NOT NULL
+AND fare_amount IS NOT NULL AND total_amount IS NOT NULL AND RatecodeID IS NOT NULL
+AND CAST(passenger_count AS VARCHAR) NOT IN ('nan', '-nan') AND CAST(trip_distance AS VARCHAR) NOT IN ('nan', '-nan')
+AND CAST(fare_amount AS VARCHAR) NOT IN ('nan', '-nan') AND CAST(total_amount AS VARCHAR) NOT IN ('nan', '-nan')
+AND CAST(RatecodeID AS VARCHAR) NOT IN ('nan', '-nan')
+"""
+
+ZONE_ROWS = "SELECT * FROM taxi_zones"
+
+PROJECTED_TRIP_COLUMNS = """
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, passenger_count,
+       trip_distance, fare_amount, total_amount, payment_type, RatecodeID, store_and_fwd_flag
+FROM trip_records
+"""
+
+RENAMED_TRIP_COLUMNS = _RENAMED
+
+POSITIVE_TRIPS = (
+    "SELECT * FROM (" + _RENAMED + ") WHERE trip_distance > 0 AND fare_amount > 0 AND total_amount > 0"
+    " AND passenger_count > 0"
+)
+
+COMPLETE_TRIPS = "SELECT * FROM (" + _RENAMED + ") WHERE " + _RENAMED_COMPLETE
+
+NOT_NULL_VIOLATIONS = """
+SELECT rule, violations, violations = 0 AS passed FROM (
+  SELECT 'not_null_VendorID' AS rule, count(*) FILTER (WHERE VendorID IS NULL) AS violations FROM trip_records
+  UNION ALL
+  SELECT 'not_null_pickup_datetime', count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) FROM trip_records
+)
+"""
+
+NEGATIVE_VIOLATIONS = """
+SELECT rule, violations, violations = 0 AS passed FROM (
+  SELECT 'non_negative_trip_distance' AS rule, count(*) FILTER (WHERE trip_distance < 0) AS violations
+  FROM trip_records
+  UNION ALL
+  SELECT 'non_negative_fare_amount', count(*) FILTER (WHERE fare_amount < 0) FROM trip_records
+)
+"""
+
+PASSENGER_VIOLATIONS = """
+SELECT 'positive_passenger_count' AS rule, count(*) FILTER (WHERE passenger_count <= 0) AS violations,
+       count(*) FILTER (WHERE passenger_count <= 0) = 0 AS passed
+FROM trip_records
+"""
+
+PICKUP_TIME_PARTS = """
+SELECT file_id, tpep_pickup_datetime, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour,
+       CAST(day(tpep_pickup_datetime) AS INTEGER) AS day, CAST(month(tpep_pickup_datetime) AS INTEGER) AS month
+FROM trip_records
+"""
+
+DECODED_FLAGS = """
+SELECT DISTINCT store_and_fwd_flag,
+       CASE WHEN store_and_fwd_flag = 'N' THEN 'NO' WHEN store_and_fwd_flag = 'Y' THEN 'YES' ELSE 'Unknown' END
+         AS decoded
+FROM trip_records
+"""
+
+LINE_DURATIONS = """
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(floor(((epoch_us(tpep_dropoff_datetime) // 1000000) - (epoch_us(tpep_pickup_datetime) // 1000000)) / 60)
+            AS INTEGER) AS trip_duration
+FROM trip_records
+"""
+
+PICKUP_DATE_KEYS = """
+SELECT DISTINCT CAST(strftime(tpep_pickup_datetime, '%Y%m%d') AS INTEGER) AS date_id FROM trip_records
+"""
+
+GOLD_CALENDAR_PARTS = (
+    WITH_CLEAN
+    + """
+SELECT DISTINCT CAST(pickup_datetime AS DATE) AS d, CAST(year(pickup_datetime) AS INTEGER) AS year,
+       CAST(month(pickup_datetime) AS INTEGER) AS month, CAST(day(pickup_datetime) AS INTEGER) AS day,
+       CAST(dayofweek(pickup_datetime) + 1 AS INTEGER) AS week
+FROM gold
+"""
+)
+
+PAYMENT_CODE_LABELS = """
+SELECT DISTINCT payment_type,
+       CASE payment_type WHEN 1 THEN 'Cash' WHEN 2 THEN 'Credit Card' WHEN 3 THEN 'Dispute'
+            WHEN 4 THEN 'No Charges' ELSE 'Other' END AS label
+FROM trip_records
+"""
+
+SURROGATE_KEY_COUNTS = WITH_CLEAN + " SELECT count(*) AS rows, count(*) AS distinct_ids FROM gold"
+
+FORMATTED_REVENUE_BY_PAYMENT_CODE = (
+    WITH_CLEAN + f" SELECT payment_type, {_money(_REV)} AS revenue FROM gold GROUP BY payment_type"
+)
+
+MINUTES_TEXT_BY_HOUR = (
+    WITH_CLEAN
+    + f"""
+SELECT pickup_hour, CAST({_half_up_mean("sum(trip_duration)", "count(trip_duration)")} AS VARCHAR) || ' MINS'
+  AS avg_duration
+FROM gold GROUP BY pickup_hour
+"""
+)
+
+USED_LOOKUP_ZONES = (
+    WITH_CLEAN
+    + """
+SELECT * FROM taxi_zones
+WHERE LocationID IN (SELECT pickup_location_id FROM gold UNION SELECT dropoff_location_id FROM gold)
+"""
+)
+
+GOLD_WITH_ZONE_ROLES = (
+    WITH_CLEAN
+    + """
+SELECT g.*, pz.Borough AS pickup_borough, pz.Zone AS pickup_zone, dz.Borough AS dropoff_borough,
+       dz.Zone AS dropoff_zone
+FROM gold g
+LEFT JOIN taxi_zones pz ON g.pickup_location_id = pz.LocationID
+LEFT JOIN taxi_zones dz ON g.dropoff_location_id = dz.LocationID
+"""
+)
+
+DISTINCT_CODE_COMBINATIONS = "SELECT DISTINCT VendorID, payment_type, RatecodeID FROM trip_records"
+
+GOLD_ROWS = WITH_CLEAN + " SELECT * FROM gold"
+
+TOP_PICKUP_ZONE_IDS = (
+    WITH_CLEAN
+    + """
+SELECT pickup_location_id, count(*) AS trips FROM gold GROUP BY 1
+ORDER BY trips DESC, pickup_location_id ASC NULLS LAST LIMIT 5
+"""
+)
+
+BOROUGH_TRIPS_AND_REVENUE = (
+    WITH_CLEAN
+    + f"""
+SELECT pickup_borough, count(*) AS trips, CAST({_REV} AS DECIMAL(18,2)) AS revenue FROM wide GROUP BY 1
+"""
+)
+
+VENDOR_DIMENSION = DIM_VENDOR
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "raw_anomaly_rows": RAW_ANOMALY_ROWS,
@@ -833,3 +987,47 @@ STREAMING_REFERENCE_SQL = {
     "stream_hourly_zone_demand": STREAM_HOURLY_ZONE_DEMAND,
     "stream_delivery_monitor": STREAM_DELIVERY_MONITOR,
 }
+
+# Reference SQL for the per-operator jobs and for names that run the same job as
+# another query.
+OPERATOR_REFERENCE_SQL = {
+    "csv_scan": ZONE_ROWS,
+    "compact_output": ZONE_ROWS,
+    "external_csv_table": ZONE_ROWS,
+    "replace_table": ZONE_ROWS,
+    "parquet_sink": GOLD_ROWS,
+    "external_parquet_table": GOLD_ROWS,
+    "sort_rows": GOLD_ROWS,
+    "csv_sink": VENDOR_DIMENSION,
+    "temp_view_sql": BOROUGH_TRIPS_AND_REVENUE,
+    "drop_index_column": BRONZE_INGEST,
+    "project_columns": PROJECTED_TRIP_COLUMNS,
+    "rename_columns": RENAMED_TRIP_COLUMNS,
+    "filter_positive": POSITIVE_TRIPS,
+    "drop_incomplete": COMPLETE_TRIPS,
+    "check_not_null": NOT_NULL_VIOLATIONS,
+    "check_non_negative": NEGATIVE_VIOLATIONS,
+    "check_positive": PASSENGER_VIOLATIONS,
+    "time_parts": PICKUP_TIME_PARTS,
+    "decode_flag": DECODED_FLAGS,
+    "duration_minutes": LINE_DURATIONS,
+    "date_key": PICKUP_DATE_KEYS,
+    "calendar_parts": GOLD_CALENDAR_PARTS,
+    "decode_labels": PAYMENT_CODE_LABELS,
+    "surrogate_key": SURROGATE_KEY_COUNTS,
+    "format_amount": FORMATTED_REVENUE_BY_PAYMENT_CODE,
+    "unit_suffix": MINUTES_TEXT_BY_HOUR,
+    "lookup_join": USED_LOOKUP_ZONES,
+    "role_playing_join": GOLD_WITH_ZONE_ROLES,
+    "union_keys": LOCATION_IDS_USED,
+    "distinct_values": DISTINCT_CODE_COMBINATIONS,
+    "count_where": NONPOSITIVE_DISTANCE_COUNT,
+    "top_k": TOP_PICKUP_ZONE_IDS,
+    "filter_anomalies": RAW_ANOMALY_ROWS,
+    "trips_by_hour": TRIPS_BY_HOUR_RAW,
+    "bronze_layer": BRONZE_INGEST,
+    "silver_layer": SILVER_CLEAN,
+    "quality_gate": SILVER_QUALITY_GATE,
+    "gold_layer": GOLD_ENRICH,
+    "row_count_audit": STAGE_ROW_COUNTS,
+}
