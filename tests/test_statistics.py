@@ -121,3 +121,22 @@ def test_forecast_backtest_scores_every_held_out_hour(spark, sf001):
     ).first()[0]
     held_out = gold.filter((epoch >= origin - 14 * 24 * 3600) & (epoch < origin)).count()
     assert row["actual_trips"] == held_out
+
+
+def test_duration_model_beats_constant_baseline(spark, sf001):
+    row = models.trip_duration_model(gold_rows(spark, sf001)).first()
+    assert row["train_rows"] > 0 and row["test_rows"] > 0
+    assert row["median_abs_error"] < row["baseline_median_abs_error"]
+
+
+def test_zone_flow_rank_on_trips_matches_brute_force(spark, sf0001):
+    gold = gold_rows(spark, sf0001)
+    edges = [
+        (r["pickup_location_id"], r["dropoff_location_id"])
+        for r in gold.select("pickup_location_id", "dropoff_location_id").collect()
+    ]
+    got = {r["location_id"]: r["score"] for r in graph.zone_flow_rank(gold).collect()}
+    want = _brute_force_rank(edges)
+    assert set(got) == set(want)
+    for z, s in want.items():
+        assert abs(got[z] - s) <= 1e-6 * s
