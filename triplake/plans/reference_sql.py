@@ -912,6 +912,22 @@ SELECT pickup_borough, count(*) AS trips, CAST({_REV} AS DECIMAL(18,2)) AS reven
 
 VENDOR_DIMENSION = DIM_VENDOR
 
+
+TRUNCATED_CODES = """
+SELECT passenger_count, TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count_int,
+       RatecodeID, TRY_CAST(trunc(RatecodeID) AS INTEGER) AS ratecode_int
+FROM trip_records
+"""
+
+ROUNDED_FARE_PER_DISTANCE = (
+    WITH_CLEAN
+    + f"""
+SELECT fare_amount, trip_distance,
+       CASE WHEN trip_distance <> 0 THEN {_round2("fare_amount / trip_distance")} END AS fare_per_distance
+FROM gold
+"""
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "raw_anomaly_rows": RAW_ANOMALY_ROWS,
@@ -1017,6 +1033,8 @@ OPERATOR_REFERENCE_SQL = {
     "surrogate_key": SURROGATE_KEY_COUNTS,
     "format_amount": FORMATTED_REVENUE_BY_PAYMENT_CODE,
     "unit_suffix": MINUTES_TEXT_BY_HOUR,
+    "cast_numeric": TRUNCATED_CODES,
+    "rounded_ratio": ROUNDED_FARE_PER_DISTANCE,
     "lookup_join": USED_LOOKUP_ZONES,
     "role_playing_join": GOLD_WITH_ZONE_ROLES,
     "union_keys": LOCATION_IDS_USED,
