@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm import contamination, exact_copies, language, near_copies, packing, quality, token_counts
+from triplake.llm import (
+    chat,
+    contamination,
+    exact_copies,
+    language,
+    near_copies,
+    packing,
+    personal_data,
+    quality,
+    token_counts,
+    warc,
+)
 
 SEQUENCE = 2048
 
@@ -71,3 +82,35 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces, packed into sequences of at most 2048 tokens."""
     return packing.pack_documents(table(spark, data_dir, "documents"), word_tokenizer(), SEQUENCE)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record after a round trip through web archives."""
+    pages = table(spark, data_dir, "pages")
+    found = warc.read_archives(warc.write_archives(pages), payloads=False)
+    kind = dict(pages.dtypes)["page_id"]
+    return found.select(
+        F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind)
+    )
+
+
+def repaired_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's turns with repaired roles, rendered for training."""
+    return chat.format_chats(table(spark, data_dir, "conversations"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the exact findings, and all spans."""
+    docs = table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_field(docs))
+    exact = F.filter("spans", lambda span: span["exact"])
+
+    def count(kind: str):
+        return F.size(F.filter(exact, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *map(count, personal_data.KINDS), F.sha2(listed(exact).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
