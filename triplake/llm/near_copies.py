@@ -99,7 +99,8 @@ def _summaries(texts: DataFrame, size: int, num: int, den: int) -> DataFrame:
                 order = np.sort((s >> np.uint64(3)) | (levels.value[_bucket(s)].astype(np.uint64) << np.uint64(61)))
                 prefix = order[: n - -(-num * n // den) + 1] & ~np.uint64(1)
                 prefix[: n - needed_overlap(n, n, num, den) + 1] |= np.uint64(1)
-                bits = np.bincount((s & np.uint64(MAP_BITS - 1)).astype(np.int64), minlength=MAP_BITS) & 1
+                width = max(MAP_BITS, 1 << (n - 1).bit_length())
+                bits = np.bincount((s & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
                 print_ = np.array([np.bitwise_xor.reduce(mix(s)), np.add.reduce(mix(s + np.uint64(n)))])
                 rows.append((n, print_.tobytes(), np.packbits(bits.astype(np.uint8)).tobytes(), prefix.view(np.int64)))
             n, prints, maps, prefixes = zip(*rows) if rows else ((),) * 4
@@ -148,31 +149,43 @@ def _by_lead(rows: DataFrame) -> DataFrame:
     return rows.repartition("lead", "part").sortWithinPartitions("lead", "part")
 
 
+def _may_link(n: np.ndarray, bitmaps: list[bytes], num: int, den: int) -> np.ndarray:
+    """Which sets may be similar to another one. Bits that differ in two parity bitmaps are at most the
+    elements that differ; a bitmap is folded once to compare it with those of half its width."""
+    widths = np.array([len(b) for b in bitmaps])
+    keep = np.zeros(len(n), bool)
+    for width in np.unique(widths):
+        own, wider = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
+        rows = np.concatenate([own, wider])
+        maps = np.frombuffer(b"".join(bitmaps[i] for i in own), np.uint64).reshape(len(own), -1)
+        if len(wider):
+            halves = np.frombuffer(b"".join(bitmaps[i] for i in wider), np.uint64).reshape(len(wider), 2, -1)
+            maps = np.concatenate([maps, halves[:, 0] ^ halves[:, 1]])
+        for i in range(min(len(own), len(rows) - 1)):
+            others = rows[i + 1 :]
+            if keep[rows[i]] and keep[others].all():
+                continue
+            a, b = n[rows[i]], n[others]
+            fits = np.flatnonzero((np.minimum(a, b) * den >= np.maximum(a, b) * num))
+            apart = np.bitwise_count(maps[i + 1 + fits] ^ maps[i]).sum(1, dtype=np.int64)
+            near = fits[a + b[fits] - 2 * needed_overlap(a, b[fits], num, den) >= apart]
+            if len(near):
+                keep[rows[i]] = keep[others[near]] = True
+    return keep
+
+
 def _likely(rows: DataFrame, num: int, den: int) -> DataFrame:
     """Of ``lead``, ``part``, ``parts``, ``id``, ``n``, ``bitmap``, the rows whose set may be similar to another
     one of the lead by size and bitmap; leads in several parts keep all."""
 
     def run(batches):
         for group in _runs(batches, 2):
-            group = group.combine_chunks()
-            n = group["n"].to_numpy()
-            if len(n) < 2:
+            if group.num_rows < 2:
                 continue
-            keep = np.ones(len(n), bool)
+            group = group.combine_chunks()
             if group["parts"][0].as_py() == 1:
-                maps = np.frombuffer(b"".join(group["bitmap"].to_pylist()), np.uint64).reshape(len(n), -1)
-                keep[:] = False
-                for i in range(len(n) - 1):
-                    if keep[i] and keep[i + 1 :].all():
-                        continue
-                    other = n[i + 1 :]
-                    apart = np.bitwise_count(maps[i + 1 :] ^ maps[i]).sum(1, dtype=np.int64)
-                    near = (n[i] + other - 2 * needed_overlap(n[i], other, num, den) >= apart) & (np.minimum(n[i], other) * den >= np.maximum(n[i], other) * num)
-                    if near.any():
-                        keep[i] = True
-                        keep[i + 1 :] |= near
-            if keep.any():
-                yield from group.filter(pa.array(keep)).select(["lead", "part", "parts", "id"]).to_batches()
+                group = group.filter(pa.array(_may_link(group["n"].to_numpy(), group["bitmap"].to_pylist(), num, den)))
+            yield from group.select(["lead", "part", "parts", "id"]).to_batches()
 
     kind = dict(rows.dtypes)["id"]
     return _by_lead(rows).mapInArrow(run, f"lead {kind}, part int, parts int, id {kind}")
@@ -260,7 +273,7 @@ def _fetch(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
     wanted = texts.join(broadcast_if_small(ids), "id", "left_semi")
-    return wanted.mapInArrow(run, f"id {dict(texts.dtypes)['id']}, shingles binary").dropDuplicates(["id"])
+    return wanted.mapInArrow(run, f"id {dict(texts.dtypes)['id']}, shingles binary")
 
 
 def _edges(texts: DataFrame, sets: DataFrame, size: int, num: int, den: int) -> DataFrame:
