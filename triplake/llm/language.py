@@ -112,11 +112,11 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, languages: l
 
 def fit_language(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", limit: int = 2_000) -> LanguageModel:
     """Learn from about ``limit`` documents, evenly by language; rows with a null language or text
-    are left out. Raises ValueError when none is left."""
+    are left out. When none is left, every text is ``und``."""
     rows = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no document with a language to learn from")
+        return LanguageModel([UNKNOWN], np.zeros((1, 1 << BUCKET_BITS)), np.zeros(1), reject_below=2.0)
     shares = F.create_map(*(F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, limit / len(sizes) / n))))
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
     chosen = stored(rows.filter(place <= shares[F.col("lang")]), "sample")
@@ -133,6 +133,7 @@ def fit_language(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", la
                 yield pa.RecordBatch.from_arrays([*part, *(pa.array(x, pa.binary()) for x in zip(*bags))], ["id", "lang", "buckets", "weights"])
 
     schema = f"id {dict(rows.dtypes)['id']}, lang string, buckets binary, weights binary"
+    # Of a language with very few documents the hash may pick none; it then stays unknown.
     found = sorted(chosen.mapInArrow(run, schema).collect(), key=lambda r: (r.id is None, r.id, r.lang))
     languages = sorted({r.lang for r in found})
     bags = [(np.frombuffer(r.buckets, np.uint16).astype(np.int64), np.frombuffer(r.weights, np.float32).astype(np.float64)) for r in found]

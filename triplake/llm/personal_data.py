@@ -136,10 +136,21 @@ class SkipChainField:
         return np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))
 
 
+def _shared_labels(m: Mentions) -> Mentions:
+    """The patterns' labels, also for mentions that repeat a labelled one in a form no pattern has."""
+    labels = m.labels.copy()
+    for order in (range(len(labels)), reversed(range(len(labels)))):
+        for i in order:
+            j = m.earlier[i]
+            if j >= 0 and (labels[i] == 0) != (labels[j] == 0):
+                labels[i] = labels[j] = max(labels[i], labels[j])
+    return Mentions(m.spans, m.shapes, labels, m.earlier)
+
+
 def train_field(sample: list[Mentions], steps: int = 300) -> SkipChainField:
     """Piecewise training: a softmax regression for shapes, smoothed log ratios for the two links."""
     k = len(KINDS) + 1
-    filled = [m for m in sample if len(m.labels)]
+    filled = [_shared_labels(m) for m in sample if len(m.labels)]
     if not filled:
         return SkipChainField(np.zeros((17, k)), np.zeros((k, k)), np.zeros((k, k)))
     x, y = np.concatenate([m.shapes for m in filled]), np.concatenate([m.labels for m in filled])

@@ -100,7 +100,6 @@ class Discriminant:
     means: np.ndarray
     factors: np.ndarray
     constants: np.ndarray
-    scale: float = 1.0
 
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, own: float = 0.8, ridge: float = 0.02) -> "Discriminant":
@@ -148,13 +147,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     """Fit on at most ``limit`` labelled documents (labels 0 and 1; others and nulls are left out).
 
     The sample does not depend on the documents' order; only its statistics reach the driver.
-    Raises ValueError when no labelled document is found."""
+    Without labelled documents every score is 0.5."""
     chosen = labels.filter(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("quality"))
     chosen = F.broadcast(stored(sampled(chosen, "id", limit), "labelled"))
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(chosen, "id").select("id", "quality", "text")
     found = _measured(rows).orderBy("id").collect()
     if not found:
-        raise ValueError("no labelled document to learn from")
+        size = len(STATISTICS)
+        return Discriminant(np.zeros((2, size)), np.zeros((2, size, size)), np.zeros(2))
     return Discriminant.fit(np.array([r.x for r in found]), np.array([r.quality for r in found]))
 
 
