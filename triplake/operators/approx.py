@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rank error 1 / QUANTILE_ACCURACY; 0.01% keeps well inside a 1% bound.
-QUANTILE_ACCURACY = 10_000
+# Rank error 1 / QUANTILE_ACCURACY: 0.1% keeps well inside a 1% bound, with small summaries to merge.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_quantiles(

@@ -40,7 +40,7 @@ def zone_flow_rank(
     shrinks by the factor ``d`` per step), which gives well under 1e-6 relative
     accuracy.
     """
-    edges = trip_edges(gold)
+    edges = cut_lineage(trip_edges(gold))  # read three times below
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
     transitions = cut_lineage(
         edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
@@ -67,8 +67,8 @@ def zone_flow_rank(
             )
             previous = scores
             if change is not None and change < tolerance:
-                break
-    return scores
+                return scores
+    raise RuntimeError(f"scores did not converge in {max_iterations} steps; allow more for damping {damping}")
 
 
 def _step(scores: DataFrame, nodes: DataFrame, transitions: DataFrame, has_out: DataFrame, n: int, damping: float) -> DataFrame:

@@ -108,28 +108,57 @@ def fare_amount_model(gold: DataFrame) -> DataFrame:
 def trip_duration_model(gold: DataFrame) -> DataFrame:
     """Held-out accuracy of a duration model from distance, zones and time of day."""
     with_weekday = gold.withColumn("weekday", F.dayofweek("pickup_datetime"))
-    return holdout_regression(with_weekday, DURATION_FEATURES, "trip_duration")
+    return holdout_regression(with_weekday, DURATION_FEATURES, "trip_duration", *split_months(gold))
+
+
+def split_months(gold: DataFrame, busy: float = 0.1) -> tuple[tuple[str, str], tuple[str, str]]:
+    """First and last month for training and for testing: the last quarter of the months that
+    have at least ``busy`` times the median month's trips, which leaves stray clock values out."""
+    counts = gold.groupBy(F.date_format("pickup_datetime", "yyyy-MM").alias("month")).count().collect()
+    sizes = sorted(r["count"] for r in counts)
+    months = sorted(r.month for r in counts if r["count"] >= busy * sizes[len(sizes) // 2])
+    if not months:
+        return TRAIN_MONTHS, TEST_MONTHS
+    cut = min(max(1, len(months) * 3 // 4), len(months) - 1) if len(months) > 1 else 1
+    return (months[0], months[cut - 1]), (months[min(cut, len(months) - 1)], months[-1])
+
+
+def wall_clock_hours(ts: str) -> F.Column:
+    """Whole hours of a wall-clock timestamp since 1970-01-01, whatever the session's time zone."""
+    return F.datediff(F.col(ts), F.lit("1970-01-01").cast("date")) * 24 + F.hour(ts)
+
+
+def _at_hour(hours: F.Column) -> F.Column:
+    """The wall-clock timestamp of :func:`wall_clock_hours`."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hours.cast("int"))
+
+
+def forecast_origin(gold: DataFrame, busy: float = 0.1) -> int:
+    """The midnight after the last day with at least ``busy`` times the median day's trips, in
+    hours since 1970-01-01. Stray dates hold a few trips each and do not move it."""
+    days = gold.groupBy(F.to_date("pickup_datetime").alias("day")).count().filter("day IS NOT NULL")
+    least = days.agg(F.percentile_approx("count", 0.5).alias("n")).first().n
+    if least is None:
+        return 0
+    last = days.filter(F.col("count") >= busy * least).agg(F.datediff(F.max("day"), F.lit("1970-01-01").cast("date")).alias("d"))
+    return (last.first().d + 1) * 24
 
 
 def zone_hour_demand_forecast(
-    gold: DataFrame, history_weeks: int = 8, horizon_days: int = 14, origin_quantile: float = 0.999
+    gold: DataFrame, history_weeks: int = 8, horizon_days: int = 14, origin: int | None = None
 ) -> DataFrame:
     """Forecast pickups per zone and clock hour for the ``horizon_days`` after the
     forecast origin, as the mean count of the same weekday and hour over the last
     ``history_weeks`` weeks (weeks without trips count as zero).
 
-    The origin is the hour after a high quantile of pickup times, so stray clock
-    values far in the future do not move it. Each (zone, weekday, hour) mean is
-    expanded to its future hours with ``explode``; there is no cross join.
+    ``origin`` is in hours since 1970-01-01 (default: :func:`forecast_origin`). Each
+    (zone, weekday, hour) mean is expanded to its future hours with ``explode``;
+    there is no cross join.
     """
-    epoch = F.unix_timestamp("pickup_datetime")
-    origin_s = gold.agg(
-        ((F.floor(F.percentile_approx(epoch, origin_quantile, QUANTILE_ACCURACY) / 3600) + 1) * 3600).cast("long")
-    ).scalar()
-    window_s = history_weeks * 7 * 24 * 3600
-    history = gold.filter((epoch >= origin_s - F.lit(window_s)) & (epoch < origin_s))
-    # Hours since the origin's week-aligned slot: slot = (hours since origin) mod 168.
-    slot = F.pmod(F.floor((epoch - origin_s) / 3600), F.lit(168)).cast("int")
+    origin = forecast_origin(gold) if origin is None else origin
+    hour = wall_clock_hours("pickup_datetime")
+    history = gold.filter((hour >= origin - history_weeks * 168) & (hour < origin))
+    slot = F.pmod(hour - origin, F.lit(168)).cast("int")
     profile = history.groupBy("pickup_location_id", slot.alias("slot")).agg(
         (F.count(F.lit(1)) / F.lit(history_weeks)).alias("expected_trips")
     )
@@ -138,12 +167,12 @@ def zone_hour_demand_forecast(
     future = profile.select(
         "pickup_location_id", "expected_trips", F.explode(offsets).alias("k"), "slot"
     ).withColumn("h", F.col("k") + F.col("slot"))
-    future = future.filter(F.col("h") < horizon_days * 24)
+    future = future.filter(F.col("h") < horizon_days * 24).withColumn("forecast_hour", _at_hour(F.col("h") + origin))
     return future.select(
         "pickup_location_id",
-        F.timestamp_seconds(origin_s + F.col("h") * 3600).cast("timestamp_ntz").alias("forecast_hour"),
-        F.dayofweek(F.timestamp_seconds(origin_s + F.col("h") * 3600).cast("timestamp_ntz")).alias("weekday"),
-        F.hour(F.timestamp_seconds(origin_s + F.col("h") * 3600).cast("timestamp_ntz")).alias("hour"),
+        "forecast_hour",
+        F.dayofweek("forecast_hour").alias("weekday"),
+        F.hour("forecast_hour").alias("hour"),
         F.col("expected_trips").cast("double"),
     )
 
@@ -194,32 +223,20 @@ def forecast_backtest(gold: DataFrame, history_weeks: int = 8, horizon_days: int
     squared error of both forecasts. The forecast is a mean, so it is judged mainly
     by the squared error; on sparse zone-hours the absolute error favours zeros.
     """
-    epoch = F.unix_timestamp("pickup_datetime")
-    origin_s = gold.agg(
-        ((F.floor(F.percentile_approx(epoch, 0.999, QUANTILE_ACCURACY) / 3600) + 1) * 3600).cast("long")
-    ).scalar()
-    cut = origin_s - F.lit(horizon_days * 24 * 3600)
-    history = gold.filter(epoch < cut)
-    forecast = zone_hour_demand_forecast(
-        history.filter(epoch >= cut - F.lit(history_weeks * 7 * 24 * 3600)),
-        history_weeks=history_weeks,
-        horizon_days=horizon_days,
-        origin_quantile=1.0,
-    )
-    hour_of = (F.floor(epoch / 3600) * 3600).cast("long")
-    actual = (
-        gold.filter((epoch >= cut) & (epoch < origin_s))
-        .groupBy("pickup_location_id", hour_of.alias("h"))
-        .agg(F.count(F.lit(1)).cast("double").alias("actual"))
-    )
-    week_before = (
-        gold.filter((epoch >= cut - F.lit(7 * 24 * 3600)) & (epoch < origin_s - F.lit(7 * 24 * 3600)))
-        .groupBy("pickup_location_id", (hour_of + F.lit(7 * 24 * 3600)).alias("h"))
-        .agg(F.count(F.lit(1)).cast("double").alias("naive"))
-    )
+    origin = forecast_origin(gold)
+    cut = origin - horizon_days * 24
+    hour = wall_clock_hours("pickup_datetime")
+    forecast = zone_hour_demand_forecast(gold, history_weeks, horizon_days, cut)
+
+    def trips(first: int, last: int, shift: int, name: str) -> DataFrame:
+        kept = gold.filter((hour >= first) & (hour < last))
+        return kept.groupBy("pickup_location_id", (hour + shift).alias("h")).agg(F.count(F.lit(1)).cast("double").alias(name))
+
+    actual = trips(cut, origin, 0, "actual")
+    week_before = trips(cut - 168, origin - 168, 168, "naive")
     predicted = forecast.select(
-        "pickup_location_id", F.unix_timestamp("forecast_hour").alias("h"), F.col("expected_trips").alias("predicted")
-    ).filter((F.col("h") >= cut) & (F.col("h") < origin_s))
+        "pickup_location_id", wall_clock_hours("forecast_hour").alias("h"), F.col("expected_trips").alias("predicted")
+    )
     scored = (
         predicted.join(actual, ["pickup_location_id", "h"], "full")
         .join(week_before, ["pickup_location_id", "h"], "full")

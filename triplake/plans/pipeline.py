@@ -104,7 +104,7 @@ def _write_observed(df: DataFrame, name: str, write) -> int:
 def bronze_layer(spark: SparkSession, raw: DataFrame, lake: Lake, counts: StageCounts | None = None) -> DataFrame:
     """Store raw lines as bronze (every column but the exporter index, values
     unchanged, nothing dropped) and return the stored layer."""
-    bronze = storage.spread_small_input(drop_index_column(raw).select(*BRONZE_COLUMNS))
+    bronze = drop_index_column(raw).select(*BRONZE_COLUMNS)
     rows = _write_observed(bronze, "bronze", lambda d: storage.parquet_sink(d, lake.bronze))
     if counts is not None:
         counts.record("raw", rows)

@@ -29,18 +29,6 @@ def compact_output(df: DataFrame, num_files: int | None) -> DataFrame:
     return df.coalesce(num_files) if num_files else df
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over all cores when it arrives in fewer partitions than the
-    cluster has task slots (for example one large file with a single row group), so
-    the layer written from it, and every layer read back from that, is processed in
-    parallel. Inputs already split at least that finely are returned unchanged, so
-    at cluster scale this adds no shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None, num_files: int | None = None) -> None:
     """Replace the Parquet dataset at ``path``."""
     writer = compact_output(df, num_files).write.mode("overwrite")

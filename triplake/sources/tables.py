@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triplake.schemas import RAW_TRIP_SCHEMA, TRIP_FILES_SCHEMA, ZONES_SCHEMA
 
@@ -27,25 +30,36 @@ def read_taxi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ZONES_SCHEMA).parquet(table_path(data_dir, "taxi_zones"))
 
 
-def read_trip_csv(spark: SparkSession, path: str, file_id: int | None = None) -> DataFrame:
+def read_trip_csv(spark: SparkSession, path: str, file_id: int | Column | None = None) -> DataFrame:
     """Raw trip lines from landed headed CSV files, typed by the declared raw schema.
 
-    Columns are bound by header name, not position, so files with and without the
-    exporter's blank index column (read as ``_c0``) load alike; a raw column missing
-    from a file is NULL. Text is cast with ``try_cast`` (unparsable values become
-    NULL instead of failing the job). ``file_id`` fills the delivery column when the
-    files do not carry one.
+    Columns are bound by each file's own header, so files with and without the exporter's
+    blank index column (read as ``_c0``), or with another order of columns, load alike in one
+    call; a raw column missing from a file is NULL. A first pass takes the header lines, and the
+    files of each distinct header are read together. Unparsable values become NULL. Unquoted
+    nothing is NULL and quoted nothing is empty text. ``file_id`` fills the delivery column when
+    the files do not carry one; as a column it may refer to ``_metadata.file_path``.
     """
-    from pyspark.sql import functions as F
-
-    text = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    present = set(text.columns)
-    cols = []
-    for field in RAW_TRIP_SCHEMA.fields:
-        if field.name in present:
-            cols.append(F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name))
-        elif field.name == "file_id" and file_id is not None:
-            cols.append(F.lit(file_id).cast("long").alias("file_id"))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return text.select(*cols)
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    named = F.col("value").contains("tpep_pickup_datetime") & F.col("value").contains("tpep_dropoff_datetime")
+    groups: dict[str, list[str]] = {}
+    for row in lines.filter(named).distinct().orderBy("file").collect():
+        groups.setdefault(row.value, []).append(row.file)
+    reader = (
+        spark.read.option("header", "true").option("inferSchema", "false").option("multiLine", "true")
+        .option("quote", '"').option("escape", '"').option("nullValue", "\x00").option("emptyValue", "")
+    )
+    parts = []
+    for files in groups.values():
+        text = reader.csv(files)
+        present = set(text.columns)
+        columns = []
+        for field in RAW_TRIP_SCHEMA.fields:
+            value = F.lit(None)
+            if field.name in present:
+                value = F.col(f"`{field.name}`").try_cast(field.dataType)
+            elif field.name == "file_id" and file_id is not None:
+                value = file_id if isinstance(file_id, Column) else F.lit(file_id)
+            columns.append(value.cast(field.dataType).alias(field.name))
+        parts.append(text.select(*columns))
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], RAW_TRIP_SCHEMA)

@@ -40,6 +40,7 @@ def delivery_stream(spark: SparkSession, landing_dir: str, deliveries_per_batch:
         spark.readStream.schema(RAW_TRIP_SCHEMA)
         .option("maxFilesPerTrigger", deliveries_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", "36500d")  # a copied file keeps its old time and still counts
         .parquet(landing_dir)
         .select(*[f.name for f in RAW_TRIP_SCHEMA.fields])
     )

@@ -34,19 +34,15 @@ DIMENSION_KEYS = {
     "dim_ratecode": "ratecode_id",
 }
 
-# trip_id = batch id in the high bits, Spark's per-batch unique id in the low bits.
-# monotonically_increasing_id stays below 2**43 while a batch has fewer than 1024
-# partitions, which leaves 2**20 batches.
-BATCH_ID_SHIFT = 43
-
-
 def _existing(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame | None:
     """Rows of table ``name`` written by batches before ``batch_id``, or None."""
     path = f"{root}/{name}"
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:  # the path does not exist until a batch writes it
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":  # until a batch writes it
+            return None
+        raise
     return df.filter(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
 
 
@@ -82,9 +78,12 @@ def update_star(
             members.write.mode("overwrite").parquet(batch_path(f"{star_dir}/{name}", batch_id))
 
         def append_facts() -> None:
-            fact = dimensional.fact_trips(gold).withColumn(
-                "trip_id", F.shiftleft(F.lit(batch_id).cast("long"), BATCH_ID_SHIFT) + F.col("trip_id")
-            )
+            # Ids continue after the highest one of earlier batches, so they are unique
+            # whatever the number of partitions; a replayed batch gets its range again.
+            earlier = _existing(spark, star_dir, "facts_trip", batch_id)
+            highest = earlier.agg(F.max("trip_id")).first()[0] if earlier is not None else None
+            first = 0 if highest is None else highest + 1
+            fact = dimensional.fact_trips(gold).withColumn("trip_id", F.col("trip_id") + F.lit(first).cast("long"))
             fact.write.mode("overwrite").parquet(batch_path(f"{star_dir}/facts_trip", batch_id))
 
         # The five upserts and the fact append are independent jobs over the cached
