@@ -103,10 +103,8 @@ def payment_mix_by_borough(wide: DataFrame) -> DataFrame:
 
 def passenger_count_distribution(gold: DataFrame) -> DataFrame:
     """Trips per integer passenger count and their share of all gold rows."""
-    total = gold.agg(_trips()).scalar()
-    return gold.groupBy("passenger_count").agg(_trips().alias("trips")).withColumn(
-        "share", F.col("trips") / total
-    )
+    counts = gold.groupBy("passenger_count").agg(_trips().alias("trips"))
+    return counts.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy()))
 
 
 def zone_pair_flows(gold: DataFrame) -> DataFrame:
@@ -152,10 +150,9 @@ def weekday_hour_demand(gold: DataFrame) -> DataFrame:
 
 def borough_revenue_share(wide: DataFrame) -> DataFrame:
     """Revenue per pickup borough (NULL borough included) and its share of all revenue."""
-    total = wide.agg(money_sum("total_amount")).scalar()
-    return wide.groupBy("pickup_borough").agg(_revenue().alias("revenue")).withColumn(
-        "share", F.col("revenue").cast("double") / total.cast("double")
-    )
+    revenue = wide.groupBy("pickup_borough").agg(_revenue().alias("revenue"))
+    total = F.sum("revenue").over(Window.partitionBy())
+    return revenue.withColumn("share", F.col("revenue").cast("double") / total.cast("double"))
 
 
 def monthly_zone_rank(gold: DataFrame, top: int = 10) -> DataFrame:
@@ -285,3 +282,54 @@ def tip_rate_by_payment(raw: DataFrame, zones: DataFrame) -> DataFrame:
     return out.withColumn(
         "tip_rate", F.when(F.col("fares") != 0, F.col("tips").cast("double") / F.col("fares").cast("double"))
     )
+
+
+def revenue_completeness(gold: DataFrame) -> DataFrame:
+    """Per pickup month and landing month of gold rows with ``landed_at``: trips, revenue, the pickup
+    month's revenue known by then and its share of all that ever landed (NULL when that is zero)."""
+    pairs = gold.groupBy(
+        F.date_format("pickup_datetime", "yyyy-MM").alias("pickup_month"), F.date_format("landed_at", "yyyy-MM").alias("landed_month")
+    ).agg(_trips().alias("trips"), _revenue().alias("revenue"))
+    month = Window.partitionBy("pickup_month")
+    known = F.sum("revenue").over(month.orderBy("landed_month")).cast("double")
+    total = F.sum("revenue").over(month).cast("double")
+    return pairs.withColumns({"known_revenue": known, "known_share": F.when(total != 0, known / total)}).withColumn(
+        "revenue", F.col("revenue").cast("double")
+    )
+
+
+def peak_active_trips(silver: DataFrame) -> DataFrame:
+    """Per date, the most trips under way at one instant and the first instant with that number.
+
+    Starts and ends are counted per instant, then summed up in two levels: within each minute, and
+    over the minutes of a date on top of the trips carried over from earlier dates. So no task holds a
+    whole date's trips. Dates that trips only pass through have their peak at midnight."""
+    trips = silver.filter(F.col("dropoff_datetime") > F.col("pickup_datetime"))
+    changes = F.explode(F.array(F.struct(F.col("pickup_datetime").alias("at"), F.lit(1).alias("change")), F.struct(F.col("dropoff_datetime").alias("at"), F.lit(-1).alias("change"))))
+    instants = trips.select(changes.alias("e")).groupBy("e.at").agg(F.sum("e.change").alias("change"))
+    running = instants.withColumns({"date": F.to_date("at"), "minute": F.hour("at") * 60 + F.minute("at")})
+    running = running.withColumn("active", F.sum("change").over(Window.partitionBy("date", "minute").orderBy("at")))
+    # The least (-active, at) is the highest count and, among equals, the earliest instant.
+    minutes = running.groupBy("date", "minute").agg(F.sum("change").alias("change"), F.min(F.struct((-F.col("active")).alias("low"), "at")).alias("peak"))
+    before = Window.partitionBy("date").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce(F.sum("change").over(before), F.lit(0))
+    dates = minutes.withColumn("low", F.col("peak.low") - earlier).groupBy("date").agg(
+        F.sum("change").alias("change"), F.min(F.struct("low", "peak.at")).alias("peak")
+    )
+    order = Window.partitionBy().orderBy("date")  # one row for each date
+    dates = dates.withColumns({"after": F.sum("change").over(order), "next": F.lead("date").over(order)})
+    carried = F.col("after") - F.col("change")
+    midnight = F.col("date").cast("timestamp_ntz")
+    # Trips carried into the date count at midnight, unless some change at midnight itself.
+    own = dates.select(
+        "date", (carried - F.col("peak.low")).alias("later"), F.col("peak.at").alias("at"), carried.alias("carried"), midnight.alias("midnight")
+    )
+    first = instants.filter(F.col("at") == F.to_date("at").cast("timestamp_ntz")).select(F.to_date("at").alias("date"), F.col("change").alias("at_midnight"))
+    own = own.join(first, "date", "left").withColumn("start", F.col("carried") + F.coalesce("at_midnight", F.lit(0)))
+    from_start = F.col("start") >= F.col("later")
+    own = own.select("date", F.greatest("start", "later").alias("peak_trips"), F.when(from_start, F.col("midnight")).otherwise(F.col("at")).alias("peak_at"))
+    passed = dates.filter((F.col("after") > 0) & (F.datediff("next", "date") > 1)).select(
+        F.explode(F.sequence(F.date_add("date", 1), F.date_sub("next", 1))).alias("date"), F.col("after").alias("peak_trips")
+    )
+    passed = passed.withColumn("peak_at", F.col("date").cast("timestamp_ntz"))
+    return own.unionByName(passed).filter("peak_trips > 0").select(F.col("date").alias("active_date"), F.col("peak_trips").cast("long"), "peak_at")

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.operators import analytics, approx, deliveries, dimensional, graph, models, profiling, quality, reports
-from triplake.operators.cleaning import filter_anomalies, rename_columns
+from triplake.operators.cleaning import filter_anomalies, rename_columns, to_silver
 from triplake.plans.frames import bronze_rows, gold_rows, raw_lines, silver_rows, wide_rows
-from triplake.sources.tables import read_taxi_zones, read_trip_files, read_trip_records
+from triplake.sources.tables import read_file_uploads, read_taxi_zones, read_trip_files, read_trip_records
+from triplake.streaming.deliveries import silver_with_file
 
 # ---- raw-line profiles -------------------------------------------------------
 
@@ -357,3 +358,27 @@ def tip_rate_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error of the hourly zone demand forecast against a naive forecast."""
     return models.forecast_backtest(gold_rows(spark, data_dir))
+
+
+# ---- deliveries and fleet ------------------------------------------------------
+
+
+def delivery_sender_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders of trip files by rejected lines, short transfers and re-deliveries, per month."""
+    return deliveries.delivery_sender_quality(
+        raw_lines(spark, data_dir), read_trip_files(spark, data_dir), read_file_uploads(spark, data_dir)
+    )
+
+
+def revenue_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each pickup month's revenue fills up as deliveries land."""
+    files = read_trip_files(spark, data_dir)
+    lines = raw_lines(spark, data_dir).join(deliveries.kept_deliveries(raw_lines(spark, data_dir), files).filter("keep"), "file_id")
+    landed = silver_with_file(lines).join(files.select("file_id", "landed_at"), "file_id")
+    return analytics.revenue_completeness(landed)
+
+
+def peak_active_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at once, per date."""
+    lines = deliveries.dedup_redelivered_trips(raw_lines(spark, data_dir), read_trip_files(spark, data_dir))
+    return analytics.peak_active_trips(to_silver(lines))

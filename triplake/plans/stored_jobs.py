@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from triplake.operators import deliveries
+from triplake.operators.reports import report_suite
 from triplake.plans import pipeline
 from triplake.plans.frames import silver_rows
 from triplake.session import job_database, job_lake_dir
@@ -63,6 +64,12 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return _star(spark, "star_schema_build", data_dir)[0]
 
 
+def stored_wide_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten reports from the wide table that the last star build stored and registered. Reads no
+    earlier layer, and fails when the table is missing."""
+    return report_suite(spark.table(f"{job_database('star_schema_build', data_dir)}.trip_analytics"))
+
+
 def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns and declared types of the seven star tables after a star build."""
     _, database = _star(spark, "catalog_listing", data_dir)

@@ -25,6 +25,11 @@ def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TRIP_FILES_SCHEMA).parquet(table_path(data_dir, "trip_files"))
 
 
+def read_file_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name each delivery was uploaded under."""
+    return spark.read.schema("file_id long, upload_name string").parquet(table_path(data_dir, "file_uploads"))
+
+
 def read_taxi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup (a fixed-size table of about 265 zones)."""
     return spark.read.schema(ZONES_SCHEMA).parquet(table_path(data_dir, "taxi_zones"))
