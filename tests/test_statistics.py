@@ -115,11 +115,8 @@ def test_forecast_backtest_scores_every_held_out_hour(spark, sf001):
     assert row["zones"] > 0 and row["zone_hours"] > 0
     assert row["mean_abs_error"] >= 0 and row["naive_mean_abs_error"] >= 0
     # Every held-out pickup hour with trips is scored, so actual trips are all counted.
-    epoch = F.unix_timestamp("pickup_datetime")
-    origin = gold.agg(
-        ((F.floor(F.percentile_approx(epoch, 0.999, 10_000) / 3600) + 1) * 3600).cast("long")
-    ).first()[0]
-    held_out = gold.filter((epoch >= origin - 14 * 24 * 3600) & (epoch < origin)).count()
+    # The trips end with 2024, so the last two weeks are held out, with the last day.
+    held_out = gold.filter("pickup_datetime >= '2024-12-18' AND pickup_datetime < '2025-01-01'").count()
     assert row["actual_trips"] == held_out
 
 

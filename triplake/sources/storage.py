@@ -23,10 +23,10 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def compact_output(df: DataFrame, num_files: int | None) -> DataFrame:
-    """Bound the number of output files without a shuffle (opt-in; ``None`` keeps the
-    parallel layout). A small number serialises the last stage, so use it only for
-    small tables."""
-    return df.coalesce(num_files) if num_files else df
+    """Bound the number of output files (opt-in; ``None`` keeps the parallel layout). Only the
+    finished rows move to the few writing tasks; the work before, such as a last aggregation,
+    stays parallel. Meant for small tables."""
+    return df.repartition(num_files) if num_files else df
 
 
 def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None, num_files: int | None = None) -> None:
