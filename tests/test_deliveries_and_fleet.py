@@ -11,7 +11,7 @@ from triplake.operators import analytics, graph, models, profiling
 from triplake.plans import queries
 from triplake.schemas import RAW_TRIP_SCHEMA
 from triplake.sources.tables import read_trip_csv, read_trip_files, read_trip_records
-from triplake.streaming import star
+from triplake.streaming import deliveries
 
 
 def test_csv_files_with_and_without_index_load_in_one_call(spark, sf0001, scratch):
@@ -83,10 +83,10 @@ def test_unconverged_rank_raises(spark):
 
 
 def test_only_a_missing_table_counts_as_none_yet(spark, scratch):
-    assert star._existing(spark, scratch, "missing", 1) is None
+    assert deliveries.earlier_batches(spark, f"{scratch}/missing", 1) is None
     spark.range(3).write.parquet(f"{scratch}/table")
     with pytest.raises(Exception, match="batch_id"):
-        star._existing(spark, scratch, "table", 1)
+        deliveries.earlier_batches(spark, f"{scratch}/table", 1)
 
 
 def test_column_summary_and_preview(spark, sf0001):

@@ -35,7 +35,7 @@ def read_taxi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ZONES_SCHEMA).parquet(table_path(data_dir, "taxi_zones"))
 
 
-def read_trip_csv(spark: SparkSession, path: str, file_id: int | Column | None = None) -> DataFrame:
+def read_trip_csv(spark: SparkSession, path: str | list[str], file_id: int | Column | None = None) -> DataFrame:
     """Raw trip lines from landed headed CSV files, typed by the declared raw schema.
 
     Columns are bound by each file's own header, so files with and without the exporter's

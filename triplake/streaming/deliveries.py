@@ -1,30 +1,30 @@
-"""Streaming jobs over a landing folder of trip deliveries.
-
-Every job takes the landing folder, the delivery log (``trip_files``) as a static
-DataFrame joined to each micro-batch, an output folder and a checkpoint folder
-(both on shared storage). By default a job processes everything landed so far and
-stops, and calling it again later resumes from its checkpoint; with ``interval``
-it keeps running and returns the running query.
-
-Sinks: the file sink (exactly once through its commit log) for plain appends, and
-``foreachBatch`` writing one folder per batch id with overwrite for everything
-else, so a batch replayed after a failure replaces its own output. Aggregations
-keep their running state in Spark's state store and emit changed rows per batch
-into a changelog; :func:`latest_per_key` reads the current value of each key.
+"""Streaming jobs over landed trip deliveries.
+
+Every job follows the log of a landing folder (see :mod:`triplake.streaming.landing`) and
+handles the deliveries that each micro-batch announces as one unit: it reads their lines,
+writes its results to the batch's own folder and only then commits. A batch that is replayed
+after a failure replaces its own output, so nothing is lost or repeated.
+
+By default a job processes everything announced so far and stops, and calling it again
+later resumes from its checkpoint; with ``interval`` it keeps running and returns the
+running query. Output and checkpoint folders must be on shared storage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from triplake.functions.expressions import money_sum
 from triplake.operators.cleaning import rejection_reasons, silver_keep_condition
 from triplake.operators.enrich import to_gold
-from triplake.schemas import BRONZE_COLUMNS, RAW_TRIP_SCHEMA, SILVER_RENAMES, SILVER_SOURCE_COLUMNS
+from triplake.schemas import BRONZE_COLUMNS, SILVER_RENAMES, SILVER_SOURCE_COLUMNS
+from triplake.streaming.landing import arrival_stream, delivery_lines
 
 BATCH_COLUMN = "batch_id"
 
@@ -33,34 +33,26 @@ BATCH_COLUMN = "batch_id"
 LATENESS_LIMIT_DAYS = 35
 
 
-def delivery_stream(spark: SparkSession, landing_dir: str, deliveries_per_batch: int = 1) -> DataFrame:
-    """Raw trip lines from the landing folder, oldest delivery first, at most
-    ``deliveries_per_batch`` whole deliveries (one file each) per micro-batch."""
-    return (
-        spark.readStream.schema(RAW_TRIP_SCHEMA)
-        .option("maxFilesPerTrigger", deliveries_per_batch)
-        .option("latestFirst", "false")
-        .option("maxFileAge", "36500d")  # a copied file keeps its old time and still counts
-        .parquet(landing_dir)
-        .select(*[f.name for f in RAW_TRIP_SCHEMA.fields])
-    )
-
-
-def with_delivery(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Attach landed_at and trip_month of each line's delivery (NULL when the log has
-    no row for it). Spark broadcasts the log when its files are small and otherwise
-    uses a shuffle join."""
-    return lines.join(files.select("file_id", "landed_at", "trip_month"), "file_id", "left")
-
-
-def run_until_caught_up(writer: DataStreamWriter, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery | None:
-    """Start the query with its checkpoint folder.
+def follow_deliveries(
+    spark: SparkSession,
+    landing_dir: str,
+    checkpoint_dir: str,
+    process: Callable[[DataFrame, int], None],
+    interval: str | None = None,
+) -> StreamingQuery | None:
+    """Call ``process(lines, batch_id)`` with the lines of each batch of newly announced deliveries.
 
-    Without ``interval``: process every landed delivery not yet committed, then stop
+    Without ``interval``: process every announced delivery not yet committed, then stop
     (errors propagate). With ``interval`` (such as ``"1 minute"``): keep running,
-    checking the landing folder at that interval, and return the running query.
+    checking the log at that interval, and return the running query.
     """
-    writer = writer.option("checkpointLocation", checkpoint_dir)
+
+    def run(arrivals: DataFrame, batch_id: int) -> None:
+        arrived = arrivals.collect()  # one small row per delivery of a log file
+        if arrived:
+            process(delivery_lines(spark, landing_dir, arrived), batch_id)
+
+    writer = arrival_stream(spark, landing_dir).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
     if interval is not None:
         return writer.trigger(processingTime=interval).start()
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -71,182 +63,163 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
+def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Store a batch's rows in its own folder, replacing those of an earlier attempt."""
+    rows.write.mode("overwrite").parquet(batch_path(root, batch_id))
+
+
+def earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """Rows written under ``root`` by batches before ``batch_id``, with their batch; None before the first."""
+    try:
+        rows = spark.read.parquet(root)
+    except AnalysisException as error:
+        # A first attempt that failed can leave a folder without files.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return rows.filter(F.col(BATCH_COLUMN) < batch_id)
+
+
+def latest_batch(rows: DataFrame) -> int | None:
+    """The last batch that wrote any of the rows."""
+    return rows.agg(F.max(BATCH_COLUMN)).first()[0]
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All rows written one folder per batch under ``root`` (batch column dropped)."""
+    return spark.read.parquet(root).drop(BATCH_COLUMN)
+
+
 def clock_hour(ts: str) -> F.Column:
     """Start of the clock hour of a wall-clock timestamp, without time zone."""
     t = F.col(ts)
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
-def latest_per_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key, the row written by the latest batch of a changelog."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return changelog.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", BATCH_COLUMN)
-
-
 def silver_with_file(lines: DataFrame) -> DataFrame:
     """Silver rows (as silver cleaning defines them) keeping each line's file_id."""
     kept = lines.filter(silver_keep_condition(lines))
     return kept.select("file_id", *[F.col(c).alias(SILVER_RENAMES.get(c, c)) for c in SILVER_SOURCE_COLUMNS])
 
 
-# ---- ingestion ---------------------------------------------------------------------
-
-
 def ingest_deliveries(
-    spark: SparkSession,
-    landing_dir: str,
-    files: DataFrame,
-    bronze_dir: str,
-    checkpoint_dir: str,
-    deliveries_per_batch: int = 1,
-    interval: str | None = None,
+    spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str, interval: str | None = None
 ) -> StreamingQuery | None:
     """Append each landed delivery to bronze exactly once (all columns but the
     index, plus landed_at of the delivery), in landing order."""
-    lines = with_delivery(delivery_stream(spark, landing_dir, deliveries_per_batch), files)
-    out = lines.select(*BRONZE_COLUMNS, "landed_at")
-    return run_until_caught_up(
-        out.writeStream.format("parquet").option("path", bronze_dir).outputMode("append"), checkpoint_dir, interval
-    )
 
+    def process(lines: DataFrame, batch_id: int) -> None:
+        write_batch(lines.select(*BRONZE_COLUMNS, "landed_at"), bronze_dir, batch_id)
 
-# ---- silver and quarantine ---------------------------------------------------------
+    return follow_deliveries(spark, landing_dir, checkpoint_dir, process, interval)
 
 
 def clean_deliveries(
-    spark: SparkSession,
-    landing_dir: str,
-    out_dir: str,
-    checkpoint_dir: str,
-    deliveries_per_batch: int = 1,
-    interval: str | None = None,
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, interval: str | None = None
 ) -> StreamingQuery | None:
     """Clean each delivery into ``out_dir/silver`` (silver rows with file_id) and
     put its rejected lines into ``out_dir/quarantine`` with every failing check."""
-    lines = delivery_stream(spark, landing_dir, deliveries_per_batch)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        rejected = batch.filter(~silver_keep_condition(batch)).select(
-            *BRONZE_COLUMNS, rejection_reasons(batch).alias("reasons")
+    def process(lines: DataFrame, batch_id: int) -> None:
+        rejected = lines.filter(~silver_keep_condition(lines)).select(
+            *BRONZE_COLUMNS, rejection_reasons(lines).alias("reasons")
         )
-        # Both outputs come from the cached batch and are written concurrently; the
-        # batch commits only after both writes succeed.
+        # The two writes run together; the batch commits only after both succeed.
         with ThreadPoolExecutor(max_workers=2) as pool:
-            futures = [
-                pool.submit(lambda: silver_with_file(batch).write.mode("overwrite").parquet(batch_path(f"{out_dir}/silver", batch_id))),
-                pool.submit(lambda: rejected.write.mode("overwrite").parquet(batch_path(f"{out_dir}/quarantine", batch_id))),
+            writes = [
+                pool.submit(write_batch, silver_with_file(lines), f"{out_dir}/silver", batch_id),
+                pool.submit(write_batch, rejected, f"{out_dir}/quarantine", batch_id),
             ]
-            for f in futures:
-                f.result()
-        batch.unpersist()
-
-    return run_until_caught_up(lines.writeStream.foreachBatch(write), checkpoint_dir, interval)
-
-
-def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """All rows written one folder per batch under ``root`` (batch column dropped)."""
-    return spark.read.parquet(root).drop(BATCH_COLUMN)
+            for write in writes:
+                write.result()
 
-
-# ---- running aggregations ------------------------------------------------------------
-
-
-def _write_changes(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
-
-    return write
+    return follow_deliveries(spark, landing_dir, checkpoint_dir, process, interval)
 
 
 def daily_revenue(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, deliveries_per_batch: int = 1,
-    interval: str | None = None,
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, interval: str | None = None
 ) -> StreamingQuery | None:
     """Keep trips and exact revenue per pickup date up to date as deliveries land.
-    Late lines update earlier dates; nothing is dropped for lateness. Changed dates
-    are written per batch to the changelog at ``out_dir``."""
-    gold = to_gold(
-        silver_with_file(delivery_stream(spark, landing_dir, deliveries_per_batch)).drop("file_id")
-    )
-    agg = gold.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
-        F.count(F.lit(1)).alias("trips"), money_sum("total_amount").alias("revenue")
-    )
-    return run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir)), checkpoint_dir, interval)
+
+    Each batch stores what its deliveries add to each date, so late lines update earlier
+    dates and nothing is dropped for lateness."""
+
+    def process(lines: DataFrame, batch_id: int) -> None:
+        gold = to_gold(silver_with_file(lines).drop("file_id"))
+        added = gold.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
+            F.count(F.lit(1)).alias("trips"), money_sum("total_amount").alias("revenue")
+        )
+        write_batch(added, out_dir, batch_id)
+
+    return follow_deliveries(spark, landing_dir, checkpoint_dir, process, interval)
 
 
 def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(out_dir), ["pickup_date"])
+    """Trips and revenue per pickup date over all batches so far."""
+    return spark.read.parquet(out_dir).groupBy("pickup_date").agg(
+        F.sum("trips").alias("trips"), F.sum("revenue").cast("decimal(18,2)").alias("revenue")
+    )
 
 
 def hourly_zone_demand(
     spark: SparkSession,
     landing_dir: str,
-    files: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    deliveries_per_batch: int = 1,
     lateness_days: int = LATENESS_LIMIT_DAYS,
     interval: str | None = None,
 ) -> StreamingQuery | None:
-    """Trips per (pickup clock hour, pickup zone) from the delivery stream.
+    """Trips per (pickup clock hour, pickup zone) of the landed deliveries.
 
     A line counts only if its hour ends no more than ``lateness_days`` before its
-    delivery landed (lines without a delivery row always count). The watermark runs
-    on ``least(hour end, landed_at)``: it follows landing time, so a stray clock far
-    in the future cannot advance it, and windows older than the watermark leave the
-    state store. Changed counts are written per batch to the changelog at ``out_dir``.
+    delivery landed (lines of deliveries without a landing time always count). Deliveries
+    are announced in landing order, so an hour is final once a delivery lands later than
+    that after it. Each batch stores the hours that became final, once, and the open ones,
+    which the next batch takes over. A later line without a landing time adds a correction.
     """
-    silver = silver_with_file(delivery_stream(spark, landing_dir, deliveries_per_batch))
-    hours = with_delivery(silver, files).select(
-        clock_hour("pickup_datetime").alias("window_start"),
-        "pickup_location_id",
-        "landed_at",
-    ).withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
-    limit = F.expr(f"INTERVAL {lateness_days} DAYS")
-    counted = hours.filter(F.col("landed_at").isNull() | (F.col("window_end") + limit >= F.col("landed_at")))
-    event = F.when(F.col("landed_at").isNotNull(), F.least("window_end", "landed_at")).cast("timestamp")
-    agg = (
-        counted.withColumn("event_time", event)
-        .withWatermark("event_time", f"{lateness_days} days")
-        .groupBy("window_start", "pickup_location_id", "event_time")
-        .agg(F.count(F.lit(1)).alias("trips"))
-    )
-    return run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir)), checkpoint_dir, interval)
+    last_chance = F.col("window_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {int(lateness_days)} DAYS")
+
+    def process(lines: DataFrame, batch_id: int) -> None:
+        hours = lines.filter(silver_keep_condition(lines)).select(
+            clock_hour("tpep_pickup_datetime").alias("window_start"), F.col("PULocationID").alias("pickup_location_id"), "landed_at"
+        )
+        counted = hours.filter(F.col("landed_at").isNull() | (last_chance >= F.col("landed_at")))
+        trips = counted.groupBy("window_start", "pickup_location_id").agg(F.count(F.lit(1)).alias("trips"))
+        earlier = earlier_batches(spark, out_dir, batch_id)
+        if earlier is not None:
+            still_open = earlier.filter((F.col(BATCH_COLUMN) == latest_batch(earlier)) & ~F.col("final"))
+            trips = trips.unionByName(still_open.select(*trips.columns))
+            trips = trips.groupBy("window_start", "pickup_location_id").agg(F.sum("trips").alias("trips"))
+        # As text, because Python would give the literal a time zone.
+        newest = lines.agg(F.max("landed_at").cast("string")).first()[0]
+        final = F.coalesce(last_chance < F.lit(newest).cast("timestamp_ntz"), F.lit(False))
+        write_batch(trips.withColumn("final", final), out_dir, batch_id)
+
+    return follow_deliveries(spark, landing_dir, checkpoint_dir, process, interval)
 
 
 def read_hourly_zone_demand(spark: SparkSession, out_dir: str) -> DataFrame:
-    current = latest_per_key(spark.read.parquet(out_dir), ["window_start", "pickup_location_id", "event_time"])
-    return current.groupBy("window_start", "pickup_location_id").agg(F.sum("trips").cast("long").alias("trips"))
+    """Trips per hour and zone: the final hours of all batches and the open ones of the latest."""
+    rows = spark.read.parquet(out_dir)
+    current = rows.filter(F.col("final") | (F.col(BATCH_COLUMN) == latest_batch(rows)))
+    return current.groupBy("window_start", "pickup_location_id").agg(F.sum("trips").alias("trips"))
 
 
 def delivery_monitor(
-    spark: SparkSession,
-    landing_dir: str,
-    files: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    deliveries_per_batch: int = 1,
-    interval: str | None = None,
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, interval: str | None = None
 ) -> StreamingQuery | None:
     """Per landed delivery: lines, lines cleaning rejects, and lines whose pickup is
-    NULL or in another month than the delivery claims. Lines without a delivery row
-    form one row under their file_id with landed_at and off_month NULL."""
-    lines = with_delivery(delivery_stream(spark, landing_dir, deliveries_per_batch), files)
-    off = F.col("tpep_pickup_datetime").isNull() | (
-        F.date_format("tpep_pickup_datetime", "yyyy-MM") != F.col("trip_month")
-    )
-    agg = lines.groupBy("file_id", "landed_at").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(~silver_keep_condition(lines)).alias("rejected"),
-        F.max(F.col("trip_month").isNotNull()).alias("_known"),
-        F.count_if(off).alias("_off"),
-    )
-    out = agg.select(
-        "file_id", "landed_at", "lines", "rejected", F.when(F.col("_known"), F.col("_off")).alias("off_month")
-    )
-    return run_until_caught_up(out.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir)), checkpoint_dir, interval)
-
+    NULL or in another month than the delivery claims (NULL when it claims none)."""
+
+    def process(lines: DataFrame, batch_id: int) -> None:
+        month = F.date_format("tpep_pickup_datetime", "yyyy-MM")
+        off = F.col("tpep_pickup_datetime").isNull() | (month != F.col("trip_month"))
+        found = lines.groupBy("file_id", "landed_at", "trip_month").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(~silver_keep_condition(lines)).alias("rejected"),
+            F.count_if(off).alias("off_month"),
+        )
+        off_month = F.when(F.col("trip_month").isNotNull(), F.col("off_month")).alias("off_month")
+        write_batch(found.select("file_id", "landed_at", "lines", "rejected", off_month), out_dir, batch_id)
 
-def read_delivery_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(out_dir), ["file_id"])
+    return follow_deliveries(spark, landing_dir, checkpoint_dir, process, interval)

@@ -11,20 +11,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from triplake.operators import dimensional
 from triplake.operators.enrich import to_gold
-from triplake.streaming.deliveries import (
-    BATCH_COLUMN,
-    silver_with_file,
-    batch_path,
-    delivery_stream,
-    run_until_caught_up,
-)
+from triplake.streaming.deliveries import earlier_batches, follow_deliveries, read_batches, silver_with_file, write_batch
 
 DIMENSION_KEYS = {
     "dim_payment": "payment_type_id",
@@ -34,17 +27,6 @@ DIMENSION_KEYS = {
     "dim_ratecode": "ratecode_id",
 }
 
-def _existing(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame | None:
-    """Rows of table ``name`` written by batches before ``batch_id``, or None."""
-    path = f"{root}/{name}"
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":  # until a batch writes it
-            return None
-        raise
-    return df.filter(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
-
 
 def update_star(
     spark: SparkSession,
@@ -52,15 +34,13 @@ def update_star(
     zones: DataFrame,
     star_dir: str,
     checkpoint_dir: str,
-    deliveries_per_batch: int = 1,
     interval: str | None = None,
 ) -> StreamingQuery | None:
     """Clean and enrich each delivery, merge its new dimension members and append
     its facts with new unique trip ids."""
-    lines = delivery_stream(spark, landing_dir, deliveries_per_batch)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        gold = to_gold(silver_with_file(batch).drop("file_id")).persist()
+    def process(lines: DataFrame, batch_id: int) -> None:
+        gold = to_gold(silver_with_file(lines).drop("file_id")).persist()
         new_members = {
             "dim_payment": dimensional.dim_payment(gold),
             "dim_date": dimensional.dim_date(gold),
@@ -72,19 +52,19 @@ def update_star(
         def upsert(name: str) -> None:
             key = DIMENSION_KEYS[name]
             members = new_members[name]
-            seen = _existing(spark, star_dir, name, batch_id)
+            seen = earlier_batches(spark, f"{star_dir}/{name}", batch_id)
             if seen is not None:
                 members = members.join(seen.select(key), key, "left_anti")
-            members.write.mode("overwrite").parquet(batch_path(f"{star_dir}/{name}", batch_id))
+            write_batch(members, f"{star_dir}/{name}", batch_id)
 
         def append_facts() -> None:
             # Ids continue after the highest one of earlier batches, so they are unique
             # whatever the number of partitions; a replayed batch gets its range again.
-            earlier = _existing(spark, star_dir, "facts_trip", batch_id)
+            earlier = earlier_batches(spark, f"{star_dir}/facts_trip", batch_id)
             highest = earlier.agg(F.max("trip_id")).first()[0] if earlier is not None else None
             first = 0 if highest is None else highest + 1
             fact = dimensional.fact_trips(gold).withColumn("trip_id", F.col("trip_id") + F.lit(first).cast("long"))
-            fact.write.mode("overwrite").parquet(batch_path(f"{star_dir}/facts_trip", batch_id))
+            write_batch(fact, f"{star_dir}/facts_trip", batch_id)
 
         # The five upserts and the fact append are independent jobs over the cached
         # batch; they run concurrently and all must succeed before the batch commits.
@@ -94,11 +74,11 @@ def update_star(
                 f.result()
         gold.unpersist()
 
-    return run_until_caught_up(lines.writeStream.foreachBatch(write), checkpoint_dir, interval)
+    return follow_deliveries(spark, landing_dir, checkpoint_dir, process, interval)
 
 
 def read_star_table(spark: SparkSession, star_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{star_dir}/{name}").drop(BATCH_COLUMN)
+    return read_batches(spark, f"{star_dir}/{name}")
 
 
 def read_wide(spark: SparkSession, star_dir: str) -> DataFrame:
