@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from triplake.functions.expressions import money_sum
 
@@ -212,28 +211,12 @@ def orphan_location_trips(silver: DataFrame, zones: DataFrame) -> DataFrame:
     return counts.join(known, "location_id", "left_anti").select("trip_end", "location_id", "trips")
 
 
-def _row_hash(df: DataFrame) -> F.Column:
-    """64-bit hash of every column, consistent with grouping equality: floating
-    values get ``+ 0.0`` so -0.0 hashes like 0.0 (NaN already hashes canonically)."""
-    parts = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        parts.append(c + F.lit(0.0) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else c)
-    return F.xxhash64(*parts)
-
-
 def duplicate_line_report(raw: DataFrame) -> DataFrame:
     """Groups of raw lines equal in every column (NULL = NULL, NaN = NaN), with size.
 
-    Two phases keep the shuffle small: first only a 64-bit hash per line is
-    shuffled (with partial counts) to find hashes seen at least twice; then only
-    the lines with such a hash (the duplicates plus rare hash collisions) are
-    grouped exactly on all columns."""
-    cols = raw.columns
-    hashed = raw.withColumn("_h", _row_hash(raw))
-    candidates = hashed.groupBy("_h").agg(_trips().alias("_n")).filter(F.col("_n") >= 2).select("_h")
-    suspects = hashed.join(candidates, "_h", "left_semi").drop("_h")
-    return suspects.groupBy(*cols).agg(_trips().alias("copies")).filter(F.col("copies") >= 2)
+    One grouping on all columns: each line is read and shuffled once, and a line repeated very
+    often is already counted where it is read."""
+    return raw.groupBy(*raw.columns).agg(_trips().alias("copies")).filter(F.col("copies") >= 2)
 
 
 def dimension_key_check(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:

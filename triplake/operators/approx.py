@@ -1,8 +1,8 @@
 """Approximate statistics with stated error bounds, as mergeable sketches.
 
-Quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna summary merged
-across partitions): with ``accuracy`` A the returned value is an input value whose
-rank is within n / A of the target. Distinct counts use HyperLogLog++. Both are
+Quantiles over all rows use KLL sketches, which can be merged in steps. Medians per group
+use Spark's ``percentile_approx``: with ``accuracy`` A the returned value is an input value
+whose rank is within n / A of the target. Distinct counts use HyperLogLog++. All are
 partial aggregates, so a hot group is summarised on every partition before the
 shuffle and never gathered into one task.
 """
@@ -17,23 +17,37 @@ from pyspark.sql import functions as F
 # Rank error 1 / QUANTILE_ACCURACY: 0.1% keeps well inside a 1% bound, with small summaries to merge.
 QUANTILE_ACCURACY = 1_000
 
+# KLL sketches of this size have a rank error of about 0.1%.
+SKETCH_SIZE = 4_096
+MERGES = 512
+
 
 def approx_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     probabilities: Sequence[float] = (0.5, 0.9, 0.99),
-    accuracy: int = QUANTILE_ACCURACY,
+    sketch_size: int = SKETCH_SIZE,
+    merges: int = MERGES,
 ) -> DataFrame:
-    """(column_name, q, value) for each column and probability, in one pass."""
-    probs = list(probabilities)
-    one = df.agg(
-        *[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(f"p{i}") for i, c in enumerate(columns)]
+    """(column_name, q, value) for each column and probability, in one pass. A column without
+    values gives NULL.
+
+    The sketches of all scan tasks are merged in ``merges`` tasks first, so the last task merges
+    that many, however large the input is."""
+    values = df.select(F.pmod(F.spark_partition_id(), F.lit(merges)).alias("part"), *[F.col(c).cast("double").alias(c) for c in columns])
+    parts = values.groupBy("part").agg(
+        *[F.kll_sketch_agg_double(c, sketch_size).alias(f"s_{c}") for c in columns], *[F.count(c).alias(f"n_{c}") for c in columns]
     )
+    one = parts.agg(*[F.kll_merge_agg_double(f"s_{c}").alias(f"s_{c}") for c in columns], *[F.sum(f"n_{c}").alias(f"n_{c}") for c in columns])
     rows = F.array(
         *[
-            F.struct(F.lit(c).alias("column_name"), F.lit(q).cast("double").alias("q"), F.col(f"p{i}")[j].alias("value"))
-            for i, c in enumerate(columns)
-            for j, q in enumerate(probs)
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.lit(q).cast("double").alias("q"),
+                F.when(F.col(f"n_{c}") > 0, F.kll_sketch_get_quantile_double(f"s_{c}", F.lit(float(q)))).alias("value"),
+            )
+            for c in columns
+            for q in probabilities
         ]
     )
     return one.select(F.inline(rows))

@@ -26,6 +26,7 @@ from triplake.schemas import (
     VENDOR_LABELS,
     WIDE_COLUMNS,
 )
+from triplake.session import cut_lineage
 
 # Largest dimension (in rows) that joins broadcast; larger ones use a shuffle join.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -155,6 +156,35 @@ def dim_location(gold: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def star_dimensions(gold: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
+    """All five dimensions from one scan of gold.
+
+    The scan finds the distinct codes, pickup dates and zone IDs together. They are few, and
+    each dimension is then built from its part of them."""
+    sources = {
+        "payment_type": F.col("payment_type"),
+        "VendorID": F.col("VendorID"),
+        "RatecodeID": F.col("RatecodeID"),
+        "pickup_datetime": F.unix_date(F.to_date("pickup_datetime")),
+        "pickup_location_id": F.col("pickup_location_id"),
+        "dropoff_location_id": F.col("dropoff_location_id"),
+    }
+    members = F.array(*[F.struct(F.lit(s).alias("source"), c.cast("int").alias("member")) for s, c in sources.items()])
+    found = cut_lineage(gold.select(F.inline(members)).distinct())
+
+    def column(source: str) -> DataFrame:
+        return found.filter(F.col("source") == source).select(F.col("member").alias(source))
+
+    ends = found.filter(F.col("source").endswith("location_id"))
+    return {
+        "dim_payment": dim_payment(column("payment_type")),
+        "dim_date": dim_date(column("pickup_datetime").select(F.date_from_unix_date("pickup_datetime").alias("pickup_datetime"))),
+        "dim_location": dim_location(ends.select(F.col("member").alias("pickup_location_id"), F.col("member").alias("dropoff_location_id")), zones),
+        "dim_vendor": dim_vendor(column("VendorID")),
+        "dim_ratecode": dim_ratecode(column("RatecodeID")),
+    }
+
+
 def fact_trips(gold: DataFrame) -> DataFrame:
     """Trip fact: one row per gold row with a surrogate key and six foreign keys."""
     return gold.select(

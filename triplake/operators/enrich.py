@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from triplake.functions.expressions import cast_numeric, decode_flag, duration_minutes, time_parts
 from triplake.schemas import GOLD_COLUMNS
 
 
-def to_gold(silver: DataFrame) -> DataFrame:
-    """One gold row per silver row.
+def to_gold(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One gold row per silver row, followed by the columns named in ``keep``.
 
     Passenger count and rate code become int by truncation toward zero (0.5 -> 0,
     out-of-range -> NULL); the store-and-forward flag is decoded; pickup hour, day
@@ -26,4 +28,4 @@ def to_gold(silver: DataFrame) -> DataFrame:
         "pickup_month": parts["month"],
         "trip_duration": duration_minutes("pickup_datetime", "dropoff_datetime"),
     }
-    return silver.select(*[derived[c].alias(c) if c in derived else c for c in GOLD_COLUMNS])
+    return silver.select(*[derived[c].alias(c) if c in derived else c for c in GOLD_COLUMNS], *keep)

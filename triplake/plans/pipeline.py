@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from triplake.functions.expressions import money_sum
 from triplake.operators import dimensional
-from triplake.operators.cleaning import drop_index_column, rejection_reasons, silver_keep_condition, to_silver
+from triplake.operators.cleaning import drop_index_column, rejection_reasons, silver_keep_condition, silver_with_file, to_silver
+from triplake.operators.deliveries import kept_deliveries, lines_per_file
 from triplake.operators.enrich import to_gold
 from triplake.operators.quality import enforce_quality
 from triplake.schemas import (
@@ -32,6 +34,7 @@ from triplake.schemas import (
     GOLD_COLUMNS,
     GOLD_SCHEMA,
 )
+from triplake.session import cut_lineage
 from triplake.sources import storage
 
 log = logging.getLogger("triplake")
@@ -188,13 +191,7 @@ def star_schema(
     """
     storage.ensure_database(spark, database, lake.path(f"catalog/{database}.db"))
     _check_unique(zones, "LocationID", "taxi_zones")
-    built = {
-        "dim_payment": dimensional.dim_payment(gold),
-        "dim_date": dimensional.dim_date(gold),
-        "dim_location": dimensional.dim_location(gold, zones),
-        "dim_vendor": dimensional.dim_vendor(gold),
-        "dim_ratecode": dimensional.dim_ratecode(gold),
-    }
+    built = dimensional.star_dimensions(gold, zones)
 
     def store(name: str) -> int:
         schema, key = DIMENSIONS[name]
@@ -232,21 +229,28 @@ def star_schema(
 
 
 def full_refresh(
-    spark: SparkSession, raw: DataFrame, zones: DataFrame, lake: Lake, database: str
+    spark: SparkSession, raw: DataFrame, zones: DataFrame, lake: Lake, database: str, files: DataFrame | None = None
 ) -> tuple[DataFrame, StageCounts]:
     """Full refresh: bronze, silver, quality gate, gold, star schema, in order, each
     stage reading the stored previous layer. Returns the wide table and stage counts.
-    Any stage error propagates and stops the run."""
+    Any stage error propagates and stops the run.
+
+    With ``files``, the delivery log, gold is stored by source month, so that single months
+    can be refreshed later (:func:`refresh_month`) and the star rebuilt from the same store
+    (:func:`rebuild_star`)."""
     counts = StageCounts()
     bronze = bronze_layer(spark, raw, lake, counts)
     silver = silver_layer(spark, bronze, lake, counts)
     quality_gate(silver)
-    gold = gold_layer(spark, silver, lake, database, counts)
+    if files is None:
+        gold = gold_layer(spark, silver, lake, database, counts)
+    else:
+        gold = gold_by_source_layer(spark, bronze, files, lake, counts).drop("source_month")
     wide = star_schema(spark, gold, zones, lake, database, counts)
     return wide, counts
 
 
-# ---- month refresh ----------------------------------------------------------------
+# ---- gold by source month ----------------------------------------------------------
 
 MONTH_PARTITIONS = ["pickup_year", "pickup_month"]
 
@@ -256,13 +260,39 @@ def gold_by_source_path(lake: Lake) -> str:
 
 
 def month_gold_schema() -> T.StructType:
-    """Stored schema of month-refreshed gold, partition columns included."""
+    """Stored schema of gold by source month, partition columns included."""
     return T.StructType(
         list(GOLD_SCHEMA.fields)
         + [T.StructField("source_month", T.StringType()), T.StructField("pickup_year", T.IntegerType())]
     )
 
 
+def gold_with_source(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Gold rows of raw lines with ``source_month``, the trip month that their delivery claims (NULL
+    without a log row), and ``pickup_year``."""
+    months = files.select("file_id", F.col("trip_month").alias("source_month"))
+    gold = to_gold(silver_with_file(lines).join(months, "file_id", "left"), keep=["source_month"])
+    return gold.withColumn("pickup_year", F.year("pickup_datetime"))
+
+
+def gold_by_source_layer(
+    spark: SparkSession, lines: DataFrame, files: DataFrame, lake: Lake, counts: StageCounts | None = None
+) -> DataFrame:
+    """Store the gold rows of all lines by source month, replacing every month."""
+    partitions = ["source_month", *MONTH_PARTITIONS]
+    rows = _write_observed(
+        gold_with_source(lines, files), "gold", lambda d: storage.parquet_sink(d, gold_by_source_path(lake), partition_by=partitions)
+    )
+    if counts is not None:
+        counts.record("gold", rows)
+    return read_gold_by_source(spark, lake)
+
+
+def _replace_month(gold: DataFrame, month: str, lake: Lake) -> None:
+    """Replace exactly the ``source_month=M`` subtree of the store."""
+    storage.parquet_sink(gold.drop("source_month"), f"{gold_by_source_path(lake)}/source_month={month}", partition_by=MONTH_PARTITIONS)
+
+
 def refresh_month(spark: SparkSession, trips: DataFrame, files: DataFrame, month: str, lake: Lake) -> DataFrame:
     """Rebuild gold for the deliveries claiming trip month ``month`` (yyyy-MM).
 
@@ -272,16 +302,14 @@ def refresh_month(spark: SparkSession, trips: DataFrame, files: DataFrame, month
     Lines picked up in another month keep their own pickup time and land in that
     month's pickup partition. Returns the stored rows of ``month``.
     """
-    month_files = files.filter(F.col("trip_month") == F.lit(month)).select("file_id")
-    lines = trips.join(month_files, "file_id", "left_semi")
-    gold = to_gold(to_silver(lines)).withColumn("pickup_year", F.year("pickup_datetime"))
-    target = f"{gold_by_source_path(lake)}/source_month={month}"
-    storage.parquet_sink(gold, target, partition_by=MONTH_PARTITIONS)
+    month_files = files.filter(F.col("trip_month") == F.lit(month))
+    lines = trips.join(month_files.select("file_id"), "file_id", "left_semi")
+    _replace_month(gold_with_source(lines, month_files), month, lake)
     return read_gold_by_source(spark, lake).filter(F.col("source_month") == F.lit(month))
 
 
 def read_gold_by_source(spark: SparkSession, lake: Lake) -> DataFrame:
-    """All stored month-refreshed gold rows with their source month."""
+    """All gold rows stored by source month, with that month."""
     root = gold_by_source_path(lake)
     return (
         spark.read.schema(month_gold_schema())
@@ -290,3 +318,40 @@ def read_gold_by_source(spark: SparkSession, lake: Lake) -> DataFrame:
         .select(*GOLD_COLUMNS, "source_month")
     )
 
+
+def rebuild_star(spark: SparkSession, zones: DataFrame, lake: Lake, database: str) -> DataFrame:
+    """Rebuild the star schema from gold stored by source month; return the wide table."""
+    return star_schema(spark, read_gold_by_source(spark, lake).drop("source_month"), zones, lake, database)
+
+
+def restate_redeliveries(
+    spark: SparkSession, trips: DataFrame, files: DataFrame, zones: DataFrame, lake: Lake, database: str
+) -> DataFrame:
+    """Make each delivered file count once in gold stored by source month, and rebuild the star.
+
+    Only the source months that lose lines are replaced. Returns trips and revenue per pickup
+    year and month before (over all lines) and after (over the store), so a second run changes
+    nothing and reports the same."""
+    dropped = kept_deliveries(trips, files).filter(~F.col("keep")).join(lines_per_file(trips), "file_id").select("file_id")
+    dropped = cut_lineage(dropped.join(files.select("file_id", "trip_month"), "file_id"))
+    months = sorted(r[0] for r in dropped.select("trip_month").distinct().collect())
+    kept = gold_with_source(trips.join(dropped, "file_id", "left_anti"), files).filter(F.col("source_month").isin(months))
+    # The new rows of all months come from one pass over the lines, then each month takes its own.
+    staged = lake.path("gold_restated")
+    storage.parquet_sink(kept, staged, partition_by=["source_month"])
+    restated = spark.read.schema(month_gold_schema()).parquet(staged)
+    for month in months:
+        _replace_month(restated.filter(F.col("source_month") == month), month, lake)
+    rebuild_star(spark, zones, lake, database)
+
+    def totals(gold: DataFrame, when: str) -> DataFrame:
+        pickup = [F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month")]
+        return gold.groupBy(*pickup).agg(
+            F.count(F.lit(1)).alias(f"trips_{when}"), money_sum("total_amount").cast("double").alias(f"revenue_{when}")
+        )
+
+    before, after = totals(to_gold(to_silver(trips)), "before"), totals(read_gold_by_source(spark, lake), "after")
+    return before.join(after, ["year", "month"], "left").select(
+        "year", "month", "trips_before", F.coalesce("trips_after", F.lit(0)).alias("trips_after"),
+        "revenue_before", F.coalesce("revenue_after", F.lit(0.0)).alias("revenue_after"),
+    )

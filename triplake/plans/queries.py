@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.operators import analytics, approx, deliveries, dimensional, graph, models, profiling, quality, reports
-from triplake.operators.cleaning import filter_anomalies, rename_columns, to_silver
+from triplake.operators.cleaning import filter_anomalies, rename_columns, silver_with_file, to_silver
 from triplake.plans.frames import bronze_rows, gold_rows, raw_lines, silver_rows, wide_rows
+from triplake.plans.pipeline import DIMENSIONS
 from triplake.sources.tables import read_file_uploads, read_taxi_zones, read_trip_files, read_trip_records
-from triplake.streaming.deliveries import silver_with_file
 
 # ---- raw-line profiles -------------------------------------------------------
 
@@ -212,15 +212,9 @@ def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uniqueness and NULL checks of the lookup ID and every dimension key."""
     gold = gold_rows(spark, data_dir)
     zones = read_taxi_zones(spark, data_dir)
+    built = dimensional.star_dimensions(gold, zones)
     return analytics.dimension_key_check(
-        {
-            "taxi_zones": (zones, "LocationID"),
-            "dim_payment": (dimensional.dim_payment(gold), "payment_type_id"),
-            "dim_date": (dimensional.dim_date(gold), "date_id"),
-            "dim_location": (dimensional.dim_location(gold, zones), "location_id"),
-            "dim_vendor": (dimensional.dim_vendor(gold), "vendor_id"),
-            "dim_ratecode": (dimensional.dim_ratecode(gold), "ratecode_id"),
-        }
+        {"taxi_zones": (zones, "LocationID"), **{name: (dim, DIMENSIONS[name][1]) for name, dim in built.items()}}
     )
 
 

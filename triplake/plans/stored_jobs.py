@@ -124,3 +124,11 @@ def month_partition_refresh(spark: SparkSession, data_dir: str, month: str = DEF
         month,
         _lake(spark, "month_partition_refresh", data_dir),
     )
+
+
+def redelivery_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per pickup month before and after each delivered file counts once."""
+    lake, trips, files = _lake(spark, "redelivery_restatement", data_dir), read_trip_records(spark, data_dir), read_trip_files(spark, data_dir)
+    pipeline.gold_by_source_layer(spark, trips, files, lake)
+    database = job_database("redelivery_restatement", data_dir)
+    return pipeline.restate_redeliveries(spark, trips, files, read_taxi_zones(spark, data_dir), lake, database)

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from triplake.functions.expressions import money_sum
-from triplake.operators.cleaning import rejection_reasons, silver_keep_condition
+from triplake.operators.cleaning import rejection_reasons, silver_keep_condition, silver_with_file
 from triplake.operators.enrich import to_gold
-from triplake.schemas import BRONZE_COLUMNS, SILVER_RENAMES, SILVER_SOURCE_COLUMNS
+from triplake.schemas import BRONZE_COLUMNS
 from triplake.streaming.landing import arrival_stream, delivery_lines
 
 BATCH_COLUMN = "batch_id"
@@ -96,12 +96,6 @@ def clock_hour(ts: str) -> F.Column:
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
-def silver_with_file(lines: DataFrame) -> DataFrame:
-    """Silver rows (as silver cleaning defines them) keeping each line's file_id."""
-    kept = lines.filter(silver_keep_condition(lines))
-    return kept.select("file_id", *[F.col(c).alias(SILVER_RENAMES.get(c, c)) for c in SILVER_SOURCE_COLUMNS])
-
-
 def ingest_deliveries(
     spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str, interval: str | None = None
 ) -> StreamingQuery | None:

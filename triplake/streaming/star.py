@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from triplake.operators import dimensional
+from triplake.operators.cleaning import silver_with_file
 from triplake.operators.enrich import to_gold
-from triplake.streaming.deliveries import earlier_batches, follow_deliveries, read_batches, silver_with_file, write_batch
+from triplake.streaming.deliveries import earlier_batches, follow_deliveries, read_batches, write_batch
 
 DIMENSION_KEYS = {
     "dim_payment": "payment_type_id",
@@ -41,13 +42,7 @@ def update_star(
 
     def process(lines: DataFrame, batch_id: int) -> None:
         gold = to_gold(silver_with_file(lines).drop("file_id")).persist()
-        new_members = {
-            "dim_payment": dimensional.dim_payment(gold),
-            "dim_date": dimensional.dim_date(gold),
-            "dim_location": dimensional.dim_location(gold, zones),
-            "dim_vendor": dimensional.dim_vendor(gold),
-            "dim_ratecode": dimensional.dim_ratecode(gold),
-        }
+        new_members = dimensional.star_dimensions(gold, zones)
 
         def upsert(name: str) -> None:
             key = DIMENSION_KEYS[name]
