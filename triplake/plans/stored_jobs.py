@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from triplake.operators import deliveries
+from triplake.operators import deliveries, fares
 from triplake.operators.reports import report_suite
 from triplake.plans import pipeline
-from triplake.plans.frames import silver_rows
+from triplake.plans.frames import gold_rows, silver_rows
 from triplake.session import job_database, job_lake_dir
 from triplake.sources import storage
 from triplake.sources.tables import read_taxi_zones, read_trip_files, read_trip_records
@@ -132,3 +132,10 @@ def redelivery_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline.gold_by_source_layer(spark, trips, files, lake)
     database = job_database("redelivery_restatement", data_dir)
     return pipeline.restate_redeliveries(spark, trips, files, read_taxi_zones(spark, data_dir), lake, database)
+
+
+def fare_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the gold rows whose fare doesn't fit the trip, with the expected fare, as a table."""
+    lake, database = _lake(spark, "fare_errors", data_dir), job_database("fare_errors", data_dir)
+    storage.parquet_sink(fares.fare_errors(gold_rows(spark, data_dir)), lake.path("fare_errors"))
+    return storage.external_parquet_table(spark, database, "fare_errors", lake.path("fare_errors"))
