@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,16 +53,20 @@ def holdout_regression(
     label: str,
     train_months: tuple[str, str] = TRAIN_MONTHS,
     test_months: tuple[str, str] = TEST_MONTHS,
-    max_iter: int = 30,
-    max_depth: int = 6,
+    trees: int = 10,
+    max_depth: int = 9,
     seed: int = 7,
 ) -> DataFrame:
-    """Train gradient-boosted trees (absolute loss, robust to outliers) on pickups in
-    ``train_months`` and report on pickups in ``test_months``: train_rows, test_rows,
-    median absolute error, and the same for predicting the training median."""
+    """Train a forest on pickups in ``train_months`` and report on pickups in ``test_months``:
+    train_rows, test_rows, median absolute error, and the same for predicting the training median.
+
+    All trees grow together, so training takes about one pass over the rows for each level. The
+    forest learns the inverse hyperbolic sine of the label, which keeps outliers from pulling
+    the means and, unlike a logarithm, also takes negative values."""
     data = gold.select(
         *[_finite(c).alias(c) for c in features],
         F.col(label).cast("double").alias("label"),
+        F.asinh(F.col(label).cast("double")).alias("compressed"),
         _month_between("pickup_datetime", train_months).alias("_train"),
         _month_between("pickup_datetime", test_months).alias("_test"),
     ).filter(F.col("label").isNotNull() & ~F.isnan("label"))
@@ -71,11 +75,11 @@ def holdout_regression(
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"),
-            GBTRegressor(
+            RandomForestRegressor(
                 featuresCol="features",
-                labelCol="label",
-                lossType="absolute",
-                maxIter=max_iter,
+                labelCol="compressed",
+                featureSubsetStrategy="all",
+                numTrees=trees,
                 maxDepth=max_depth,
                 maxBins=64,
                 seed=seed,
@@ -83,7 +87,7 @@ def holdout_regression(
         ]
     ).fit(train)
     baseline = train.agg(F.percentile_approx("label", 0.5, QUANTILE_ACCURACY)).scalar()
-    scored = model.transform(test)
+    scored = model.transform(test).withColumn("prediction", F.sinh("prediction"))
     return scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.percentile_approx(F.abs(F.col("prediction") - F.col("label")), 0.5, QUANTILE_ACCURACY).alias(
