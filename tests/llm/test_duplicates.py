@@ -78,6 +78,18 @@ def test_leads_split_over_parts_lose_no_link(spark, monkeypatch):
     assert found == similar_groups(rows, 3, 90, 100)
 
 
+def test_sets_alone_in_their_part_are_compared_with_the_lead(spark, monkeypatch):
+    rows = []
+    for group in range(12):
+        text = [f"g{group}w{i}" for i in range(60)]
+        for copy in range(2 + group % 2):
+            rows.append((len(rows), " ".join([*text, f"end{copy}"])))
+    monkeypatch.setattr(near_copies, "PART_SHINGLES", 100)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.similar_documents(docs, size=3, threshold=(90, 100)).collect()}
+    assert found == similar_groups(rows, 3, 90, 100)
+
+
 def test_overlaps_are_derived_exactly():
     rng = np.random.default_rng(3)
     base = np.arange(100, dtype=np.uint64)

@@ -180,10 +180,10 @@ def _likely(rows: DataFrame, num: int, den: int) -> DataFrame:
 
     def run(batches):
         for group in _runs(batches, 2):
-            if group.num_rows < 2:
-                continue
             group = group.combine_chunks()
             if group["parts"][0].as_py() == 1:
+                if group.num_rows < 2:
+                    continue
                 group = group.filter(pa.array(_may_link(group["n"].to_numpy(), group["bitmap"].to_pylist(), num, den)))
             yield from group.select(["lead", "part", "parts", "id"]).to_batches()
 
