@@ -140,3 +140,16 @@ def test_terms_near_each_other_in_any_order(spark):
     windows = contamination.rarest_terms(docs, contamination.benchmark_windows(spark.createDataFrame([(1, "red blue")], "item_id long, text string")))
     found = contamination.proximity_matches(contamination.index_terms(docs, windows), windows, slop=3)
     assert {r.doc for r in found.collect()} == {1, 2}
+
+
+def test_terms_of_long_windows_near_each_other(spark):
+    item = [f"term{i}" for i in range(14)]
+    window, gap = item[:13], ["x"] * 5
+    docs = [
+        (1, window), (2, window[::-1]), (3, window[:6] + gap + window[6:]), (4, window[:6] + gap + ["x"] + window[6:]), (5, window[:12] + gap),
+        (None, ["x"] * 40 + window[:1] + gap + window[:0:-1]), (7, window[7:] + ["x"] * 12 + window[:7]), (8, ["Term13", *gap, *item[1:13]]),
+    ]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, "other words")], "item_id long, text string")
+    found = {r.doc_id: (r["items"], r.near_items) for r in contamination.contamination(docs, bench, slop=5).collect()}
+    assert found == {1: (["1"], ["1"]), **dict.fromkeys((2, 3, None, 8), ([], ["1"])), **dict.fromkeys((4, 5, 7), ([], []))}

@@ -21,6 +21,7 @@ from triplake.llm.stored import broadcast_if_small, stored
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WINDOW = 13
+SLOP = 5
 
 
 def words(text: Column) -> Column:
@@ -71,7 +72,7 @@ def rarest_terms(docs: DataFrame, windows: DataFrame, text: str = "text") -> Dat
     return windows.join(best, "phrase").select("phrase", "items", "terms", "best.term", "best.offset")
 
 
-def index_terms(docs: DataFrame, terms: DataFrame, doc_id: str = "doc_id", text: str = "text", reach: int = WINDOW - 1) -> DataFrame:
+def index_terms(docs: DataFrame, terms: DataFrame, doc_id: str = "doc_id", text: str = "text", reach: int = WINDOW + SLOP - 1) -> DataFrame:
     """Positional postings of the given terms over every document: ``term``, ``doc``,
     ``text_hash``, ``position`` (from 0), ``before`` and ``around`` (up to ``reach`` words to
     either side, the term itself at index ``before``)."""
@@ -100,28 +101,41 @@ def phrase_matches(index: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def proximity_matches(index: DataFrame, windows: DataFrame, slop: int = 5) -> DataFrame:
-    """Places where all terms of a window stand, in any order, within ``slop`` words of its
-    rarest term (at most the index's reach): ``doc``, ``text_hash``, ``position``, ``items``."""
-    first = F.greatest(F.col("before") - slop, F.lit(0))
-    near = F.transform(F.slice("around", first + 1, F.col("before") - first + slop + 1), F.lower)
+def proximity_matches(index: DataFrame, windows: DataFrame, slop: int = SLOP) -> DataFrame:
+    """Places of a window's rarest term where all terms of the window stand, in any order, within
+    as many consecutive words as the window has and ``slop`` more: ``doc``, ``text_hash``,
+    ``position``, ``items``. The index must reach as far as that span, less one word."""
+    span = F.size("terms") + slop
+    first = F.greatest(F.col("before") - span + 1, F.lit(0))
+    places = index.withColumn("near", F.transform("around", F.lower)).drop("around")
     return (
-        index.join(broadcast_if_small(windows), "term")
-        .filter(F.size(F.array_except("terms", near)) == 0)
+        places.join(broadcast_if_small(windows), "term")
+        .filter(F.forall("terms", lambda term: F.array_contains("near", term)))
+        .filter(F.exists(F.sequence(first, F.col("before")), lambda start: F.size(F.array_except("terms", F.slice("near", start + 1, span))) == 0))
         .select("doc", "text_hash", "position", "items")
     )
 
 
+def _item_lists(matches: DataFrame) -> DataFrame:
+    """Per document the sorted ids, as text, of the items matched."""
+    key = ["doc", "text_hash"]
+    return (
+        matches.select(*key, F.explode("items").alias("item")).distinct()
+        .groupBy(*key).agg(F.array_sort(F.collect_list(F.col("item").cast("string"))).alias("items"))
+    )
+
+
 def contamination(
     docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
-    item_id: str = "item_id", item_text: str = "text", size: int = WINDOW, share: int = 20,
+    item_id: str = "item_id", item_text: str = "text", size: int = WINDOW, share: int = 20, slop: int | None = None,
 ) -> DataFrame:
     """Per document: ``n_words``, ``n_hit`` (words inside any occurrence of a window), ``items``
     (sorted ids, as text, of the items found) and ``contaminated``: at least one word in
-    ``share`` is hit."""
+    ``share`` is hit. With ``slop`` also ``near_items``: the items of which all terms of a window
+    stand close together in any order (see ``proximity_matches``)."""
     windows = stored(benchmark_windows(benchmark, item_id, item_text, size), "windows")
     anchored = stored(rarest_terms(docs, windows, text), "anchored")
-    index = stored(index_terms(docs, anchored, doc_id, text, size - 1), "postings")
+    index = stored(index_terms(docs, anchored, doc_id, text, size + (slop or 0) - 1), "postings")
     hits = stored(phrase_matches(index, anchored), "hits")
     key = ["doc", "text_hash"]
     end = F.col("start") + F.col("length")
@@ -131,17 +145,20 @@ def contamination(
         .withColumn("from", F.greatest(F.col("start"), F.max(end).over(earlier)))
         .groupBy(*key).agg(F.sum(F.greatest(end - F.col("from"), F.lit(0))).alias("n_hit"))
     )
-    items = (
-        hits.select(*key, F.explode("items").alias("item")).distinct()
-        .groupBy(*key).agg(F.array_sort(F.collect_list(F.col("item").cast("string"))).alias("items"))
-    )
-    found = covered.join(items, key, "left").select(F.col("doc").alias("d"), F.col("text_hash").alias("h"), "n_hit", "items")
+    found = covered.join(_item_lists(hits), key, "left").select(F.col("doc").alias("d"), F.col("text_hash").alias("h"), "n_hit", "items")
     rows = _keyed(docs, doc_id, text).select("doc", "text_hash", F.size("w").cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return rows.join(found, F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")), "left").select(
+    same = F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h"))
+    near = []
+    if slop is not None:
+        close = _item_lists(proximity_matches(index, anchored, slop)).toDF("near_doc", "near_hash", "near_items")
+        rows = rows.join(close, F.col("doc").eqNullSafe(F.col("near_doc")) & (F.col("text_hash") == F.col("near_hash")), "left")
+        near = [F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items")]
+    return rows.join(found, same, "left").select(
         F.col("doc").alias(doc_id), "text_hash", "n_words", n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         ((n_hit > 0) & (n_hit * share >= F.col("n_words"))).alias("contaminated"),
+        *near,
     )
 
 

@@ -44,11 +44,13 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents' words that occur in benchmark passages of 13 words, and the items found."""
-    found = contamination.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    """Documents' words that occur in benchmark passages of 13 words, the items found, and those
+    whose words stand close together in any order."""
+    found = contamination.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), slop=contamination.SLOP)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
+        F.array_join("near_items", ",").alias("near_items"),
     )
 
 
