@@ -119,6 +119,19 @@ def test_repeated_number_is_found_by_its_first_mention(spark):
     assert [(s.kind, s.exact) for s in found[0]] == [("phone", True), ("phone", False)]
 
 
+def test_repeated_mentions_need_no_pattern_elsewhere_in_the_text():
+    # Made-up address and text, and a field that takes every mention for an address.
+    k = len(personal_data.KINDS) + 1
+    shape = np.zeros((17, k))
+    shape[:, 1] = 5
+    field = personal_data.SkipChainField(shape, np.zeros((k, k)), np.zeros((k, k)))
+    text = "Ask bob@localhost first. Then write to bob@localhost again."
+    base, spans = personal_data.all_spans(text, field)
+    assert base == [] and [text[start:end] for _, start, end in spans] == ["bob@localhost"] * 2
+    assert personal_data.all_spans(text + " Host 10.0.0.1 is down.", field)[1][:2] == spans
+    assert personal_data.all_spans("Ask bob@localhost first.", field) == ([], [])
+
+
 LEGAL = re.compile(r"(<\|im_start\|>system\n[^|]*<\|im_end\|>\n)?(<\|im_start\|>user\n[^|]*<\|im_end\|>\n<\|im_start\|>assistant\n[^|]*<\|im_end\|>\n)+")
 
 

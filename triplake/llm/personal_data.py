@@ -177,9 +177,9 @@ def all_spans(text: str, field: SkipChainField, least: float = 0.8) -> tuple[lis
     """The patterns' spans, and all spans with those that the field adds. It adds only mentions that
     overlap no pattern's span and repeat another mention of the same text."""
     base = pattern_spans(text)
-    if not base:
-        return base, base  # without a certain mention there is nothing to be consistent with
     m = mentions(text, base)
+    if not (m.earlier >= 0).any():
+        return base, base  # only repeated mentions can be added
     chance = field.marginals(m)
     label = chance.argmax(1)
     repeated = m.earlier >= 0
