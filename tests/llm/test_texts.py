@@ -91,6 +91,14 @@ def test_language_of_odd_rows(spark):
     assert found[12].lang_pred == "und"
 
 
+def test_language_sample_is_bounded_without_ids(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language, "train", lambda bags, y, languages: seen.append(np.bincount(y).tolist()))
+    docs = spark.range(3000).selectExpr("IF(id % 3 = 0, id, null) AS doc_id", "IF(id % 5 = 0, 'same', concat('text ', id)) AS text", "IF(id % 2 = 0, 'de', 'en') AS lang")
+    language.fit_language(docs, limit=100)
+    assert seen == [[50, 50]]
+
+
 def plain_patterns(text: str) -> list[tuple[int, int, int]]:
     """The patterns as written, without the shortcuts of the library."""
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.llm.stored import stored
@@ -111,15 +111,19 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, languages: l
 
 
 def fit_language(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", limit: int = 2_000) -> LanguageModel:
-    """Learn from about ``limit`` documents, evenly by language; rows with a null language or text
-    are left out. When none is left, every text is ``und``."""
+    """Learn from at most ``limit`` documents, evenly by language (rounded up for each); rows with a
+    null language or text are left out. When none is left, every text is ``und``."""
     rows = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([UNKNOWN], np.zeros((1, 1 << BUCKET_BITS)), np.zeros(1), reject_below=2.0)
-    shares = F.create_map(*(F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, limit / len(sizes) / n))))
-    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = stored(rows.filter(place <= shares[F.col("lang")]), "sample")
+    most = -(-limit // len(sizes))
+    # About twice the rows needed are ranked; the text tells rows without an id apart.
+    shares = F.create_map(*(F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, 2 * most / n))))
+    place = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) / float(1 << 30)
+    ranked = rows.withColumn("place", place).filter(F.col("place") <= shares[F.col("lang")])
+    ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place", "id", "text")))
+    chosen = stored(ranked.filter(F.col("rank") <= most).select("id", "lang", "text"), "sample")
 
     def run(batches):
         for batch in batches:
@@ -134,7 +138,7 @@ def fit_language(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", la
 
     schema = f"id {dict(rows.dtypes)['id']}, lang string, buckets binary, weights binary"
     # Of a language with very few documents the hash may pick none; it then stays unknown.
-    found = sorted(chosen.mapInArrow(run, schema).collect(), key=lambda r: (r.id is None, r.id, r.lang))
+    found = sorted(chosen.mapInArrow(run, schema).collect(), key=lambda r: (r.id is None, r.id, r.lang, r.buckets))
     languages = sorted({r.lang for r in found})
     bags = [(np.frombuffer(r.buckets, np.uint16).astype(np.int64), np.frombuffer(r.weights, np.float32).astype(np.float64)) for r in found]
     return train(bags, np.array([languages.index(r.lang) for r in found]), languages)
