@@ -6,10 +6,12 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from tests.llm.helpers import SENTENCE, odd_documents, similar_groups, words
-from triplake.llm import contamination, exact_copies, near_copies
+from triplake.llm import contamination, exact_copies, min_max_hash, near_copies, set_groups
 from triplake.llm.components import connected_components
+from triplake.llm.text_bytes import word_hashes
 
 
 def test_copies_of_odd_rows(spark):
@@ -42,6 +44,7 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert exact_copies.copy_groups(docs).count() == 0
     assert near_copies.similar_documents(docs).count() == 0
+    assert min_max_hash.near_duplicates(docs).count() == 0
     assert contamination.contamination(docs, bench).count() == 0
     assert contamination.drop_contaminated(odd_documents(spark), bench).count() == 14
 
@@ -61,6 +64,62 @@ def test_similar_documents_match_all_pairs(spark):
     for size, num, den in ((3, 90, 100), (5, 8, 10)):
         found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.similar_documents(docs, size=size, threshold=(num, den)).collect()}
         assert found == similar_groups(rows, size, num, den)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in min_max_hash.near_duplicates(docs).collect()}
+    assert found == similar_groups(rows, 5, 85, 100)
+
+
+def test_near_duplicates_of_odd_rows(spark):
+    found = min_max_hash.near_duplicates(odd_documents(spark)).collect()
+    assert len(found) == 14
+    assert {(r.doc_id, r.component_id, r.kept) for r in found} == {
+        (1, 1, True), (2, 1, False), (3, 3, True), (4, 4, True), (5, 5, True), (6, 6, True), (7, 6, False), (8, 6, False),
+        (9, 9, True), (None, None, True), (10, 10, True), (11, 11, True), (12, 12, True),
+    }
+    assert {r.doc_id: r.n_shingles for r in found}[5] == 0
+
+
+@pytest.mark.parametrize("sets", [4, 16])
+def test_large_groups_are_compared_in_parts(spark, monkeypatch, sets):
+    """Copies that drift away from their first version, so that most are linked only through others."""
+    rng = random.Random(sets)
+    text, rows = [f"w{i}" for i in range(150)], []
+    for i in range(70):
+        rows.append((i, " ".join(text)))
+        for _ in range(rng.randint(0, 3)):
+            text[rng.randrange(150)] = f"new{i}"
+    rng.shuffle(rows)
+    monkeypatch.setattr(set_groups, "PART_SETS", sets)
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    rows = [tuple(r) for r in docs.collect()]
+    for found, size, num in ((near_copies.similar_documents(docs, size=3, threshold=(90, 100)), 3, 90), (min_max_hash.near_duplicates(docs), 5, 85)):
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == similar_groups(rows, size, num, 100)
+
+
+def test_signatures_estimate_similarity():
+    rng = np.random.default_rng(4)
+    off = []
+    for both in range(50, 400, 10):
+        s = rng.integers(0, 1 << 63, 400, dtype=np.uint64)
+        half = (400 - both) // 2
+        a, b = min_max_hash.min_max_values([s[: both + half], np.concatenate([s[:both], s[both + half :]])], 256)
+        off.append((a == b).mean() - both / 400)
+    assert abs(np.mean(off)) < 0.01 and np.max(np.abs(off)) < 0.1
+
+
+def test_constructed_words_have_different_hashes():
+    """Two long words of a and b (made up for this test) that equal each other under any polynomial modulo 2^64."""
+    word = "a"
+    for _ in range(10):
+        word += word.translate(str.maketrans("ab", "ba"))
+    for a, b in ((word, word.translate(str.maketrans("ab", "ba"))), (word * 2, word * 2 + "a"), ("a\0", "a")):
+        data = np.frombuffer(f"{a} {b}".encode(), np.uint8)
+        assert len(set(word_hashes(data, np.array([0, len(data)]))[0].tolist())) == 2
+
+
+def test_low_thresholds_are_refused(spark):
+    for search in (near_copies.similar_documents, min_max_hash.near_duplicates):
+        with pytest.raises(ValueError, match="one half"):
+            search(odd_documents(spark), threshold=(3, 10))
 
 
 def test_leads_split_over_parts_lose_no_link(spark, monkeypatch):
@@ -72,7 +131,7 @@ def test_leads_split_over_parts_lose_no_link(spark, monkeypatch):
         for _ in range(rng.randint(0, 2)):
             text[rng.randrange(60)] = f"new{rng.randrange(9)}"
         rows.append((i, " ".join(text)))
-    monkeypatch.setattr(near_copies, "PART_SHINGLES", 500)
+    monkeypatch.setattr(set_groups, "PART_SHINGLES", 500)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.similar_documents(docs, size=3, threshold=(90, 100)).collect()}
     assert found == similar_groups(rows, 3, 90, 100)
@@ -84,7 +143,7 @@ def test_sets_alone_in_their_part_are_compared_with_the_lead(spark, monkeypatch)
         text = [f"g{group}w{i}" for i in range(60)]
         for copy in range(2 + group % 2):
             rows.append((len(rows), " ".join([*text, f"end{copy}"])))
-    monkeypatch.setattr(near_copies, "PART_SHINGLES", 100)
+    monkeypatch.setattr(set_groups, "PART_SHINGLES", 100)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.similar_documents(docs, size=3, threshold=(90, 100)).collect()}
     assert found == similar_groups(rows, 3, 90, 100)
@@ -95,7 +154,7 @@ def test_overlaps_are_derived_exactly():
     base = np.arange(100, dtype=np.uint64)
     sets = [np.sort(np.concatenate([rng.choice(base, 100 - k, replace=False), 1000 + 20 * i + np.arange(k, dtype=np.uint64)])) for i, k in enumerate(rng.integers(0, 12, 30))]
     root = list(range(30))
-    for a, b in near_copies.link_sets(sets, 0, 9, 10):
+    for a, b in set_groups.link_sets(sets, 0, 9, 10):
         both = len(np.intersect1d(sets[a], sets[b]))
         assert both * 10 >= 9 * (len(sets[a]) + len(sets[b]) - both)
         root = [root[a] if r == root[b] else r for r in root]

@@ -14,9 +14,7 @@ into pairs:
    derived from the lead's own answers and the few shingles in which the two differ. Sets
    that are already connected are not compared again.
 
-A parity bitmap bounds the difference of two sets from below and drops chance meetings before
-any set is fetched. Leads with very many sets are split into parts; only the sets that are not
-linked to the lead itself travel to every part.
+How the sets under a lead are compared, also very many of them, is in ``set_groups``.
 """
 
 from __future__ import annotations
@@ -28,22 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm.components import connected_components
+from triplake.llm.set_groups import connected_documents, fingerprint, needed_overlap, parity_bitmap, text_sets
 from triplake.llm.stored import BROADCAST_ROWS, broadcast_if_small, stored
-from triplake.llm.text_bytes import mix, shingle_sets, slices
 
 BUCKET_BITS = 20
 CHUNK = 1 << 12
-MAP_BITS = 1024
-PART_SHINGLES = 4_000_000
 _LEVELS = np.array([1.5, 2, 4, 8, 16, 64, 256])
 
 
-def _sets(batch: pa.RecordBatch, column: int, size: int) -> Iterator[np.ndarray]:
-    for _, data, offsets in slices(batch.column(column)):
-        yield from shingle_sets(data, offsets, size)
-
-
 def _bucket(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
@@ -56,7 +46,7 @@ def shingle_levels(texts: DataFrame, size: int) -> np.ndarray:
     def count(batches):
         total = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
-            for shingles in _sets(batch, 0, size):
+            for shingles in text_sets(batch, 0, size):
                 total[_bucket(shingles)] += 1
         for chunk in range(len(total) // CHUNK):
             part = total[chunk * CHUNK : (chunk + 1) * CHUNK]
@@ -77,11 +67,6 @@ def shingle_levels(texts: DataFrame, size: int) -> np.ndarray:
     return np.searchsorted(_LEVELS, counts / max(counts.mean(), 4)).astype(np.uint8)
 
 
-def needed_overlap(a, b, num: int, den: int):
-    """The least intersection at which sets of these sizes have a Jaccard of num / den."""
-    return -(-num * (a + b) // (num + den))
-
-
 def _summaries(texts: DataFrame, size: int, num: int, den: int) -> DataFrame:
     """Per document its set's size, fingerprint, parity bitmap and prefix, rarest first. The
     lowest bit of a prefix entry tells whether it stands early enough to be matched by a set of
@@ -91,7 +76,7 @@ def _summaries(texts: DataFrame, size: int, num: int, den: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             rows = []
-            for s in _sets(batch, 1, size):
+            for s in text_sets(batch, 1, size):
                 n = len(s)
                 if not n:
                     rows.append((0, None, None, None))
@@ -99,10 +84,7 @@ def _summaries(texts: DataFrame, size: int, num: int, den: int) -> DataFrame:
                 order = np.sort((s >> np.uint64(3)) | (levels.value[_bucket(s)].astype(np.uint64) << np.uint64(61)))
                 prefix = order[: n - -(-num * n // den) + 1] & ~np.uint64(1)
                 prefix[: n - needed_overlap(n, n, num, den) + 1] |= np.uint64(1)
-                width = max(MAP_BITS, 1 << (n - 1).bit_length())
-                bits = np.bincount((s & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
-                print_ = np.array([np.bitwise_xor.reduce(mix(s)), np.add.reduce(mix(s + np.uint64(n)))])
-                rows.append((n, print_.tobytes(), np.packbits(bits.astype(np.uint8)).tobytes(), prefix.view(np.int64)))
+                rows.append((n, fingerprint(s), parity_bitmap(s), prefix.view(np.int64)))
             n, prints, maps, prefixes = zip(*rows) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(prints, pa.binary()), pa.array(maps, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
@@ -124,185 +106,6 @@ def _leads(sets: DataFrame, num: int, den: int) -> DataFrame:
     return postings.join(blocks, ["shingle", "band"]).select("lead", "id").distinct()
 
 
-def _runs(batches, keys: int) -> Iterator[pa.Table]:
-    """Rows that agree in the first ``keys`` columns, from batches sorted by them."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        values = list(zip(*(batch.column(i).to_pylist() for i in range(keys))))
-        start = 0
-        for i, value in enumerate(values):
-            if value != last:
-                if i > start:
-                    held.append(batch.slice(start, i - start))
-                if held:
-                    yield pa.Table.from_batches(held)
-                held, start, last = [], i, value
-        held.append(batch.slice(start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _by_lead(rows: DataFrame) -> DataFrame:
-    return rows.repartition("lead", "part").sortWithinPartitions("lead", "part")
-
-
-def _may_link(n: np.ndarray, bitmaps: list[bytes], num: int, den: int) -> np.ndarray:
-    """Which sets may be similar to another one. Bits that differ in two parity bitmaps are at most the
-    elements that differ; a bitmap is folded once to compare it with those of half its width."""
-    widths = np.array([len(b) for b in bitmaps])
-    keep = np.zeros(len(n), bool)
-    for width in np.unique(widths):
-        own, wider = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
-        rows = np.concatenate([own, wider])
-        maps = np.frombuffer(b"".join(bitmaps[i] for i in own), np.uint64).reshape(len(own), -1)
-        if len(wider):
-            halves = np.frombuffer(b"".join(bitmaps[i] for i in wider), np.uint64).reshape(len(wider), 2, -1)
-            maps = np.concatenate([maps, halves[:, 0] ^ halves[:, 1]])
-        for i in range(min(len(own), len(rows) - 1)):
-            others = rows[i + 1 :]
-            if keep[rows[i]] and keep[others].all():
-                continue
-            a, b = n[rows[i]], n[others]
-            fits = np.flatnonzero((np.minimum(a, b) * den >= np.maximum(a, b) * num))
-            apart = np.bitwise_count(maps[i + 1 + fits] ^ maps[i]).sum(1, dtype=np.int64)
-            near = fits[a + b[fits] - 2 * needed_overlap(a, b[fits], num, den) >= apart]
-            if len(near):
-                keep[rows[i]] = keep[others[near]] = True
-    return keep
-
-
-def _likely(rows: DataFrame, num: int, den: int) -> DataFrame:
-    """Of ``lead``, ``part``, ``parts``, ``id``, ``n``, ``bitmap``, the rows whose set may be similar to another
-    one of the lead by size and bitmap; leads in several parts keep all."""
-
-    def run(batches):
-        for group in _runs(batches, 2):
-            group = group.combine_chunks()
-            if group["parts"][0].as_py() == 1:
-                if group.num_rows < 2:
-                    continue
-                group = group.filter(pa.array(_may_link(group["n"].to_numpy(), group["bitmap"].to_pylist(), num, den)))
-            yield from group.select(["lead", "part", "parts", "id"]).to_batches()
-
-    kind = dict(rows.dtypes)["id"]
-    return _by_lead(rows).mapInArrow(run, f"lead {kind}, part int, parts int, id {kind}")
-
-
-def link_sets(sets: list[np.ndarray], lead: int, num: int, den: int, probes: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links that connect all sets which chains of similar pairs connect.
-
-    ``lead`` is the place of the set that the others are first compared with. With ``probes``
-    (a flag for each set), sets without the flag are compared with the lead and the probes only."""
-    n = np.array([len(s) for s in sets])
-    ends = np.cumsum(n)
-    shingles, place = np.unique(np.concatenate(sets), return_inverse=True)
-    own = [place[e - k : e] for e, k in zip(ends, n)]
-    mark = np.zeros(len(shingles), np.int32)
-    mark[own[lead]] = 1
-    with_lead = np.add.reduceat(mark[place], ends - n)
-    group = np.arange(len(sets))
-    links = []
-
-    def join(i: int, others: np.ndarray) -> None:
-        for j in others:
-            if group[i] != group[j]:
-                links.append((i, int(j)))
-                group[group == group[j]] = group[i]
-
-    similar = with_lead >= needed_overlap(n[lead], n, num, den)
-    similar[lead] = False
-    join(lead, np.flatnonzero(similar))
-    rest = np.flatnonzero(group != group[lead])
-    if probes is not None:
-        rest = rest[probes[rest]]
-    if not len(rest) or len(sets) == 2:
-        return links
-    # What each set has besides the lead's shingles (+1) and lacks of them (-1); a set unlike the lead keeps its own.
-    derived = 2 * with_lead > n[lead]
-    changes, signs = [], []
-    for i, s in enumerate(own):
-        if derived[i]:
-            more, less = s[mark[s] == 0], np.setdiff1d(own[lead], s, assume_unique=True)
-            changes.append(np.concatenate([more, less]))
-            signs.append(np.repeat(np.array([1, -1], np.int32), [len(more), len(less)]))
-        else:
-            changes.append(s)
-            signs.append(np.ones(len(s), np.int32))
-    owner = np.repeat(np.arange(len(sets)), [len(c) for c in changes])
-    changes, signs = np.concatenate(changes), np.concatenate(signs)
-    mark[:] = 0
-    for i in rest:
-        if (group == group[i]).all():
-            break
-        mark[own[i]] = 1
-        overlap = np.bincount(owner, signs * mark[changes], len(sets)) + derived * with_lead[i]
-        mark[own[i]] = 0
-        near = overlap >= needed_overlap(n[i], n, num, den)
-        near[i] = False
-        join(i, np.flatnonzero(near))
-    return links
-
-
-def _link(rows: DataFrame, num: int, den: int) -> DataFrame:
-    """Edges ``a``, ``b`` among the sets of each lead and part; rows: ``lead``, ``part``, ``id``, ``probe``, ``shingles``."""
-
-    def run(batches):
-        for group in _runs(batches, 2):
-            ids, lead = group["id"].to_pylist(), group["lead"][0].as_py()
-            if len(ids) < 2:
-                continue
-            sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
-            links = link_sets(sets, ids.index(lead) if lead in ids else 0, num, den, group["probe"].to_numpy())
-            if links:
-                a, b = zip(*links)
-                yield pa.RecordBatch.from_arrays([pa.array([ids[i] for i in a], group["id"].type), pa.array([ids[i] for i in b], group["id"].type)], ["a", "b"])
-
-    kind = dict(rows.dtypes)["id"]
-    return _by_lead(rows).mapInArrow(run, f"a {kind}, b {kind}")
-
-
-def _fetch(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """``id`` and ``shingles`` (sorted 64-bit hashes) of the given documents."""
-
-    def run(batches):
-        for batch in batches:
-            sets = [s.tobytes() for s in _sets(batch, 1, size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
-
-    wanted = texts.join(broadcast_if_small(ids), "id", "left_semi")
-    return wanted.mapInArrow(run, f"id {dict(texts.dtypes)['id']}, shingles binary")
-
-
-def _edges(texts: DataFrame, sets: DataFrame, size: int, num: int, den: int) -> DataFrame:
-    under = stored(_leads(sets, num, den), "leads")
-    light = sets.select("id", "n", "bitmap")
-    rows = under.join(light, "id")
-    weight = rows.groupBy("lead").agg(F.ceil(F.sum("n") / PART_SHINGLES).cast("int").alias("parts"))
-    split = broadcast_if_small(stored(weight.filter("parts > 1"), "split"))
-    parts = F.coalesce("parts", F.lit(1))
-    rows = rows.join(split, "lead", "left").withColumn("parts", parts)
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    likely = stored(_likely(rows.select("lead", "part", "parts", "id", "n", "bitmap"), num, den), "likely")
-    ids = stored(likely.select("id").unionByName(likely.filter("parts > 1").select(F.col("lead").alias("id"))).distinct(), "wanted")
-    fetched = stored(_fetch(texts, ids, size), "sets")
-    members = likely.filter((F.col("parts") == 1) | (F.col("id") != F.col("lead")))
-    leads = likely.filter("parts > 1").select("lead", "parts").distinct().select("lead", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "parts", F.col("lead").alias("id"))
-    everyone = members.select("lead", "part", "parts", "id").unionByName(leads).withColumn("probe", F.col("parts") == 1)
-    edges = _link(everyone.join(fetched, "id").select("lead", "part", "id", "probe", "shingles"), num, den)
-    if split.isEmpty():
-        return edges
-    # Sets of a split lead that the lead itself does not link are compared in every part.
-    edges = stored(edges, "links")
-    linked = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    apart = members.filter("parts > 1").join(linked.select(F.col("a").alias("lead"), F.col("b").alias("id")), ["lead", "id"], "left_anti")
-    probes = apart.select("lead", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "parts", "id").withColumn("probe", F.lit(True))
-    everyone = everyone.filter("parts > 1").join(probes.select("lead", "part", "id"), ["lead", "part", "id"], "left_anti").unionByName(probes)
-    return edges.unionByName(_link(everyone.join(fetched, "id").select("lead", "part", "id", "probe", "shingles"), num, den))
-
-
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, threshold: tuple[int, int] = (8, 10)) -> DataFrame:
     """Per document ``n_shingles`` and ``component_id``, the smallest id that it reaches over
     links of a Jaccard similarity of at least ``threshold`` (numerator, denominator).
@@ -311,18 +114,12 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     words, but not none, is one shingle. Null and empty texts have no shingles and link with
     nothing. Rows with a null id get a null component; rows that repeat an id are one node."""
     num, den = threshold
+    if 2 * num < den:
+        raise ValueError("similar documents need a threshold of at least one half")
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     every = stored(_summaries(texts, size, num, den), "summaries")
-    known = every.filter("n > 0 and id is not null")
-    sets = known.groupBy("print").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap"), F.first("prefix").alias("prefix"), F.count(F.lit(1)).alias("copies"))
-    sets = stored(sets, "distinct")
-    equal = sets.filter("copies > 1").select("print", F.col("id").alias("first_id"))
-    edges = _edges(texts.filter("id is not null"), sets, size, num, den)
-    same = known.join(equal, "print").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
-    found = connected_components(edges.unionByName(same))
-    return every.join(found, every["id"] == found["node"], "left").select(
-        F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
-    )
+    found = connected_documents(texts, every, lambda sets: _leads(sets, num, den), size, num, den)
+    return found.select(F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
 def drop_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, threshold: tuple[int, int] = (8, 10)) -> DataFrame:

@@ -12,6 +12,7 @@ from triplake.llm import (
     contamination,
     exact_copies,
     language,
+    min_max_hash,
     near_copies,
     packing,
     personal_data,
@@ -67,6 +68,11 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies.similar_documents(table(spark, data_dir, "documents"), size=3, threshold=(90, 100))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of at least 0.85 over runs of five words, and the one that stays."""
+    return min_max_hash.near_duplicates(table(spark, data_dir, "documents"), size=5, threshold=(85, 100))
+
+
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned outside the held-out third."""
     docs = table(spark, data_dir, "documents")

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
-_BASE = 0x9E3779B97F4A7C15 | 1
 _GOLDEN, _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
-#: A random 64-bit value for each byte; A-Z share those of a-z.
-_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_CODES[65:91] = _CODES[97:123]
+LONG_WORD = 1 << 10
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -40,18 +40,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_POWERS: dict[str, np.ndarray] = {}
-
-
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first powers of the base and of its inverse modulo 2^64."""
-    if len(_POWERS.get("up", ())) < n:
-        n = max(n, SLICE_BYTES)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(n, np.uint64(base))
-            steps[0] = 1
-            _POWERS[name] = np.multiply.accumulate(steps)
-    return _POWERS["up"], _POWERS["down"]
+def _byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of pieces of ``data``, taken eight bytes at a time; every step scrambles all bits.
+    Pieces beyond ``LONG_WORD`` bytes are hashed one by one."""
+    left = ends - starts
+    hashes = mix(left.astype(np.uint64) * _GOLDEN)
+    eights = np.lib.stride_tricks.sliding_window_view(np.concatenate([data, np.zeros(8, np.uint8)]), 8)
+    rows = np.flatnonzero(left <= LONG_WORD)
+    at = 0
+    while len(rows):
+        block = eights[starts[rows] + at].view("<u8").ravel()
+        spare = np.maximum(8 - (left[rows] - at), 0).astype(np.uint64) * np.uint64(8)
+        hashes[rows] = mix((hashes[rows] ^ (block << spare)) * _M1 + _GOLDEN)
+        at += 8
+        rows = rows[left[rows] > at]
+    for i in np.flatnonzero(left > LONG_WORD):
+        hashes[i] = int.from_bytes(hashlib.blake2b(data[starts[i] : ends[i]], digest_size=8).digest(), "little")
+    return hashes
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,11 +75,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     tails = heads[heads > 0] - 1
     after[tails] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    up, down = _powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * up[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts] + _GOLDEN * (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, offsets)
+    return _byte_hashes(_LOWER[data], starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
