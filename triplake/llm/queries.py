@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,10 @@ from triplake.llm import (
     personal_data,
     quality,
     token_counts,
+    vector_codes,
     warc,
 )
+from triplake.llm.stored import broadcast_if_small, stored
 
 SEQUENCE = 2048
 
@@ -122,3 +125,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, personal_data.KINDS), F.sha2(listed(exact).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes and errors of all vectors, the error of each label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding", keep=("label",))
+    codes = stored(codes, "codes")
+    labels = stored(codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "labels")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    found = codes.join(broadcast_if_small(labels), F.col("label").eqNullSafe(F.col("of_label")))
+    return found.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

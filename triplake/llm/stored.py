@@ -17,13 +17,13 @@ def shared_folder(spark, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/corpus-{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Cuts the lineage where several plans read the same rows. The files survive lost
-    executors and take less room than a checkpoint of the same rows."""
+    executors and take less room than a checkpoint of the same rows. ``options`` are the writer's."""
     path = shared_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
