@@ -256,11 +256,12 @@ def connected_documents(texts: DataFrame, every: DataFrame, groups: Callable[[Da
 
     ``every`` (stored) has for each row of ``texts`` its set's ``id``, ``n``, ``print``, ``bitmap`` and what ``groups``
     needs to bring together sets that may be similar (see ``linked_sets``). Equal sets are merged before, so
-    ``groups`` gets each set once. Rows with a null id get a null component; rows that repeat an id are one node."""
+    ``groups`` gets each set once and no task gets all copies of a text. Rows with a null id get a null component."""
     known = every.filter("n > 0 and id is not null")
     rest = [F.first(c).alias(c) for c in every.columns if c not in ("id", "print")]
     sets = stored(known.groupBy("print").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), *rest), "distinct")
-    equal = sets.filter("copies > 1").select("print", F.col("id").alias("b"))
-    edges = linked_sets(texts.filter("id is not null"), groups(sets), sets, size, num, den)
-    found = connected_components(edges.unionByName(known.join(equal, "print").select(F.col("id").alias("a"), "b")))
-    return every.join(found, every["id"] == found["node"], "left").select("id", "n", F.coalesce("component", "id").alias("component"))
+    found = connected_components(linked_sets(texts.filter("id is not null"), groups(sets), sets, size, num, den))
+    merged = sets.join(found, sets["id"] == found["node"], "left").filter("copies > 1 or component is not null")
+    merged = stored(merged.select("print", F.coalesce("component", "id").alias("component")), "merged")
+    own = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
+    return every.join(broadcast_if_small(merged), "print", "left").select("id", "n", own.alias("component"))
