@@ -120,6 +120,17 @@ def test_forecast_backtest_scores_every_held_out_hour(spark, sf001):
     assert row["actual_trips"] == held_out
 
 
+def test_models_keep_trips_of_infinite_distance(spark):
+    """Trips made up for this test; every tenth has no usable distance."""
+    trips = spark.range(2000).selectExpr(
+        "timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(int(id % 360)) AS pickup_datetime", "IF(id % 10 = 0, double('Infinity'), 1.0 + id % 17) AS trip_distance",
+        "3.0 * (1 + id % 17) AS fare_amount", "int(id % 17) AS trip_duration", "1 AS pickup_hour", "1 AS pickup_day", "IF(id % 7 = 0, NULL, 1) AS RatecodeID", "1 AS pickup_location_id", "2 AS dropoff_location_id",
+    )
+    for found in (models.fare_amount_model(trips).first(), models.trip_duration_model(trips).first()):
+        assert found.train_rows + found.test_rows == 2000 - trips.filter("pickup_datetime >= '2025-01-01'").count()
+        assert found.median_abs_error <= 0.5 * found.baseline_median_abs_error
+
+
 def test_duration_model_beats_constant_baseline(spark, sf001):
     row = models.trip_duration_model(gold_rows(spark, sf001)).first()
     assert row["train_rows"] > 0 and row["test_rows"] > 0

@@ -40,11 +40,14 @@ def _month_between(ts: str, bounds: tuple[str, str]) -> F.Column:
     return (m >= F.lit(bounds[0])) & (m <= F.lit(bounds[1]))
 
 
+#: Stands for a missing feature value; far below all real ones, so that a split can set those rows apart.
+MISSING = -1e9
+
+
 def _finite(c: str) -> F.Column:
-    """The column as a double with NaN and infinities replaced by NULL (the assembler
-    keeps NULL as NaN, which the trees send down a learned branch)."""
+    """The column as a double, with ``MISSING`` for NULL, NaN and infinities."""
     x = F.col(c).cast("double")
-    return F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x)
+    return F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x).otherwise(MISSING)
 
 
 def holdout_regression(
@@ -74,7 +77,7 @@ def holdout_regression(
     test = data.filter("_test")
     model = Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"),
+            VectorAssembler(inputCols=list(features), outputCol="features"),
             RandomForestRegressor(
                 featuresCol="features",
                 labelCol="compressed",

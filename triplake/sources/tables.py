@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.schemas import RAW_TRIP_SCHEMA, TRIP_FILES_SCHEMA, ZONES_SCHEMA
+from triplake.sources.headed_csv import FILE, HeadedCsv
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,31 +41,19 @@ def read_trip_csv(spark: SparkSession, path: str | list[str], file_id: int | Col
 
     Columns are bound by each file's own header, so files with and without the exporter's
     blank index column (read as ``_c0``), or with another order of columns, load alike in one
-    call; a raw column missing from a file is NULL. A first pass takes the header lines, and the
-    files of each distinct header are read together. Unparsable values become NULL. Unquoted
+    call; a raw column missing from a file is NULL. Unparsable values become NULL. Unquoted
     nothing is NULL and quoted nothing is empty text. ``file_id`` fills the delivery column when
-    the files do not carry one; as a column it may refer to ``_metadata.file_path``.
+    the files do not carry one; as a column it may refer to ``source_file``, the line's file.
     """
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
-    named = F.col("value").contains("tpep_pickup_datetime") & F.col("value").contains("tpep_dropoff_datetime")
-    groups: dict[str, list[str]] = {}
-    for row in lines.filter(named).distinct().orderBy("file").collect():
-        groups.setdefault(row.value, []).append(row.file)
-    reader = (
-        spark.read.option("header", "true").option("inferSchema", "false").option("multiLine", "true")
-        .option("quote", '"').option("escape", '"').option("nullValue", "\x00").option("emptyValue", "")
-    )
-    parts = []
-    for files in groups.values():
-        text = reader.csv(files)
-        present = set(text.columns)
-        columns = []
-        for field in RAW_TRIP_SCHEMA.fields:
-            value = F.lit(None)
-            if field.name in present:
-                value = F.col(f"`{field.name}`").try_cast(field.dataType)
-            elif field.name == "file_id" and file_id is not None:
-                value = file_id if isinstance(file_id, Column) else F.lit(file_id)
-            columns.append(value.cast(field.dataType).alias(field.name))
-        parts.append(text.select(*columns))
-    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], RAW_TRIP_SCHEMA)
+    spark.dataSource.register(HeadedCsv)
+    reader = spark.read.format(HeadedCsv.name()).option("columns", ",".join(RAW_TRIP_SCHEMA.names))
+    text = reader.option("paths", json.dumps([path] if isinstance(path, str) else path)).load()
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in RAW_TRIP_SCHEMA.fields}
+    if file_id is not None:
+        typed["file_id"] = F.coalesce(typed["file_id"], file_id if isinstance(file_id, Column) else F.lit(file_id).cast("long"))
+    return text.select(*(value.alias(name) for name, value in typed.items()))
+
+
+def delivery_of_file() -> Column:
+    """The delivery in whose folder (``file_id=N``) a CSV line's file lies."""
+    return F.regexp_extract(FILE, "file_id=([0-9]+)", 1).try_cast("long")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triplake.schemas import RAW_TRIP_SCHEMA
-from triplake.sources.tables import read_trip_csv
+from triplake.sources.tables import delivery_of_file, read_trip_csv
 
 ARRIVALS_SCHEMA = T.StructType(
     [
@@ -70,8 +70,7 @@ def delivery_lines(spark: SparkSession, landing_dir: str, arrived: list[Row]) ->
     if folders["parquet"]:
         parts.append(spark.read.schema(RAW_TRIP_SCHEMA).option("basePath", root).parquet(*folders["parquet"]))
     if folders["csv"]:
-        delivery = F.regexp_extract(F.col("_metadata.file_path"), "file_id=([0-9]+)", 1).cast("long")
-        parts.append(read_trip_csv(spark, folders["csv"], delivery))
+        parts.append(read_trip_csv(spark, folders["csv"], delivery_of_file()))
     lines = reduce(DataFrame.unionByName, parts).select(*RAW_TRIP_SCHEMA.names)
     log = spark.createDataFrame(arrived, ARRIVALS_SCHEMA).drop("format")
     # The log rows of one batch are a local table of known size, so every line finds its row in place.
