@@ -10,7 +10,7 @@ at run time. Either way the fact is not shuffled while dimensions stay small.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -235,8 +235,8 @@ def trip_analytics(
     return out.select(*WIDE_COLUMNS)
 
 
-def label_gold(gold: DataFrame, zones: DataFrame) -> DataFrame:
-    """The wide rows in a single pass over gold.
+def label_gold(gold: DataFrame, zones: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The wide rows in a single pass over gold, followed by the gold columns named in ``keep``.
 
     Gives the same rows as building the dimensions from gold and joining them to the
     fact: every code and date of the fact is in its dimension by construction, so the
@@ -274,4 +274,5 @@ def label_gold(gold: DataFrame, zones: DataFrame) -> DataFrame:
         "g.trip_duration",
         f"{label('RatecodeID', RATECODE_LABELS, RATECODE_DEFAULT)} AS ratecode_name",
         f"{label('payment_type', PAYMENT_LABELS, PAYMENT_DEFAULT)} AS payment_type",
+        *(f"g.{c}" for c in keep),
     )

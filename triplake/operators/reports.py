@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -196,6 +197,39 @@ def _text(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit("NULL"))
 
 
+def _groupings() -> tuple[list[tuple[str, ...]], list[str]]:
+    """The reports' distinct grouping keys, and all of their columns."""
+    groupings = list(dict.fromkeys(report.keys for report in REPORTS.values()))
+    return groupings, sorted({k for g in groupings for k in g})
+
+
+def report_measures(wide: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The measures that all reports are finished from, in one pass: a row for each group of each grouping (told apart by
+    ``_gid``), kept apart by the columns of ``by`` if given. Measures of disjoint sets of trips add up."""
+    groupings, keys = _groupings()
+    return wide.groupingSets([[*by, *g] for g in groupings], *by, *keys).agg(*_measures(), F.grouping_id(*by, *keys).alias("_gid"))
+
+
+def add_measures(parts: DataFrame) -> DataFrame:
+    """The measures of several sets of trips, added up to those of all of them."""
+    _, keys = _groupings()
+    return parts.groupBy("_gid", *keys).agg(*(F.sum(name).alias(name) for name in MEASURE_SQL))
+
+
+def finish_reports(grouped: DataFrame) -> DataFrame:
+    """The ten reports, stacked, from the (stored) measures of :func:`report_measures`."""
+    _, keys = _groupings()
+    parts = []
+    for name, report in REPORTS.items():
+        gid = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in report.keys)
+        out = report.finish(grouped.filter(F.col("_gid") == gid).drop("_gid"))
+        label = F.concat_ws(" -> ", *[_text(c) for c in report.keys]) if report.keys else F.lit("")
+        parts.append(
+            out.select(F.lit(name).alias("report"), label.alias("label"), F.col(report.value).cast("string").alias("value"))
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def report_suite(wide: DataFrame) -> DataFrame:
     """All ten reports stacked as (report, label, value) text rows, from one pass.
 
@@ -203,28 +237,7 @@ def report_suite(wide: DataFrame) -> DataFrame:
     'NULL' for a NULL group and '' for one-row reports; ``value`` is the report's
     measure exactly as that report gives it.
     """
-    groupings: list[tuple[str, ...]] = []
-    for report in REPORTS.values():
-        if report.keys not in groupings:
-            groupings.append(report.keys)
-    all_keys = sorted({k for g in groupings for k in g})
     # The grouped measures hold one row per group (months, zones, labels, borough
     # pairs), so they are stored once; otherwise each report's grouping filter is
     # pushed into the aggregation and the pass would run once per report.
-    grouped = cut_lineage(
-        wide.groupingSets([list(g) for g in groupings], *all_keys).agg(
-            *_measures(), F.grouping_id(*all_keys).alias("_gid")
-        )
-    )
-    parts = []
-    for name, report in REPORTS.items():
-        gid = sum(1 << (len(all_keys) - 1 - i) for i, k in enumerate(all_keys) if k not in report.keys)
-        out = report.finish(grouped.filter(F.col("_gid") == gid).drop("_gid"))
-        label = F.concat_ws(" -> ", *[_text(c) for c in report.keys]) if report.keys else F.lit("")
-        parts.append(
-            out.select(F.lit(name).alias("report"), label.alias("label"), F.col(report.value).cast("string").alias("value"))
-        )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return finish_reports(cut_lineage(report_measures(wide)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.operators import analytics, approx, deliveries, dimensional, graph, models, profiling, quality, reports
+from triplake.operators import analytics, approx, audits, deliveries, dimensional, fleet, graph, models, profiling, quality, reports
 from triplake.operators.cleaning import filter_anomalies, rename_columns, silver_with_file, to_silver
 from triplake.plans.frames import bronze_rows, gold_rows, raw_lines, silver_rows, wide_rows
 from triplake.plans.pipeline import DIMENSIONS
@@ -376,3 +376,36 @@ def peak_active_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most trips under way at once, per date."""
     lines = deliveries.dedup_redelivered_trips(raw_lines(spark, data_dir), read_trip_files(spark, data_dir))
     return analytics.peak_active_trips(to_silver(lines))
+
+
+# ---- fleet and limits ----------------------------------------------------------
+
+
+def _counted_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines with one copy of each delivered file."""
+    return deliveries.dedup_redelivered_trips(read_trip_records(spark, data_dir), read_trip_files(spark, data_dir))
+
+
+def shared_ride_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of zones, trips that ran at the same time as another one between them."""
+    return fleet.shared_ride_potential(to_silver(_counted_once(spark, data_dir)))
+
+
+def zone_vehicle_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and hour, vehicles leaving and arriving with the running balance."""
+    return fleet.zone_vehicle_balance(to_silver(_counted_once(spark, data_dir)))
+
+
+def congestion_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup borough and hour, how much longer a mile takes than in the fastest hour."""
+    return fleet.congestion_delay_by_hour(gold_rows(spark, data_dir), read_taxi_zones(spark, data_dir))
+
+
+def stuck_clock_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup times that suspiciously many raw lines share."""
+    return audits.stuck_clock_times(raw_lines(spark, data_dir))
+
+
+def column_outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of every numeric raw column and the lines far outside them."""
+    return audits.column_outlier_profile(raw_lines(spark, data_dir))

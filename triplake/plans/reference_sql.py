@@ -928,8 +928,107 @@ FROM gold
 """
 )
 
+_ONE_COPY = """
+landed AS (SELECT file_id, count(*) AS n FROM trip_records GROUP BY 1),
+ranked AS (
+  SELECT f.file_id, row_number() OVER (PARTITION BY f.file_name, f.checksum
+                                       ORDER BY coalesce(l.n, 0) DESC, f.landed_at, f.file_id) AS rn
+  FROM trip_files f LEFT JOIN landed l USING (file_id)
+),
+all_lines AS (SELECT * FROM trip_records),
+once AS (SELECT * FROM all_lines WHERE file_id NOT IN (SELECT file_id FROM ranked WHERE rn > 1)),
+"""
+# Silver and gold rows of the lines that remain once each delivered file counts once.
+_WITH_CLEAN_ONCE = "WITH " + _ONE_COPY + _CLEAN.replace("FROM trip_records", "FROM once")
+
+SHARED_RIDE_POTENTIAL = (
+    _WITH_CLEAN_ONCE
+    + """
+, trips AS (
+  SELECT row_number() OVER () AS id, * FROM (SELECT DISTINCT * FROM silver) WHERE dropoff_datetime > pickup_datetime
+), pairs AS (
+  SELECT a.id AS a, b.id AS b, a.pickup_location_id, a.dropoff_location_id
+  FROM trips a JOIN trips b ON a.pickup_location_id = b.pickup_location_id AND a.dropoff_location_id = b.dropoff_location_id
+   AND a.id < b.id AND a.pickup_datetime < b.dropoff_datetime AND b.pickup_datetime < a.dropoff_datetime
+), met AS (SELECT a AS id FROM pairs UNION SELECT b FROM pairs),
+counted AS (SELECT pickup_location_id, dropoff_location_id, count(*) AS n FROM pairs GROUP BY ALL)
+SELECT t.pickup_location_id, t.dropoff_location_id, count(*) AS trips, count(m.id) AS shareable_trips, coalesce(any_value(c.n), 0) AS overlapping_pairs
+FROM trips t LEFT JOIN met m USING (id)
+LEFT JOIN counted c ON c.pickup_location_id = t.pickup_location_id AND c.dropoff_location_id = t.dropoff_location_id
+GROUP BY 1, 2
+"""
+)
+
+ZONE_VEHICLE_BALANCE = (
+    _WITH_CLEAN_ONCE
+    + """
+, moves AS (
+  SELECT pickup_location_id AS location_id, date_trunc('hour', pickup_datetime) AS hour_start, 1 AS o, 0 AS i FROM silver
+  UNION ALL SELECT dropoff_location_id, date_trunc('hour', dropoff_datetime), 0, 1 FROM silver
+), hours AS (
+  SELECT location_id, hour_start, CAST(sum(o) AS BIGINT) AS departures, CAST(sum(i) AS BIGINT) AS arrivals FROM moves GROUP BY 1, 2
+)
+SELECT *, CAST(sum(arrivals - departures) OVER (PARTITION BY location_id ORDER BY hour_start) AS BIGINT) AS balance FROM hours
+"""
+)
+
+CONGESTION_DELAY_BY_HOUR = (
+    WITH_CLEAN
+    + """
+, medians AS (
+  SELECT z.Borough AS pickup_borough, g.pickup_hour, count(*) AS trips,
+         median((epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 60000000 / trip_distance) AS median_pace
+  FROM gold g LEFT JOIN taxi_zones z ON g.pickup_location_id = z.LocationID
+  WHERE dropoff_datetime > pickup_datetime AND trip_distance < 'Infinity'::DOUBLE
+  GROUP BY 1, 2
+)
+SELECT *, median_pace / min(median_pace) OVER (PARTITION BY pickup_borough) AS delay FROM medians
+"""
+)
+
+STUCK_CLOCK_TIMES = """
+SELECT tpep_pickup_datetime AS pickup_datetime, count(*) AS lines FROM trip_records
+WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1
+HAVING count(*) >= 0.00005 * (SELECT count(tpep_pickup_datetime) FROM trip_records)
+"""
+
+TOTAL_AMOUNT_AUDIT = """
+WITH each AS (
+  SELECT VendorID, total_amount - (fare_amount + extra + mta_tax + tip_amount + tolls_amount + improvement_surcharge + congestion_surcharge) AS d
+  FROM trip_records
+), judged AS (
+  SELECT VendorID, CASE WHEN CAST(d AS VARCHAR) NOT IN ('nan', '-nan', 'inf', '-inf') THEN CAST(round(d, 2) AS DECIMAL(18,2)) END AS d FROM each
+)
+SELECT VendorID, CASE WHEN d IS NULL THEN 'unknown' WHEN d = 0 THEN 'match' WHEN d > 0 THEN 'over' ELSE 'under' END AS verdict,
+       count(*) AS lines, CAST(sum(d) AS DECIMAL(18,2)) AS difference
+FROM judged GROUP BY 1, 2
+"""
+
+STABLE_TRIP_IDS = f"""
+SELECT row_number() OVER (ORDER BY f.landed_at NULLS LAST, r.file_id, r.VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
+         passenger_count, trip_distance, fare_amount, total_amount, payment_type, RatecodeID, store_and_fwd_flag) AS trip_id,
+       r.file_id, VendorID, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+       PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id, passenger_count, trip_distance, fare_amount, total_amount,
+       payment_type, RatecodeID, store_and_fwd_flag
+FROM trip_records r LEFT JOIN trip_files f USING (file_id) WHERE {_KEEP}
+"""
+
+CHECKED_DELIVERY_PUBLISH = f"""
+WITH landed AS (SELECT file_id, count(*) AS n, count(*) FILTER (WHERE {_KEEP}) AS clean FROM trip_records GROUP BY 1),
+checked AS (SELECT f.*, coalesce(l.clean, 0) AS clean, coalesce(declared_rows > coalesce(l.n, 0), false) AS short FROM trip_files f LEFT JOIN landed l USING (file_id)),
+copies AS (SELECT *, row_number() OVER (PARTITION BY file_name, checksum ORDER BY landed_at, file_id) AS place FROM checked),
+placed AS (SELECT *, min(CASE WHEN NOT short THEN place END) OVER (PARTITION BY file_name, checksum) AS first_whole FROM copies)
+SELECT file_id, CASE WHEN first_whole IS NULL THEN 'held' WHEN place < first_whole THEN 'replaced' WHEN place = first_whole THEN 'published' ELSE 'repeat' END AS status,
+       CASE WHEN place = first_whole THEN clean ELSE 0 END AS gold_rows
+FROM placed
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
+    "shared_ride_potential": SHARED_RIDE_POTENTIAL,
+    "zone_vehicle_balance": ZONE_VEHICLE_BALANCE,
+    "congestion_delay_by_hour": CONGESTION_DELAY_BY_HOUR,
+    "stuck_clock_times": STUCK_CLOCK_TIMES,
     "raw_anomaly_rows": RAW_ANOMALY_ROWS,
     "nonpositive_distance_count": NONPOSITIVE_DISTANCE_COUNT,
     "trips_by_hour_raw": TRIPS_BY_HOUR_RAW,
@@ -984,6 +1083,9 @@ REFERENCE_SQL = {
 # Reference SQL for jobs that write layers or tables; their results are the stored
 # rows read back.
 STORED_REFERENCE_SQL = {
+    "total_amount_audit": TOTAL_AMOUNT_AUDIT,
+    "stable_trip_ids": STABLE_TRIP_IDS,
+    "checked_delivery_publish": CHECKED_DELIVERY_PUBLISH,
     "bronze_ingest": BRONZE_INGEST,
     "silver_clean": SILVER_CLEAN,
     "silver_quality_gate": SILVER_QUALITY_GATE,

@@ -7,13 +7,18 @@ returns the stored rows read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triplake.operators import deliveries, fares
+from triplake.operators import audits, deliveries, fares, history, ranges
+from triplake.operators.cleaning import silver_with_file
+from triplake.operators.dimensional import label_gold
+from triplake.operators.enrich import to_gold
 from triplake.operators.reports import report_suite
 from triplake.plans import pipeline
 from triplake.plans.frames import gold_rows, silver_rows
+from triplake.schemas import SILVER_COLUMNS, WIDE_COLUMNS
 from triplake.session import job_database, job_lake_dir
 from triplake.sources import storage
 from triplake.sources.tables import read_taxi_zones, read_trip_files, read_trip_records
@@ -139,3 +144,60 @@ def fare_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, database = _lake(spark, "fare_errors", data_dir), job_database("fare_errors", data_dir)
     storage.parquet_sink(fares.fare_errors(gold_rows(spark, data_dir)), lake.path("fare_errors"))
     return storage.external_parquet_table(spark, database, "fare_errors", lake.path("fare_errors"))
+
+
+def total_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor, lines whose total is, or isn't, the sum of its amounts; those that don't add up are stored."""
+    lake = _lake(spark, "total_amount_audit", data_dir)
+    judged = audits.with_total_difference(read_trip_records(spark, data_dir))
+    storage.parquet_sink(judged.filter("verdict IN ('over', 'under')"), lake.path("claims"))
+    return audits.total_amount_audit(judged)
+
+
+def stable_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows numbered by landing time, delivery and values, stored; a rebuild gives the same numbers."""
+    lake = _lake(spark, "stable_trip_ids", data_dir)
+    landed = read_trip_files(spark, data_dir).select("file_id", "landed_at")
+    rows = silver_with_file(read_trip_records(spark, data_dir)).join(landed, "file_id", "left")
+    order = [F.col("landed_at").asc_nulls_last(), F.col("file_id"), *map(F.col, SILVER_COLUMNS)]
+    numbered = ranges.number_rows(rows, order, "trip_id").select("trip_id", "file_id", *SILVER_COLUMNS)
+    storage.parquet_sink(numbered, lake.path("numbered_trips"))
+    return spark.read.parquet(lake.path("numbered_trips"))
+
+
+def checked_delivery_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the gold rows of complete deliveries, each file once, and store the lines of held ones apart."""
+    lake, lines = _lake(spark, "checked_delivery_publish", data_dir), read_trip_records(spark, data_dir)
+    storage.parquet_sink(deliveries.publication(lines, read_trip_files(spark, data_dir)), lake.path("publication"))
+    status = spark.read.parquet(lake.path("publication"))
+
+    def of(kind: str) -> DataFrame:
+        return lines.join(status.filter(F.col("status") == kind).select("file_id"), "file_id", "left_semi")
+
+    storage.parquet_sink(of("held"), lake.path("held_lines"))
+    storage.parquet_sink(to_gold(silver_with_file(of("published")), keep=["file_id"]), lake.path("published_gold"))
+    rows = spark.read.parquet(lake.path("published_gold")).groupBy("file_id").agg(F.count(F.lit(1)).alias("gold_rows"))
+    return status.join(rows, "file_id", "left").select("file_id", "status", F.coalesce("gold_rows", F.lit(0)).alias("gold_rows"))
+
+
+def zone_history_star(spark: SparkSession, gold: DataFrame, locations: DataFrame, lake: pipeline.Lake, database: str) -> DataFrame:
+    """Store and register the location dimension with its versions (``locations``, see :mod:`triplake.operators.history`) and
+    the wide table with the zone names valid at pickup. Returns each version with its number of pickups and drop-offs."""
+    storage.ensure_database(spark, database, lake.path(f"catalog/{database}.db"))
+    order = Window.partitionBy("location_id").orderBy(F.col("valid_from").asc_nulls_first())
+    storage.parquet_sink(locations.withColumn("version", F.row_number().over(order)), lake.path("dim_location_history"))
+    versions = storage.external_parquet_table(spark, database, "dim_location_history", lake.path("dim_location_history"))
+    roles = {"pickup_location_id": "pickup", "dropoff_location_id": "dropoff"}
+    named = history.as_of_join(gold, versions, "location_id", roles, "pickup_datetime", ["borough", "zone", "version"])
+    ids = [*roles, "pickup_version", "dropoff_version"]
+    # Trips get their names here, so the usual labels are added with an empty lookup.
+    names = ["pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone"]
+    no_zones = spark.createDataFrame([], "LocationID int, Borough string, Zone string")
+    kept = named.withColumnsRenamed({c: f"{c}_then" for c in names})
+    wide = label_gold(kept, no_zones, keep=[*ids, *(f"{c}_then" for c in names)]).drop(*names).withColumnsRenamed({f"{c}_then": c for c in names})
+    storage.parquet_sink(wide.select(*WIDE_COLUMNS, *ids), lake.path("trip_analytics"))
+    stored = storage.external_parquet_table(spark, database, "trip_analytics", lake.path("trip_analytics"))
+    ends = F.array(*(F.struct(F.col(c).alias("location_id"), F.col(f"{role}_version").alias("version"), F.lit(role).alias("role")) for c, role in roles.items()))
+    used = stored.select(F.inline(ends)).groupBy("location_id", "version").agg(*(F.count_if(F.col("role") == role).alias(f"{role}s") for role in roles.values()))
+    counts = [F.coalesce(f"{role}s", F.lit(0)).alias(f"{role}s") for role in roles.values()]
+    return versions.join(used, ["location_id", "version"], "left").select("location_id", *history.VALIDITY, "borough", "zone", "service_zone", *counts)

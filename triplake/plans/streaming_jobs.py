@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from triplake.session import lake_root
 from triplake.sources.tables import read_taxi_zones, read_trip_files, read_trip_records
-from triplake.streaming import deliveries, landing, star
+from triplake.streaming import deliveries, landing, reports, star
 
 
 def replayed(spark: SparkSession, data_dir: str, job: str, run: Callable[[str, str], object]) -> str:
@@ -81,3 +81,13 @@ def incremental_star_update(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "star", lambda landed, f: star.update_star(spark, landed, zones, f"{f}/star", f"{f}/checkpoint")
     )
     return star.read_wide(spark, f"{folder}/star")
+
+
+def reports_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten reports, kept up to date delivery by delivery, with one copy of each delivered file."""
+    zones = read_taxi_zones(spark, data_dir)
+    folder = replayed(
+        spark, data_dir, "reports",
+        lambda landed, f: reports.update_reports(spark, landed, lambda: read_trip_files(spark, data_dir), zones, f"{f}/out", f"{f}/checkpoint"),
+    )
+    return reports.read_reports(spark, f"{folder}/out")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from triplake.functions.expressions import money_sum
+from triplake.functions.expressions import clock_hour, money_sum
 from triplake.operators.cleaning import rejection_reasons, silver_keep_condition, silver_with_file
 from triplake.operators.enrich import to_gold
 from triplake.schemas import BRONZE_COLUMNS
@@ -90,12 +90,6 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root).drop(BATCH_COLUMN)
 
 
-def clock_hour(ts: str) -> F.Column:
-    """Start of the clock hour of a wall-clock timestamp, without time zone."""
-    t = F.col(ts)
-    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
-
-
 def ingest_deliveries(
     spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str, interval: str | None = None
 ) -> StreamingQuery | None:
