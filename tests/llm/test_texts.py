@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -127,17 +129,62 @@ def test_repeated_number_is_found_by_its_first_mention(spark):
     assert [(s.kind, s.exact) for s in found[0]] == [("phone", True), ("phone", False)]
 
 
+def test_marginals_are_exact_without_loops():
+    """Against the sum over all labellings of a few mentions (random potentials)."""
+    rng = np.random.default_rng(5)
+    k = len(personal_data.KINDS) + 1
+    for earlier in ([-1] * 4, [-1, -1, -1]):
+        n = len(earlier)
+        field = personal_data.SkipChainField(rng.normal(size=(personal_data.SHAPES, k)), rng.normal(size=(k, k)), rng.normal(size=(k, k)))
+        m = personal_data.Mentions([], rng.integers(0, 2, (n, personal_data.SHAPES)).astype(float), np.zeros(n, int), np.array(earlier), np.zeros(n, bool))
+        exact = np.zeros((n, k))
+        for labels in itertools.product(range(k), repeat=n):
+            weight = np.exp(sum((m.shapes[i] @ field.shape)[a] for i, a in enumerate(labels)) + sum(field.chain[a, b] for a, b in zip(labels, labels[1:])))
+            exact[range(n), labels] += weight
+        assert np.allclose(field.marginals(m, rounds=60), exact / exact.sum(1, keepdims=True), atol=1e-3)
+
+
+def test_mistyped_numbers_are_found_by_their_shape(spark):
+    """Invented card numbers, every second one with a wrong digit; versions, years and hex strings are no personal data."""
+    rng = random.Random(7)
+    rows, wrong = [], {}
+    for i in range(300):
+        digits = "".join(rng.choice("0123456789") for _ in range(15))
+        digits += next(d for d in "0123456789" if personal_data.passes_luhn(digits + d))
+        if i % 2:
+            digits = digits[:-1] + str((int(digits[-1]) + 1) % 10)
+            wrong[i] = digits
+        rows.append((i, f"Seen in {1990 + i % 30} with version {i % 9}.{i % 4}: {digits}, then token {rng.randbytes(12).hex()} and 12 more."))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs, personal_data.fit_field(docs)).collect()}
+    new = {i: [rows[i][1][s.start : s.end] for s in spans if not s.exact] for i, spans in found.items()}
+    assert sum(new[i] == [digits] for i, digits in wrong.items()) >= 0.95 * len(wrong)
+    assert sum(len(spans) for i, spans in new.items() if i not in wrong) <= 3
+
+
+def test_memory_is_bounded_for_texts_full_of_numbers():
+    text = " x ".join(f"{i:07d}" for i in range(100_000))
+    k = len(personal_data.KINDS) + 1
+    field = personal_data.SkipChainField(np.ones((personal_data.SHAPES, k)), np.ones((k, k)), np.ones((k, k)))
+    found = personal_data.mentions(text, [])
+    tracemalloc.start()
+    field.marginals(found)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found.labels) == 100_000 and peak < 80e6
+
+
 def test_repeated_mentions_need_no_pattern_elsewhere_in_the_text():
     # Made-up address and text, and a field that takes every mention for an address.
     k = len(personal_data.KINDS) + 1
-    shape = np.zeros((17, k))
+    shape = np.zeros((personal_data.SHAPES, k))
     shape[:, 1] = 5
     field = personal_data.SkipChainField(shape, np.zeros((k, k)), np.zeros((k, k)))
     text = "Ask bob@localhost first. Then write to bob@localhost again."
     base, spans = personal_data.all_spans(text, field)
     assert base == [] and [text[start:end] for _, start, end in spans] == ["bob@localhost"] * 2
     assert personal_data.all_spans(text + " Host 10.0.0.1 is down.", field)[1][:2] == spans
-    assert personal_data.all_spans("Ask bob@localhost first.", field) == ([], [])
+    assert personal_data.all_spans("Ask bob@localhost first.", field) == ([], [(0, 4, 17)])
 
 
 LEGAL = re.compile(r"(<\|im_start\|>system\n[^|]*<\|im_end\|>\n)?(<\|im_start\|>user\n[^|]*<\|im_end\|>\n<\|im_start\|>assistant\n[^|]*<\|im_end\|>\n)+")

@@ -20,11 +20,11 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.llm.stored import shared_folder, stored
+from triplake.sources.files import open_store
 
 MAGIC = b"\x1f\x8b\x08"
 BLOCK, HEADER = 1 << 16, 1 << 10
@@ -68,7 +68,7 @@ def write_archives(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     rows = rows.join(repeated, digest == F.col("digest"), "left").select("page", "url", "payload", first.alias("refers_to"))
 
     def run(batches):
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = open_store(folder)
         system.create_dir(root, recursive=True)
         out = None
         for batch in batches:
@@ -157,7 +157,7 @@ def read_archives(archives: DataFrame, split_bytes: int = 64 << 20, payloads: bo
     def run(batches):
         for batch in batches:
             for path, start, end in zip(*(c.to_pylist() for c in batch.columns)):
-                system, place = fs.FileSystem.from_uri(path)
+                system, place = open_store(path)
                 with system.open_input_file(place) as file:
                     rows, size = [], 0
                     for content in records_in(file, start, end):
