@@ -32,6 +32,17 @@ def test_transducer_counts_as_the_library(library):
     assert counts.tolist() == [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_text_without_blanks_settles_in_few_rounds(library, monkeypatch):
+    rng = random.Random(6)
+    syllables = ["".join(rng.choice("abcdeinorst") for _ in range(rng.randint(2, 4))) for _ in range(60)]
+    text = "".join(rng.choice(syllables) for _ in range(8000))
+    transducer, steps = token_counts.Transducer(queries.word_tokenizer()), []
+    step = transducer.step
+    monkeypatch.setattr(transducer, "step", lambda states, codes: steps.append(len(states)) or step(states, codes))
+    assert transducer.count([text]).tolist() == [len(library.encode(text, add_special_tokens=False).ids)]
+    assert sum(steps) < 4 * len(text)
+
+
 def test_tokens_and_pieces_of_odd_rows(spark, library):
     docs = odd_documents(spark)
     ids = Counter((r.doc_id, len(library.encode(r.text or "", add_special_tokens=False).ids)) for r in docs.collect())

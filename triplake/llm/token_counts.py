@@ -10,8 +10,9 @@ States and transitions are compiled when a text first needs them, and kept by ea
 
 Text is cut into chunks that run side by side. White space leads every state to the same one, so
 a chunk's map from entry state to exit state and count is constant after its first white space;
-only the characters before it depend on the entry state. The maps are composed over the chunks:
-each round resolves all chunks whose entry state has become known.
+only the characters before it depend on the entry state. The maps are composed over all chunks at once:
+each passes its exit on, and those that then have another entry state run their first characters again.
+In text without white space this settles after a few rounds, since what a token takes in is short.
 
 Words with characters outside the compiled alphabet (ASCII and Latin letters), with an apostrophe
 or a special token's string are counted by the library itself.
@@ -169,26 +170,22 @@ class Transducer:
         constant = np.ascontiguousarray(np.where(np.arange(_CHUNK) < head[:, None], BLANK, chunks).T)
         for i in range(_CHUNK):
             exits, emitted[i] = self.step(exits, constant[i])
-        # Compose: the characters before a chunk's first white space start from the exit of the chunk before.
-        known = synced.copy()
-        waiting = np.arange(1, width)
-        entries = np.zeros(width, np.int32)
-        first = np.arange(min(width, 1))
-        while len(first) or len(waiting):
-            ready = first if len(first) else waiting[known[waiting - 1]]
-            waiting = waiting[~known[waiting - 1]] if not len(first) else waiting
-            entries[ready[ready > 0]] = exits[ready[ready > 0] - 1]
-            states, lanes = entries[ready], ready
+        # Compose: the characters before a chunk's first white space start from the exit of the chunk before. Chunks whose
+        # entry has changed run again; as different entries soon lead to the same state, few do so more than twice.
+        entries = np.full(width, -1, np.int32)
+        while True:
+            before = np.concatenate([exits[:0], [0], exits[:-1]])[:width]
+            lanes = np.flatnonzero(before != entries)
+            if not len(lanes):
+                break
+            states = entries[lanes] = before[lanes]
             for i in range(_CHUNK):
                 if not len(lanes):
                     break
-                states, counts = self.step(states, chunks[lanes, i])
-                emitted[i, lanes] += counts.astype(np.int8)
+                states, emitted[i, lanes] = self.step(states, chunks[lanes, i])
                 open_ = head[lanes] > i
                 states, lanes = states[open_], lanes[open_]
             exits[lanes] = states
-            known[ready] = True
-            first = first[:0]
         return emitted.T.reshape(-1)[: len(codes)]
 
     def count(self, texts: list[str]) -> np.ndarray:
