@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triplake.operators import audits, deliveries, fares, history, ranges
+from triplake.operators import audits, corrections, deliveries, fares, history, ranges
 from triplake.operators.cleaning import silver_with_file
 from triplake.operators.dimensional import label_gold
 from triplake.operators.enrich import to_gold
@@ -201,3 +201,10 @@ def zone_history_star(spark: SparkSession, gold: DataFrame, locations: DataFrame
     used = stored.select(F.inline(ends)).groupBy("location_id", "version").agg(*(F.count_if(F.col("role") == role).alias(f"{role}s") for role in roles.values()))
     counts = [F.coalesce(f"{role}s", F.lit(0)).alias(f"{role}s") for role in roles.values()]
     return versions.join(used, ["location_id", "version"], "left").select("location_id", *history.VALIDITY, "borough", "zone", "service_zone", *counts)
+
+
+def corrected_trips(spark: SparkSession, data_dir: str, trips: DataFrame) -> DataFrame:
+    """Store the pairs of rows (silver columns and a unique ``id``) that record the same trip with slightly changed values."""
+    lake = _lake(spark, "corrected_trips", data_dir)
+    storage.parquet_sink(corrections.corrected_trips(trips, "id"), lake.path("pairs"))
+    return spark.read.parquet(lake.path("pairs"))
