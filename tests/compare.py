@@ -11,7 +11,7 @@ import duckdb
 
 def duck(data_dir: str):
     con = duckdb.connect()
-    for name in ("trip_records", "trip_files", "taxi_zones"):
+    for name in ("trip_records", "trip_files", "file_uploads", "taxi_zones"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 

@@ -740,6 +740,19 @@ GROUP BY r.file_id, f.landed_at
 """
 
 
+STREAM_SENDER_SILENCE = """
+WITH landed AS (
+  SELECT DISTINCT lower(split_part(u.upload_name, '_', 1)) AS sender, f.landed_at
+  FROM trip_files f LEFT JOIN file_uploads u USING (file_id)
+), followed AS (
+  SELECT *, lead(landed_at) OVER (PARTITION BY sender ORDER BY landed_at) AS resumed_at, max(landed_at) OVER () AS clock
+  FROM landed
+)
+SELECT sender, landed_at AS silent_since, landed_at + INTERVAL 30 DAY AS alert_at, resumed_at
+FROM followed WHERE coalesce(resumed_at, clock) > landed_at + INTERVAL 30 DAY
+"""
+
+
 TIP_RATE_BY_PAYMENT = f"""
 WITH kept AS (
   SELECT r.*, z.Borough AS pickup_borough,
@@ -1104,6 +1117,7 @@ STREAMING_REFERENCE_SQL = {
     "stream_daily_revenue": STREAM_DAILY_REVENUE,
     "stream_hourly_zone_demand": STREAM_HOURLY_ZONE_DEMAND,
     "stream_delivery_monitor": STREAM_DELIVERY_MONITOR,
+    "stream_sender_silence": STREAM_SENDER_SILENCE,
 }
 
 # Reference SQL for the per-operator jobs and for names that run the same job as

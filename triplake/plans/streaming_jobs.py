@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.session import lake_root
-from triplake.sources.tables import read_taxi_zones, read_trip_files, read_trip_records
-from triplake.streaming import deliveries, landing, reports, star
+from triplake.sources.tables import read_file_uploads, read_taxi_zones, read_trip_files, read_trip_records
+from triplake.streaming import deliveries, landing, reports, silence, star
 
 
 def replayed(spark: SparkSession, data_dir: str, job: str, run: Callable[[str, str], object]) -> str:
@@ -91,3 +91,15 @@ def reports_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda landed, f: reports.update_reports(spark, landed, lambda: read_trip_files(spark, data_dir), zones, f"{f}/out", f"{f}/checkpoint"),
     )
     return reports.read_reports(spark, f"{folder}/out")
+
+
+def stream_sender_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of more than 30 days of each sender, noticed as others deliver. The log of delivered files is announced
+    a half-year at a time, and the job resumes after each."""
+    folder = f"{lake_root(spark)}/stream-runs/silence/{uuid.uuid4().hex}"
+    files = read_trip_files(spark, data_dir).withColumn("format", F.lit("parquet"))
+    half = F.floor((F.year("landed_at") * 12 + F.month("landed_at") - 1) / 6)
+    for row in files.select(half.alias("half")).distinct().sort("half").collect():
+        landing.announce(files.filter(half == row.half), folder)
+        silence.watch_senders(spark, folder, read_file_uploads(spark, data_dir), f"{folder}/alerts", f"{folder}/checkpoint")
+    return silence.read_silences(spark, f"{folder}/alerts")
