@@ -1,10 +1,10 @@
 """Benchmark decontamination with a positional inverted index.
 
 A benchmark item is cut into windows of consecutive words. The index holds postings of
-the corpus for the rarest term of each window, counted over the whole corpus: document,
-position and the neighbouring words, which stand for the neighbouring terms' lists at the
-same document and offset. Windows are matched from their rarest term outwards, so frequent
-words never produce candidates. Only DataFrame functions are used.
+the corpus for the two rarest terms of each window, counted over the whole corpus. The two
+lists are intersected at the distance that the terms have in the window, so frequent words
+never produce candidates. The words around the rarest term, kept with its postings, then
+confirm the rest of the window. Only DataFrame functions are used.
 
 Words are runs of ASCII letters, digits and all characters beyond ASCII, with A-Z lower-cased.
 Null and empty texts have no words. Rows that repeat an id with another text are told apart
@@ -44,7 +44,7 @@ def benchmark_windows(benchmark: DataFrame, item_id: str = "item_id", text: str
         .select("item", F.slice("w", F.col("s"), size).alias("w"))
         .groupBy(phrase(F.col("w")).alias("phrase"))
         .agg(F.collect_set("item").alias("items"))
-        .withColumn("terms", F.split(F.lower("phrase"), " "))
+        .withColumn("terms", F.transform(F.split("phrase", " "), F.lower))
     )
 
 
@@ -53,8 +53,9 @@ def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def rarest_terms(docs: DataFrame, windows: DataFrame, text: str = "text") -> DataFrame:
-    """``windows`` plus ``term``, the term of each that is rarest in the whole corpus, and
-    its ``offset`` in the window; ties go to the term that sorts first."""
+    """``windows`` plus ``term``, the term of each that is rarest in the whole corpus, its ``offset`` in the
+    window, ``next_term``, the next rarest, and its ``distance`` from the rarest; ties go to the term that
+    sorts first. In a window of one word both are the same."""
     offered = windows.select("phrase", F.posexplode("terms").alias("offset", "term"))
     vocabulary = broadcast_if_small(stored(offered.select("term").distinct(), "terms"))
     counts = (
@@ -64,29 +65,46 @@ def rarest_terms(docs: DataFrame, windows: DataFrame, text: str = "text") -> Dat
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    best = (
+    ranked = (
         offered.join(counts, "term", "left")
         .groupBy("phrase")
-        .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "offset")).alias("best"))
+        .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "offset"))).alias("ranked"))
+        .select("phrase", F.get("ranked", F.lit(0)).alias("first"), F.get("ranked", F.least(F.size("ranked") - 1, F.lit(1))).alias("next"))
+    )
+    return windows.join(ranked, "phrase").select(
+        "phrase", "items", "terms", "first.term", "first.offset",
+        F.col("next.term").alias("next_term"), (F.col("next.offset") - F.col("first.offset")).alias("distance"),
     )
-    return windows.join(best, "phrase").select("phrase", "items", "terms", "best.term", "best.offset")
 
 
 def index_terms(docs: DataFrame, terms: DataFrame, doc_id: str = "doc_id", text: str = "text", reach: int = WINDOW + SLOP - 1) -> DataFrame:
-    """Positional postings of the given terms over every document: ``term``, ``doc``,
-    ``text_hash``, ``position`` (from 0), ``before`` and ``around`` (up to ``reach`` words to
-    either side, the term itself at index ``before``)."""
-    wanted = broadcast_if_small(stored(terms.select("term").distinct(), "anchors"))
-    places = _keyed(docs, doc_id, text).select("doc", "text_hash", "w", F.posexplode("w").alias("position", "word"))
+    """Positional postings of the windows' two rarest terms over every document: ``term``, ``doc``,
+    ``text_hash``, ``position`` (from 0) and ``rarest``. Those of a window's rarest term also have ``before``
+    and ``around`` (up to ``reach`` words to either side, the term itself at index ``before``)."""
+    named = terms.select("term", F.lit(True).alias("rarest")).union(terms.select("next_term", F.lit(False)))
+    wanted = broadcast_if_small(stored(named.groupBy("term").agg(F.max("rarest").alias("rarest")), "anchors"))
     before = F.least(F.col("position"), F.lit(reach))
-    return (
-        places.withColumn("term", F.lower("word"))
-        .join(wanted, "term")
-        .select(
-            "term", "doc", "text_hash", "position", before.alias("before"),
-            F.slice("w", F.col("position") - before + 1, before + reach + 1).alias("around"),
-        )
+    # The surroundings are cut before the join, so that a word never carries its whole document.
+    places = _keyed(docs, doc_id, text).select("doc", "text_hash", "w", F.posexplode("w").alias("position", "word")).select(
+        F.lower("word").alias("term"), "doc", "text_hash", "position", before.alias("before"),
+        F.slice("w", F.col("position") - before + 1, before + reach + 1).alias("around"),
+    )
+    return places.join(wanted, "term").withColumn("around", F.when(F.col("rarest"), F.col("around")))
+
+
+def intersected(index: DataFrame, windows: DataFrame) -> DataFrame:
+    """Postings of the windows' rarest terms where the next rarest term stands at its distance, with
+    ``next_term`` and ``distance``. Windows that overlap mostly share both terms and are looked up once."""
+    pairs = broadcast_if_small(stored(windows.select("term", "next_term", "distance").distinct(), "pairs"))
+    other = index.select(
+        F.col("term").alias("other_term"), F.col("doc").alias("other_doc"),
+        F.col("text_hash").alias("other_hash"), F.col("position").alias("other_position"),
+    )
+    meets = (
+        F.col("doc").eqNullSafe(F.col("other_doc")) & (F.col("text_hash") == F.col("other_hash"))
+        & (F.col("next_term") == F.col("other_term")) & (F.col("position") + F.col("distance") == F.col("other_position"))
     )
+    return index.filter("rarest").join(pairs, "term").join(other, meets, "left_semi")
 
 
 def phrase_matches(index: DataFrame, windows: DataFrame) -> DataFrame:
@@ -94,7 +112,8 @@ def phrase_matches(index: DataFrame, windows: DataFrame) -> DataFrame:
     length = F.size("terms")
     found = phrase(F.slice("around", F.col("before") - F.col("offset") + 1, length))
     return (
-        index.join(broadcast_if_small(windows), "term")
+        intersected(index, windows)
+        .join(broadcast_if_small(windows), ["term", "next_term", "distance"])
         .filter((F.col("before") >= F.col("offset")) & (F.size("around") >= F.col("before") - F.col("offset") + length))
         .filter(found == F.col("phrase"))
         .select("doc", "text_hash", (F.col("position") - F.col("offset")).alias("start"), length.alias("length"), "items")
@@ -107,7 +126,7 @@ def proximity_matches(index: DataFrame, windows: DataFrame, slop: int = SLOP) ->
     ``position``, ``items``. The index must reach as far as that span, less one word."""
     span = F.size("terms") + slop
     first = F.greatest(F.col("before") - span + 1, F.lit(0))
-    places = index.withColumn("near", F.transform("around", F.lower)).drop("around")
+    places = index.filter("rarest").select("term", "doc", "text_hash", "position", "before", F.transform("around", F.lower).alias("near"))
     return (
         places.join(broadcast_if_small(windows), "term")
         .filter(F.forall("terms", lambda term: F.array_contains("near", term)))
