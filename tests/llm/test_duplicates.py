@@ -32,6 +32,13 @@ def test_frequent_text_is_decided_without_a_shuffle_of_its_rows(spark):
     assert len(kept) == 2001 and [r.doc_id for r in kept if r.text == "same"] == [2997]
 
 
+def test_repeated_winners_leave_one_row(spark):
+    docs = spark.range(3000).selectExpr("IF(id % 3 = 0, 9000, id) AS doc_id", "IF(id % 3 = 0, 'same', concat('own ', id % 1500)) AS text")
+    kept = exact_copies.drop_copies(docs).collect()
+    texts = [r.text for r in kept]
+    assert len(set(texts)) == len(texts) == 1001 and all(r.doc_id >= 1500 for r in kept)
+
+
 def test_dropping_keeps_columns(spark):
     docs = odd_documents(spark)
     kept = exact_copies.drop_copies(docs)
