@@ -113,3 +113,15 @@ def test_stored_star_joins_all_broadcast(spark, sf0001):
     final = text.split("== Initial Plan ==")[0]
     assert final.count("BroadcastHashJoin") == 6
     assert "SortMergeJoin" not in final
+
+
+def test_fact_is_not_shuffled_to_get_vendor_names(spark, sf0001, capsys):
+    """Also where the tables' statistics are too large for Spark to broadcast the dimension by itself."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        operator_jobs.dimension_left_join(spark, sf0001).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

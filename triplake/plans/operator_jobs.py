@@ -18,7 +18,7 @@ from triplake.schemas import (
     SILVER_SOURCE_COLUMNS,
     ZONES_SCHEMA,
 )
-from triplake.session import job_database, job_lake_dir
+from triplake.session import cut_lineage, job_database, job_lake_dir
 from triplake.sources import storage
 from triplake.sources.tables import read_taxi_zones
 
@@ -247,11 +247,12 @@ def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip fact with vendor names attached from the vendor dimension."""
+    """The trip fact with vendor names attached from the vendor dimension.
+
+    The dimension is stored first, so its size is known and the fact isn't shuffled by its few vendors."""
     gold = gold_rows(spark, data_dir)
-    return dimensional.dimension_left_join(
-        dimensional.fact_trips(gold), dimensional.dim_vendor(gold), "vendor_id", "vendor_id", checked=False
-    )
+    vendors = cut_lineage(dimensional.dim_vendor(gold))
+    return dimensional.dimension_left_join(dimensional.fact_trips(gold), vendors, "vendor_id", "vendor_id")
 
 
 def role_playing_join(spark: SparkSession, data_dir: str) -> DataFrame:
