@@ -41,3 +41,18 @@ def test_pairs_match_a_comparison_of_all_rows(spark):
                 expected.add((a[0], b[0], "route"))
     found = corrected_trips(spark.createDataFrame(rows, SCHEMA), "id").collect()
     assert {tuple(r) for r in found} == expected and len(found) == len(expected) > 50
+
+
+def test_each_kind_of_change_shuffles_the_rows_once(spark, capsys):
+    start = datetime(2024, 3, 1)
+    rows = [(i, 1, start + timedelta(seconds=i), start + timedelta(seconds=600 + i), 5, 6, 1.0, 2.0, 10.0, 12.5, 1, 1.0, "N") for i in range(20)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = corrected_trips(spark.createDataFrame(rows, SCHEMA), "id")
+        assert len(pairs.collect()) == 190
+        pairs.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    final = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert final.count("ReusedExchange") == 3

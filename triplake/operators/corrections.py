@@ -27,6 +27,9 @@ CHANGES = {
     "route": Change({"trip_distance": 0.5, "dropoff_location_id": None}),
 }
 
+#: Length of a stretch of time within which rows are compared, in units of the largest change of the pickup time.
+STRETCH = 5
+
 
 def _number(df: DataFrame, c: str) -> Column:
     return F.unix_timestamp(c) if dict(df.dtypes)[c].startswith("timestamp") else F.col(c)
@@ -36,24 +39,25 @@ def corrected_trips(trips: DataFrame, row_id: str, changes: Mapping[str, Change]
     """Pairs of rows that record the same trip: ``first`` and ``second`` (ids, the smaller one first) and the ``change``.
 
     ``trips`` has the silver columns and a unique ``row_id``, and no two rows that agree in all silver columns. Each kind
-    of change is an equi-join on the columns that it leaves alone. Where those don't hold a time, rows meet only
-    within the same or neighbouring stretches of time, so frequent kinds of trips don't form large groups."""
+    of change joins the rows with themselves on the columns that it leaves alone, and both sides are the same plan, so the
+    rows are shuffled once. Where those columns don't hold a time, rows meet only within the same stretch of time, so
+    frequent kinds of trips don't form large groups; rows near its end are in the next stretch too."""
     found = []
     for name, change in changes.items():
         keys = [c for c in SILVER_COLUMNS if c not in change.limits]
         values = [_number(trips, c).alias(f"_{c}") for c in change.limits]
         rows = trips.select(F.col(row_id).alias("id"), *keys, *values)
-        others = rows
+        apart = {c: F.round(F.col(f"b._{c}") - F.col(f"a._{c}"), 4) for c in change.limits}
+        near = [F.abs(apart[c]) <= most for c, most in change.limits.items() if most is not None]
+        near += [apart[a] == apart[b] for a, b in zip(change.alike, change.alike[1:])]
         limit = change.limits.get("pickup_datetime")
         if limit is not None:
-            stretch = F.floor(F.col("_pickup_datetime") / limit)
-            rows = rows.withColumn("_stretch", stretch)
-            others = others.withColumn("_stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1)))
+            time, length = F.col("_pickup_datetime"), STRETCH * limit
+            rows = rows.withColumn("_stretch", F.explode(F.sequence(F.floor(time / length), F.floor((time + limit) / length))))
             keys = [*keys, "_stretch"]
-        others = others.withColumnsRenamed({c: f"other{c}" for c in others.columns if c.startswith("_") and c != "_stretch"}).withColumnRenamed("id", "other")
-        apart = {c: F.round(F.col(f"other_{c}") - F.col(f"_{c}"), 4) for c in change.limits}
-        near = [F.abs(apart[c]) <= most for c, most in change.limits.items() if most is not None]
-        near += [apart[a] == apart[b] for a, b in zip(change.alike, change.alike[1:])]
-        pairs = rows.join(others, keys).filter(reduce(Column.__and__, near, F.col("id") < F.col("other")))
-        found.append(pairs.select(F.col("id").alias("first"), F.col("other").alias("second"), F.lit(name).alias("change")))
+            # Two rows can share two stretches; they are paired in the later row's own.
+            near.append(F.col("a._stretch") == F.floor(F.greatest("a._pickup_datetime", "b._pickup_datetime") / length))
+        same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in keys]
+        pairs = rows.alias("a").join(rows.alias("b"), reduce(Column.__and__, [*same, *near], F.col("a.id") < F.col("b.id")))
+        found.append(pairs.select(F.col("a.id").alias("first"), F.col("b.id").alias("second"), F.lit(name).alias("change")))
     return reduce(DataFrame.unionAll, found)
