@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from datetime import datetime
 
 import pytest
@@ -14,7 +15,7 @@ from triplake.operators.cleaning import silver_keep_condition
 from triplake.plans import streaming_jobs
 from triplake.plans.frames import gold_rows
 from triplake.plans.reference_sql import STREAMING_REFERENCE_SQL
-from triplake.schemas import WIDE_COLUMNS
+from triplake.schemas import RAW_TRIP_SCHEMA, WIDE_COLUMNS
 from triplake.sources.tables import read_taxi_zones, read_trip_files, read_trip_records
 from triplake.streaming import deliveries, landing, star
 
@@ -103,6 +104,61 @@ def test_running_job_takes_late_log_rows_old_files_csv_and_whole_deliveries(spar
     assert found == {a: (count[a], datetime(2024, 1, 5)), b: (count[b], datetime(2024, 2, 5)), c: (count[c], None)}
 
 
+def _made_up_lines(spark, sizes):
+    """Made-up trip lines, ``sizes`` of them for each delivery, in no order of deliveries and in one piece."""
+    ids = [(file_id, n) for file_id, n in sizes.items()]
+    rows = spark.createDataFrame(ids, "file_id long, n int").select("file_id", F.explode(F.sequence(F.lit(1), "n")).alias("fare_amount"))
+    known = {"file_id": F.col("file_id"), "fare_amount": F.col("fare_amount").cast("double")}
+    columns = [known.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in RAW_TRIP_SCHEMA.fields]
+    return rows.select(*columns).repartition(1).sortWithinPartitions("fare_amount", "file_id")
+
+
+@contextmanager
+def _small_tasks(spark):
+    """Tasks after a shuffle get little data, as if these few lines were many."""
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, value in sizes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def _tasks(rows):
+    """Lines per writing task, which Spark's file names begin with."""
+    task = F.regexp_extract(F.col("_metadata.file_name"), "^part-([0-9]+)", 1)
+    return {r.task: r["count"] for r in rows.groupBy(task.alias("task")).count().collect()}
+
+
+def test_replayed_lines_are_written_by_tasks_of_limited_size(spark, scratch):
+    lines = _made_up_lines(spark, {file_id: 500 for file_id in range(1, 41)})
+    lines.write.parquet(f"{scratch}/trip_records.parquet")
+    files = lines.select("file_id").distinct().select("file_id", F.lit(datetime(2024, 1, 5)).cast("timestamp_ntz").alias("landed_at"))
+    files.write.parquet(f"{scratch}/trip_files.parquet")
+    with _small_tasks(spark):
+        folder = streaming_jobs.replayed(spark, scratch, "sizes", lambda landing_dir, folder: None)
+    stored = spark.read.schema(RAW_TRIP_SCHEMA).parquet(landing.lines_path(f"{folder}/landing"))
+    _same(stored.select(*lines.columns), lines)
+    assert max(_tasks(stored).values()) <= 5000  # of 20,000 lines that were read in one piece
+    assert len(stored.inputFiles()) == 40
+
+
+def test_large_delivery_is_gathered_in_parts(spark, scratch):
+    lines = _made_up_lines(spark, {1: 8000, 2: 300, None: 200})
+    lines = lines.unionAll(lines.filter("file_id = 2"))
+    gathered = landing.gather_deliveries(lines, part_lines=1000)
+    assert gathered.schema == lines.schema
+    _same(gathered, lines)
+    with _small_tasks(spark):
+        landing.write_deliveries(gathered, scratch)
+    stored = spark.read.schema(RAW_TRIP_SCHEMA).parquet(landing.lines_path(scratch))
+    assert max(_tasks(stored.filter("file_id = 1")).values()) <= 4000
+    assert len(_tasks(stored.filter("file_id = 2"))) == 1
+
+
 def test_hours_become_final_once_and_late_lines_are_left_out(spark, odd, scratch):
     line = read_trip_records(spark, odd).filter(silver_keep_condition(read_trip_records(spark, odd))).limit(1)
 

@@ -23,7 +23,7 @@ def replayed(spark: SparkSession, data_dir: str, job: str, run: Callable[[str, s
     folder = f"{lake_root(spark)}/stream-runs/{job}/{uuid.uuid4().hex}"
     landing_dir = f"{folder}/landing"
     lines = read_trip_records(spark, data_dir)
-    landing.write_deliveries(lines, landing_dir)
+    landing.write_deliveries(landing.gather_deliveries(lines), landing_dir)
     arrivals = lines.select("file_id").distinct().join(read_trip_files(spark, data_dir), "file_id", "left")
     arrivals = arrivals.withColumn("format", F.lit("parquet"))
     middle = arrivals.agg(F.percentile_approx("landed_at", 0.5).cast("string")).first()[0]

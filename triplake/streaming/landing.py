@@ -26,6 +26,12 @@ ARRIVALS_SCHEMA = T.StructType(
     ]
 )
 
+# Most lines of one delivery that are gathered in one place.
+PART_LINES = 500_000
+
+# Spark passes rows on to this many places without holding them in memory; with more it would sort them first.
+GATHER_PARTITIONS = 200
+
 
 def lines_path(landing_dir: str) -> str:
     return f"{landing_dir.rstrip('/')}/lines"
@@ -35,9 +41,20 @@ def arrivals_path(landing_dir: str) -> str:
     return f"{landing_dir.rstrip('/')}/arrivals"
 
 
+def gather_deliveries(lines: DataFrame, part_lines: int = PART_LINES) -> DataFrame:
+    """The same lines with each delivery's brought together, to be written as few files. A writing task sorts all
+    its lines by delivery in memory; here it gets a limited number of them, because Spark sizes the tasks by their
+    data and a delivery of more than ``part_lines`` lines is gathered in parts."""
+    parts = F.ceil(F.count(F.lit(1)) / part_lines).alias("parts")
+    large = lines.groupBy("file_id").agg(parts).filter("parts > 1")  # few rows: each stands for many lines
+    part = F.coalesce(F.pmod(F.xxhash64(*lines.columns), F.col("parts")), F.lit(0))
+    placed = lines.join(F.broadcast(large), "file_id", "left").withColumn("part", part)
+    return placed.hint("rebalance", GATHER_PARTITIONS, "file_id", "part").select(*lines.columns)
+
+
 def write_deliveries(lines: DataFrame, landing_dir: str) -> None:
-    """Write lines to the folders of their deliveries, all in one job and without a shuffle.
-    Writing a delivery again replaces it."""
+    """Write lines to the folders of their deliveries, all in one job and without a shuffle (for a large table,
+    see :func:`gather_deliveries`). Writing a delivery again replaces it."""
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("file_id").parquet(lines_path(landing_dir))
 
