@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
 
-from triplake.operators import analytics, graph, models, profiling
+from triplake.operators import analytics, fleet, graph, models, profiling
 from triplake.plans import queries
 from triplake.schemas import RAW_TRIP_SCHEMA
 from triplake.sources.tables import read_trip_csv, read_trip_files, read_trip_records
@@ -42,6 +43,25 @@ def test_peak_of_running_trips(spark):
     assert {r.active_date: (r.peak_trips, r.peak_at) for r in found.collect()} == best
 
 
+@pytest.mark.parametrize("pairs", [3, 40, 300])
+def test_shared_rides_across_midnight_and_with_repeated_rows(spark, pairs):
+    rng, rows = random.Random(pairs), []
+    for _ in range(500):
+        start = datetime(2024, 3, 1) + timedelta(minutes=10 * rng.randrange(8 * 144))
+        end = start + timedelta(minutes=10 * rng.choice([-1, 0, 1, 1, 2, 3, 30, 200, 500]))
+        rows.append((rng.randrange(pairs), 1, start, end, rng.choice([1.0, 2.0])))
+    rows += rows[:50] + [(None, 1, datetime(2024, 3, 1), datetime(2024, 3, 2), 1.0), (1, 1, None, datetime(2024, 3, 2), 1.0)]
+    kept = defaultdict(list)
+    for row in set(rows):
+        if None not in row and row[3] > row[2]:
+            kept[row[:2]].append(row)
+    met = {pair: [sum(a is not b and a[2] < b[3] and b[2] < a[3] for b in trips) for a in trips] for pair, trips in kept.items()}
+    schema = "pickup_location_id int, dropoff_location_id int, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, fare_amount double"
+    found = fleet.shared_ride_potential(spark.createDataFrame(rows, schema))
+    assert sorted(map(tuple, found.collect())) == sorted((*pair, len(m), sum(n > 0 for n in m), sum(m) // 2) for pair, m in met.items())
+    assert fleet.shared_ride_potential(spark.createDataFrame([], schema)).isEmpty()
+
+
 def test_revenue_fills_up_to_one(spark, sf0001):
     months = defaultdict(list)
     for r in queries.revenue_completeness(spark, sf0001).orderBy("landed_month").collect():

@@ -9,7 +9,9 @@ import io
 
 import pytest
 
+from triplake.operators import fleet
 from triplake.plans import queries
+from triplake.plans.frames import silver_rows
 from triplake.plans.reference_sql import REFERENCE_SQL
 
 
@@ -58,3 +60,10 @@ def test_delivery_counts_aggregate_before_the_join(spark, sf0001):
     agg_at = max(i for i, line in enumerate(physical.splitlines()) if "HashAggregate" in line)
     # In the tree the partial aggregation of trip lines sits below (after) the join.
     assert agg_at > join_at
+
+
+def test_shared_rides_shuffle_trips_once_and_their_moves_once(spark, sf0001):
+    silver = silver_rows(spark, sf0001)
+    text = plan_text(fleet.shared_ride_potential(silver)).split("\n\n")[0]
+    # Repeated rows, moves by day, days by pair: one shuffle each, from a single scan.
+    assert text.count("Exchange") == 3 and text.count("Scan parquet") == 1 and "Join" not in text

shared_ride_potential: count shared rides from one ordered list of starts and ends

Symptom: the query shuffled 954 MB for 0.10 GB of trip lines, and also stored the trips in the checkpoint folder.
Evidence: after repeated rows were dropped, the trips were shuffled again to find each one's neighbours, and their starts and ends twice more to count pairs; the results were then joined.
Fix: both counts now come from one pass over the starts and ends of each pair of zones and day. Only one row for each such day is shuffled after that, and nothing is stored or joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1147 -> 647 s, shuffle 8.48 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 436 -> 537 MB; at 6 GB of input CPU 4958 -> 2651 s, shuffle 48.78 -> 19.00 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 5.82 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 307 -> 537 MB; with hot keys, at 1 GB of input CPU 1068 -> 634 s, shuffle 8.18 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 436 -> 537 MB.

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from triplake.functions.expressions import clock_hour
 from triplake.operators.ranges import running_totals
-from triplake.session import cut_lineage
 
 PAIR = ("pickup_location_id", "dropoff_location_id")
 
@@ -15,32 +14,40 @@ PAIR = ("pickup_location_id", "dropoff_location_id")
 def shared_ride_potential(silver: DataFrame) -> DataFrame:
     """Per directed pair of zones: trips, those under way at the same time as another one, and pairs of such trips.
 
-    Trips run from pickup up to, not including, drop-off; rows that repeat all columns count once. Pairs are
-    counted without forming them: of two trips that don't overlap, exactly one ends before the other starts, so
-    it is enough to know how many trips have ended when each one starts. Running values are taken within each
-    day and carried over days, so a busy pair is spread over tasks and trips of several days count fully."""
-    trips = silver.distinct().filter("dropoff_datetime > pickup_datetime")
-    trips = cut_lineage(trips.select(*PAIR, F.col("pickup_datetime").alias("start"), F.col("dropoff_datetime").alias("end")))
-    before, day = (Window.unboundedPreceding, -1), F.to_date("start").alias("day")
+    Trips run from pickup up to, not including, drop-off; rows that repeat all columns count once. Pairs are counted
+    without forming them: each trip meets those that are under way when it starts. A trip is alone if none is, and the
+    next thing to happen between its zones is its own end. Both are counted within each day from the starts and ends in
+    order, so a busy pair is spread over tasks; trips under way at midnight are then carried over, one row for each day."""
+    trips = silver.dropna(subset=list(PAIR)).filter("dropoff_datetime > pickup_datetime").distinct()
+    starts, ends = (F.struct(F.col(c).alias("at"), F.lit(change).alias("change")) for c, change in (("pickup_datetime", 1), ("dropoff_datetime", -1)))
+    moves = trips.select(*PAIR, F.inline(F.array(starts, ends))).withColumn("day", F.to_date("at"))
 
-    # A trip overlaps another one if an earlier trip ends after its start or the next one starts before its end.
-    inside = Window.partitionBy(*PAIR, "day").orderBy("start", "end")
-    in_order = Window.partitionBy(*PAIR).orderBy("day")
-    placed = trips.select("*", day).withColumns({"last_end": F.max("end").over(inside.rowsBetween(*before)), "next_start": F.lead("start").over(inside)})
-    days = trips.groupBy(*PAIR, day).agg(F.max("end").alias("day_end"), F.min("start").alias("day_start"))
-    days = days.select(*PAIR, "day", F.max("day_end").over(in_order.rowsBetween(*before)).alias("earlier_end"), F.lead("day_start").over(in_order).alias("later_start"))
-    meets = (F.greatest("last_end", "earlier_end") > F.col("start")) | (F.coalesce("next_start", "later_start") < F.col("end"))
-    shared = placed.join(days, [*PAIR, "day"]).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("trips"), F.count_if(meets).alias("shareable_trips"))
+    # ``under_way`` is the number of running trips before each move, less those at midnight. Ends come before starts at the
+    # same instant. Where no trip runs at some time of the day, the lowest number stands for none.
+    day, before = Window.partitionBy(*PAIR, "day"), (Window.unboundedPreceding, -1)
+    inside = day.orderBy("at", "change")
+    moves = moves.withColumns({"under_way": F.coalesce(F.sum("change").over(inside.rowsBetween(*before)), F.lit(0)), "next": F.lead("change").over(inside)})
+    moves = moves.withColumn("lowest", F.min("under_way").over(day))
+    start = F.col("change") == 1
+    days = moves.groupBy(*PAIR, "day").agg(
+        F.count_if(start).alias("trips"),
+        F.sum("change").alias("change"),
+        F.sum(F.when(start, F.col("under_way"))).alias("met"),
+        F.min("under_way").alias("lowest"),
+        F.count_if(start & (F.col("next") == -1) & (F.col("under_way") == F.col("lowest"))).alias("alone"),
+        F.min(F.struct("at", "change"))["change"].alias("first_change"),
+        F.max(F.when(start & F.col("next").isNull(), F.col("under_way"))).alias("last_start"),
+    )
 
-    events = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("ends")), F.struct(F.col("end").alias("at"), F.lit(0).alias("starts"), F.lit(1).alias("ends")))
-    instants = trips.select(*PAIR, F.inline(events)).groupBy(*PAIR, "at").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
-    instants = instants.withColumn("day", F.to_date("at"))
-    instants = instants.withColumn("ended", F.sum("ends").over(Window.partitionBy(*PAIR, "day").orderBy("at")))
-    apart = instants.groupBy(*PAIR, "day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"), F.sum(F.col("starts") * F.col("ended")).alias("apart"))
-    carried = F.coalesce(F.sum("ends").over(in_order.rowsBetween(*before)), F.lit(0))
-    apart = apart.withColumn("apart", F.col("apart") + carried * F.col("starts")).groupBy(*PAIR).agg(F.sum("apart").alias("apart"))
-    pairs = (F.col("trips") * (F.col("trips") - 1) / 2).cast("long") - F.col("apart")
-    return shared.join(apart, [*PAIR]).select(*PAIR, "trips", "shareable_trips", pairs.alias("overlapping_pairs"))
+    in_order = Window.partitionBy(*PAIR).orderBy("day")
+    days = days.withColumns({"carried": F.coalesce(F.sum("change").over(in_order.rowsBetween(*before)), F.lit(0)), "next": F.lead("first_change").over(in_order)})
+    alone = F.when(F.col("lowest") + F.col("carried") == 0, F.col("alone")).otherwise(0)
+    alone_at_midnight = F.when((F.col("last_start") + F.col("carried") == 0) & (F.col("next") == -1), 1).otherwise(0)
+    return days.groupBy(*PAIR).agg(
+        F.sum("trips").alias("trips"),
+        F.sum(F.col("trips") - alone - alone_at_midnight).alias("shareable_trips"),
+        F.sum(F.coalesce("met", F.lit(0)) + F.col("carried") * F.col("trips")).alias("overlapping_pairs"),
+    )
 
 
 def zone_vehicle_balance(gold: DataFrame) -> DataFrame:
