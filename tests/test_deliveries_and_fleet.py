@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from triplake.operators import analytics, fleet, graph, models, profiling
+from triplake.operators.deliveries import dedup_redelivered_trips
 from triplake.plans import queries
 from triplake.schemas import RAW_TRIP_SCHEMA
 from triplake.sources.tables import read_trip_csv, read_trip_files, read_trip_records
@@ -43,6 +44,17 @@ def test_peak_of_running_trips(spark):
     assert {r.active_date: (r.peak_trips, r.peak_at) for r in found.collect()} == best
 
 
+def test_only_lines_of_repeated_deliveries_are_dropped(spark):
+    ids = [1, 1, 2, 3, 9, 9]
+    lines = spark.createDataFrame([(i, *[None] * (len(RAW_TRIP_SCHEMA) - 1)) for i in ids], RAW_TRIP_SCHEMA)
+    at = datetime(2024, 3, 1)
+    log = [(i, name, at, None, "sum") for i, name in ((1, "a"), (2, "a"), (3, "b"), (4, "b"), (4, "b"))]
+    names = "file_id long, file_name string, landed_at timestamp_ntz, declared_rows long, checksum string"
+    for rows, kept in ((log, [1, 1, 3, 9, 9]), ([], ids)):
+        found = dedup_redelivered_trips(lines, spark.createDataFrame(rows, names))
+        assert sorted(r.file_id for r in found.select("file_id").collect()) == kept
+
+
 @pytest.mark.parametrize("pairs", [3, 40, 300])
 def test_shared_rides_across_midnight_and_with_repeated_rows(spark, pairs):
     rng, rows = random.Random(pairs), []

@@ -10,9 +10,11 @@ import io
 import pytest
 
 from triplake.operators import fleet
+from triplake.operators.deliveries import dedup_redelivered_trips
 from triplake.plans import queries
 from triplake.plans.frames import silver_rows
 from triplake.plans.reference_sql import REFERENCE_SQL
+from triplake.sources.tables import read_trip_files, read_trip_records
 
 
 def plan_text(df) -> str:
@@ -67,3 +69,8 @@ def test_shared_rides_shuffle_trips_once_and_their_moves_once(spark, sf0001):
     text = plan_text(fleet.shared_ride_potential(silver)).split("\n\n")[0]
     # Repeated rows, moves by day, days by pair: one shuffle each, from a single scan.
     assert text.count("Exchange") == 3 and text.count("Scan parquet") == 1 and "Join" not in text
+
+
+def test_lines_stay_in_place_when_redeliveries_are_dropped(spark, sf0001):
+    lines = dedup_redelivered_trips(read_trip_records(spark, sf0001), read_trip_files(spark, sf0001))
+    assert "BroadcastHashJoin LeftAnti" in plan_text(lines)
